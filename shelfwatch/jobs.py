@@ -82,3 +82,120 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     f = latest_observations(spark, data_dir)
     dim = dim_category_upsert(tables.dim_category(spark, data_dir), f)
     return metrics.category_overview(f, dim)
+
+
+# --- warehouse ------------------------------------------------------------
+
+_BUILT: dict[tuple[int, str], str] = {}
+
+
+def built_warehouse(spark: SparkSession, data_dir: str, root: str | None = None):
+    """The warehouse built from all observations of ``data_dir``.
+
+    Without ``root`` the build goes to a fresh folder under the shared
+    checkpoint root, once per session and data folder; later jobs of the
+    same session reuse it.
+    """
+    from shelfwatch.plans.warehouse import build_warehouse
+    from shelfwatch.session import scratch_dir
+    from shelfwatch.sources.warehouse import Warehouse
+
+    memo_key = (id(spark), data_dir)
+    if root is None and memo_key in _BUILT:
+        return Warehouse(spark, _BUILT[memo_key])
+    root = root or scratch_dir(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    build_warehouse(tables.observations(spark, data_dir), tables.dim_category(spark, data_dir), wh)
+    wh.replace("run_log", tables.run_log(spark, data_dir))
+    _BUILT[memo_key] = root
+    return wh
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema from all observations; the fact with natural keys."""
+    from shelfwatch.plans.warehouse import fact_with_natural_keys
+    return fact_with_natural_keys(built_warehouse(spark, data_dir))
+
+
+def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the five stored warehouse tables."""
+    return built_warehouse(spark, data_dir).row_counts()
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven constraint rules counted over the observations and the built warehouse."""
+    from shelfwatch.plans.warehouse import constraint_counts
+    wh = built_warehouse(spark, data_dir)
+    return constraint_counts(tables.observations(spark, data_dir), wh.read("fact_price_daily"),
+                             wh.read("dim_product"), wh.read("dim_category"), wh.read("dim_date"))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators.dimensions import dim_date as build
+    return build(latest_observations(spark, data_dir))
+
+
+def dim_category_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators.dimensions import dim_category_upsert as upsert
+    return upsert(tables.dim_category(spark, data_dir), latest_observations(spark, data_dir))
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators.dimensions import product_history as history
+    return history(latest_observations(spark, data_dir))
+
+
+def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each F row's category and the valid_from of the product version in force that day."""
+    from shelfwatch.operators.dimensions import (dim_category_upsert as upsert,
+                                                 product_history as history, version_in_force)
+    from shelfwatch.functions.keys import join_dimension
+    f = latest_observations(spark, data_dir)
+    cats = upsert(tables.dim_category(spark, data_dir), f)
+    keyed = version_in_force(f.select("sku", "collection_date", "category"), history(f))
+    keyed = join_dimension(keyed, cats.withColumnRenamed("category_name", "category"), "category", "left")
+    named = join_dimension(keyed.select("sku", "collection_date", "category_key",
+                                        F.col("version_valid_from")),
+                           cats, "category_key", "left")
+    return named.select("sku", "collection_date", "category_name", "version_valid_from")
+
+
+# --- quality checks ---------------------------------------------------------
+
+def _report(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    from shelfwatch.operators.quality import quality_report as report
+    wh = built_warehouse(spark, data_dir)
+    if run_date is None:
+        run_date = newest_collection_date(spark, data_dir)
+    return report(wh.read("fact_price_daily"), wh.read("dim_product"), wh.read("dim_category"),
+                  run_date)
+
+
+def quality_report(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The six checks for a run date (default: the newest collection date)."""
+    return _report(spark, data_dir, run_date).select(
+        "check_order", "name", "passed", "observed", "detail")
+
+
+def _one_check(name: str):
+    def job(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+        return (_report(spark, data_dir, run_date).filter(F.col("name") == name)
+                .select("name", "passed", "observed", "detail"))
+    job.__name__ = f"check_{name}"
+    job.__doc__ = f"The '{name}' quality check for a run date (default: the newest date)."
+    return job
+
+
+check_no_nulls_in_required_columns = _one_check("no_nulls_in_required_columns")
+check_price_within_plausible_range = _one_check("price_within_plausible_range")
+check_freshness = _one_check("freshness")
+check_row_count_drift = _one_check("row_count_drift")
+check_no_duplicate_natural_keys = _one_check("no_duplicate_natural_keys")
+check_referential_integrity = _one_check("referential_integrity")
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six checks backfilled for every loaded collection date."""
+    from shelfwatch.operators.quality import quality_history as history
+    wh = built_warehouse(spark, data_dir)
+    return history(wh.read("fact_price_daily"), wh.read("dim_product"), wh.read("dim_category"))

@@ -50,38 +50,49 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def _stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` with the table's schema to a new staging folder and read it back."""
         schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
         staged_path = os.path.join(self.root, "_staging", f"{table}-{uuid.uuid4().hex}")
-        writer = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite")
+        typed = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if partition_by:
+            # Range-partition on the folder columns plus sku: each task covers a
+            # contiguous slice, so files are few per folder and a large date is
+            # still split across many tasks.
+            typed = typed.repartitionByRange(*partition_by, "sku")
+        writer = typed.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staged_path)
         return self.spark.read.schema(schema).parquet(staged_path)
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Replace a whole (dimension) table with ``df``."""
-        staged = self._stage(table, df)
+    def publish(self, table: str, staged: DataFrame) -> None:
+        """Replace a whole (dimension) table with staged rows."""
         staged.write.mode("overwrite").parquet(self.path(table))
 
-    def append(self, table: str, df: DataFrame) -> None:
-        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.mode("append").parquet(self.path(table))
-
-    def replace_fact_dates(self, df: DataFrame) -> None:
-        """Overwrite exactly the collection dates present in ``df``.
+    def publish_fact_dates(self, staged: DataFrame) -> None:
+        """Overwrite exactly the collection dates present in the staged fact rows.
 
         Dynamic partition overwrite leaves every other date untouched, so a
-        load costs the size of the dates it changes, not of the table.
+        load costs the size of the dates it changes, not of the table.  The
+        staged files are already split by date, so each task writes files of
+        one date; sorting by category keeps Parquet statistics tight.
         """
-        staged = self._stage(FACT, df, partition_by=["collection_date"])
-        # The staged files are already split by date, so each task writes
-        # files of one date; sorting by category keeps Parquet statistics tight.
         (staged.sortWithinPartitions("category_key", "sku").write
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy("collection_date").parquet(self.path(FACT)))
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        self.publish(table, self.stage(table, df))
+
+    def replace_fact_dates(self, df: DataFrame) -> None:
+        self.publish_fact_dates(self.stage(FACT, df, partition_by=["collection_date"]))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
+        df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+            .write.mode("append").parquet(self.path(table))
+
     def row_counts(self) -> DataFrame:
         rows = [(name, self.read(name).count()) for name in schemas.WAREHOUSE_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
