@@ -199,3 +199,180 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.quality import quality_history as history
     wh = built_warehouse(spark, data_dir)
     return history(wh.read("fact_price_daily"), wh.read("dim_product"), wh.read("dim_category"))
+
+
+# --- page archive and extraction ---------------------------------------------
+
+def _latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.latest_pages(tables.raw_pages(spark, data_dir))
+
+
+def latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archived fetch per (collection_date, url): the last one."""
+    return _latest_pages(spark, data_dir)
+
+
+def archive_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.archive_fetch_summary(tables.raw_pages(spark, data_dir))
+
+
+def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.extract_listing_links(_latest_pages(spark, data_dir))
+
+
+def seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.seed_urls(tables.crawl_targets(spark, data_dir))
+
+
+def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.resolve_links(crawl.extract_listing_links(_latest_pages(spark, data_dir)))
+
+
+def crawl_parts(pages: DataFrame, targets: DataFrame):
+    """Shared crawl stages over a page table: latest pages, links, chains, discoveries."""
+    from shelfwatch.operators import crawl
+    latest = crawl.latest_pages(pages)
+    links = crawl.extract_listing_links(latest).checkpoint()
+    resolved = crawl.resolve_links(links).checkpoint()
+    seeds = crawl.seed_urls(targets)
+    chains = crawl.chain_pages(seeds, links, resolved)
+    discovered = crawl.discover_products(chains, resolved)
+    return {"latest": latest, "links": links, "resolved": resolved, "seeds": seeds,
+            "chains": chains, "discovered": discovered}
+
+
+def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product URLs of every configured category's archived listing chain, per date."""
+    parts = crawl_parts(tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir))
+    return parts["discovered"]
+
+
+def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    return crawl.extract_products(_latest_pages(spark, data_dir))
+
+
+def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import crawl
+    latest = _latest_pages(spark, data_dir)
+    return crawl.extraction_errors(latest, crawl.extract_products(latest))
+
+
+def _numbered_observations(paired: DataFrame, after: int) -> DataFrame:
+    """Give paired rows distinct ingest_seq values above ``after`` (in crawl order)."""
+    from shelfwatch.functions.keys import with_sequential_keys
+    from shelfwatch.schemas import OBSERVATION_COLUMNS
+    keyed = with_sequential_keys(paired, "ingest_seq", after,
+                                 ["collection_date", "seed_url", "position"])
+    return keyed.select(*OBSERVATION_COLUMNS)
+
+
+def observations_from_pages(pages: DataFrame, targets: DataFrame, after: int = 0) -> DataFrame:
+    """Price observations of every discovered product URL whose latest page extracts cleanly."""
+    from shelfwatch.operators import crawl
+    parts = crawl_parts(pages, targets)
+    products = crawl.extract_products(parts["latest"])
+    return _numbered_observations(crawl.build_observations(parts["discovered"], products), after)
+
+
+def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return observations_from_pages(tables.raw_pages(spark, data_dir),
+                                   tables.crawl_targets(spark, data_dir))
+
+
+def pending_urls(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """URLs the crawl of a date still needs (default: the newest archive date)."""
+    from shelfwatch.operators import crawl
+    pages = tables.raw_pages(spark, data_dir)
+    if run_date is None:
+        run_date = pages.agg(F.max("collection_date")).first()[0]
+    day_pages = pages.filter(F.col("collection_date") == F.lit(run_date))
+    parts = crawl_parts(day_pages, tables.crawl_targets(spark, data_dir))
+    return crawl.pending_urls(parts["seeds"], parts["chains"], parts["resolved"], day_pages,
+                              run_date)
+
+
+# --- dashboard reports, views and exports -------------------------------------
+
+def run_log_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.run_log_status(tables.run_log(spark, data_dir))
+
+
+def run_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.run_failure_breakdown(tables.run_log(spark, data_dir))
+
+
+def category_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.category_latest_snapshot(category_overview(spark, data_dir),
+                                            newest_collection_date(spark, data_dir))
+
+
+def sku_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.sku_latest_kpis(sku_daily_metrics(spark, data_dir))
+
+
+def most_observed_title(spark: SparkSession, data_dir: str) -> str | None:
+    """The title with the most daily rows (ties: the smallest title), one scalar."""
+    f = latest_observations(spark, data_dir)
+    row = (f.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), F.asc("title")).first())
+    return row["title"] if row else None
+
+
+def sku_price_history(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Price history of a title (default: the most observed title)."""
+    from shelfwatch.operators import reports
+    if title is None:
+        title = most_observed_title(spark, data_dir)
+    return reports.sku_price_history(sku_daily_metrics(spark, data_dir), title)
+
+
+def shortlist_top_n(spark: SparkSession, data_dir: str, n: int = 20,
+                    category: str | None = None) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.shortlist_top_n(repricing_shortlist(spark, data_dir), n, category)
+
+
+def shortlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.shortlist_history(sku_daily_metrics(spark, data_dir))
+
+
+def shortlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    day = newest_collection_date(spark, data_dir)
+    shortlisted = repricing_shortlist(spark, data_dir).count()
+    on_date = 0
+    if day is not None:
+        raw = tables.observations(spark, data_dir).filter(F.col("collection_date") == F.lit(day))
+        on_date = obs_ops.latest_observations(raw).count()
+    return reports.shortlist_summary(spark, day, shortlisted, on_date)
+
+
+def approx_category_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwatch.operators import reports
+    return reports.approx_category_median(latest_observations(spark, data_dir))
+
+
+def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the nine metric views over the built warehouse; their row counts."""
+    from shelfwatch.plans.views import register_views, view_row_counts
+    names = register_views(spark, built_warehouse(spark, data_dir))
+    return view_row_counts(spark, names)
+
+
+def export_views_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export the four dashboard views as CSV; rows written per view."""
+    from shelfwatch.plans.views import export_views
+    from shelfwatch.session import scratch_dir
+    export_dir = export_dir or scratch_dir(spark, "exports")
+    return export_views(spark, built_warehouse(spark, data_dir), export_dir)

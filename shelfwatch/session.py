@@ -66,3 +66,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "shelfwatch", f"{purpose}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark`` (once per context).
+
+    Operators that run Python inside tasks (HTML reading, link resolution)
+    call this; the zipped package is distributed with ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="shelfwatch-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "shelfwatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="shelfwatch")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
