@@ -376,3 +376,37 @@ def export_views_csv(spark: SparkSession, data_dir: str, export_dir: str | None
     from shelfwatch.session import scratch_dir
     export_dir = export_dir or scratch_dir(spark, "exports")
     return export_views(spark, built_warehouse(spark, data_dir), export_dir)
+
+
+# --- incremental loads ------------------------------------------------------------
+
+def _warehouse_before(spark: SparkSession, data_dir: str, run_date: dt.date):
+    """A new warehouse built from every observation dated before ``run_date``."""
+    from shelfwatch.plans.warehouse import build_warehouse
+    from shelfwatch.session import scratch_dir
+    from shelfwatch.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    earlier = tables.observations(spark, data_dir).filter(F.col("collection_date") < F.lit(run_date))
+    build_warehouse(earlier, tables.dim_category(spark, data_dir), wh)
+    return wh
+
+
+def load_day(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Load one run date (default: the newest) on top of a warehouse of all earlier dates."""
+    from shelfwatch.plans.load import load_day as load
+    run_date = run_date or newest_collection_date(spark, data_dir)
+    wh = _warehouse_before(spark, data_dir, run_date)
+    return load(wh, tables.observations(spark, data_dir), run_date,
+                base_categories=tables.dim_category(spark, data_dir))
+
+
+def dim_product_scd2(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The product dimension after merging one run date (default: the newest) into the
+    dimension of all earlier dates."""
+    from shelfwatch.operators.dimensions import PRODUCT_HISTORY_COLUMNS
+    from shelfwatch.plans.load import load_day as load
+    run_date = run_date or newest_collection_date(spark, data_dir)
+    wh = _warehouse_before(spark, data_dir, run_date)
+    load(wh, tables.observations(spark, data_dir), run_date,
+         base_categories=tables.dim_category(spark, data_dir))
+    return wh.read("dim_product").select(*PRODUCT_HISTORY_COLUMNS)

@@ -20,7 +20,7 @@ from shelfwatch.operators import dimensions, observations
 from shelfwatch.sources.warehouse import FACT, Warehouse
 
 FACT_COLUMNS = ["sku", "collection_date", "product_key", "category_key", "list_price",
-                "current_price", "currency", "available_count", "loaded_at"]
+                "current_price", "currency", "available_count", "loaded_at", "ingest_seq"]
 
 
 class ConstraintViolation(RuntimeError):
@@ -38,7 +38,7 @@ def fact_rows(f: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
     return keyed.select("sku", "collection_date", F.col("version_product_key").alias("product_key"),
                         "category_key", "list_price", "current_price", "currency",
-                        "available_count", stamp.alias("loaded_at"))
+                        "available_count", stamp.alias("loaded_at"), "ingest_seq")
 
 
 def keyed_history(history: DataFrame, dim_category: DataFrame, start_after: int = 0) -> DataFrame:
@@ -79,7 +79,7 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
     F is persisted (memory and disk) because the three dimensions and the
     fact all derive from it; a lost executor recomputes its blocks.
     """
-    warehouse.replace("quarantine", observations.quarantine(raw))
+    warehouse.replace_partitions("quarantine", observations.quarantine(raw))
     f = observations.latest_observations(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dim_category = warehouse.stage(

@@ -47,10 +47,12 @@ DIM_DATE = struct(
     ("day_of_week", I), ("week_of_year", I), ("is_weekend", I),
 )
 
+# ingest_seq of the delivery a row came from: a later delivery replaces a row,
+# an earlier one never does, whatever order batches are loaded in.
 FACT_PRICE_DAILY = struct(
     ("sku", S), ("collection_date", D), ("product_key", L), ("category_key", L),
     ("list_price", DBL), ("current_price", DBL), ("currency", S),
-    ("available_count", I), ("loaded_at", TS),
+    ("available_count", I), ("loaded_at", TS), ("ingest_seq", L),
 )
 
 RUN_LOG = struct(
@@ -62,6 +64,9 @@ RUN_LOG = struct(
 
 # Observations refused by the warehouse, all columns kept, with the reason.
 QUARANTINE = T.StructType(OBSERVATIONS.fields + [T.StructField("reason", S, True)])
+# collection_date moved last: the quarantine is partitioned by it.
+QUARANTINE = T.StructType([f for f in QUARANTINE.fields if f.name != "collection_date"]
+                          + [T.StructField("collection_date", D, True)])
 
 # Product pages that yielded no record.
 EXTRACTION_ERRORS = struct(("collection_date", D), ("url", S), ("status_code", I), ("reason", S))

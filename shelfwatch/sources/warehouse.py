@@ -50,7 +50,8 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              cluster_by: str = "sku") -> DataFrame:
         """Write ``df`` with the table's schema to a new staging folder and read it back."""
         schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
         staged_path = os.path.join(self.root, "_staging", f"{table}-{uuid.uuid4().hex}")
@@ -59,13 +60,23 @@ class Warehouse:
             # Range-partition on the folder columns plus sku: each task covers a
             # contiguous slice, so files are few per folder and a large date is
             # still split across many tasks.
-            typed = typed.repartitionByRange(*partition_by, "sku")
+            typed = typed.repartitionByRange(*partition_by, cluster_by)
         writer = typed.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staged_path)
         return self.spark.read.schema(schema).parquet(staged_path)
 
+    def stage_rows(self, df: DataFrame) -> DataFrame:
+        """Materialise an intermediate result of this run in the staging folder.
+
+        A written table cuts the lineage: later steps and retries read the
+        finished rows instead of recomputing them from changing tables.
+        """
+        staged_path = os.path.join(self.root, "_staging", f"rows-{uuid.uuid4().hex}")
+        df.write.mode("overwrite").parquet(staged_path)
+        return self.spark.read.parquet(staged_path)
+
     def publish(self, table: str, staged: DataFrame) -> None:
         """Replace a whole (dimension) table with staged rows."""
         staged.write.mode("overwrite").parquet(self.path(table))
@@ -82,6 +93,12 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy("collection_date").parquet(self.path(FACT)))
 
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Overwrite the collection dates present in ``df`` of a date-partitioned table."""
+        staged = self.stage(table, df, partition_by=["collection_date"], cluster_by="sku")
+        (staged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("collection_date").parquet(self.path(table)))
+
     def replace(self, table: str, df: DataFrame) -> None:
         self.publish(table, self.stage(table, df))
 
