@@ -410,3 +410,37 @@ def dim_product_scd2(spark: SparkSession, data_dir: str, run_date: dt.date | Non
     load(wh, tables.observations(spark, data_dir), run_date,
          base_categories=tables.dim_category(spark, data_dir))
     return wh.read("dim_product").select(*PRODUCT_HISTORY_COLUMNS)
+
+
+# --- daily runs -------------------------------------------------------------------
+
+def _daily(spark: SparkSession, data_dir: str, run_date: dt.date | None):
+    from shelfwatch.plans.daily import RunFailed, daily_run as run
+    from shelfwatch.session import scratch_dir
+    run_date = run_date or newest_collection_date(spark, data_dir)
+    wh = _warehouse_before(spark, data_dir, run_date)
+    wh.replace("run_log", tables.run_log(spark, data_dir))
+    try:
+        summary = run(wh, tables.observations(spark, data_dir), run_date,
+                      scratch_dir(spark, "exports"), tables.dim_category(spark, data_dir))
+    except RunFailed as failed:
+        summary = failed.summary
+    return wh, summary
+
+
+def daily_run(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The gated daily run of a date (default: the newest) over the earlier dates' warehouse.
+
+    The library run raises after logging and exporting when a check fails;
+    this job reports that outcome as its summary row (status 'failed').
+    """
+    return _daily(spark, data_dir, run_date)[1]
+
+
+def run_log_record(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The run log's final row for a daily run of a date (default: the newest)."""
+    from shelfwatch.operators.runs import current_runs
+    wh, _ = _daily(spark, data_dir, run_date)
+    log = current_runs(wh.read("run_log"))
+    newest = log.agg(F.max("run_id")).first()[0]
+    return log.filter(F.col("run_id") == F.lit(newest))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import join_dimension
-from shelfwatch.operators import metrics, reports
+from shelfwatch.operators import metrics, reports, runs
 from shelfwatch.sources.warehouse import FACT, Warehouse
 
 VIEW_NAMES = [
@@ -60,7 +60,7 @@ def view_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
         "v_sku_daily_metrics": metrics.sku_daily_metrics(f),
         "v_category_overview": metrics.category_overview(f, warehouse.read("dim_category")),
         "v_repricing_shortlist": metrics.repricing_shortlist_for(latest_rows),
-        "v_run_log_status": reports.run_log_status(warehouse.read("run_log")),
+        "v_run_log_status": reports.run_log_status(runs.current_runs(warehouse.read("run_log"))),
     }
 
 

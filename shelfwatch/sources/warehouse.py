@@ -95,7 +95,8 @@ class Warehouse:
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Overwrite the collection dates present in ``df`` of a date-partitioned table."""
-        staged = self.stage(table, df, partition_by=["collection_date"], cluster_by="sku")
+        cluster_by = "sku" if "sku" in df.columns else "url"
+        staged = self.stage(table, df, partition_by=["collection_date"], cluster_by=cluster_by)
         (staged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("collection_date").parquet(self.path(table)))
 
