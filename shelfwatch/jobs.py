@@ -18,9 +18,20 @@ from shelfwatch.operators import metrics, observations as obs_ops
 from shelfwatch.sources import tables
 
 
-def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """F: one valid row per (sku, collection_date), the latest delivery winning."""
-    return obs_ops.latest_observations(tables.observations(spark, data_dir))
+def latest_observations(spark: SparkSession, data_dir: str,
+                        columns: list[str] | None = None) -> DataFrame:
+    """F: one valid row per (sku, collection_date), the latest delivery winning.
+
+    ``columns`` names the columns a consumer needs, so the scan reads no others.
+    """
+    return obs_ops.latest_observations(tables.observations(spark, data_dir), columns)
+
+
+# Columns each metric family reads from F.
+PRICE_ONLY = ["current_price"]
+CATEGORY_PRICE = ["category", "current_price"]
+DISCOUNT = ["category", "list_price", "current_price"]
+WIDE = ["title", "category", "list_price", "current_price", "available_count"]
 
 
 def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,31 +40,31 @@ def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.price_moving_avg(latest_observations(spark, data_dir))
+    return metrics.price_moving_avg(latest_observations(spark, data_dir, PRICE_ONLY))
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.price_change(latest_observations(spark, data_dir))
+    return metrics.price_change(latest_observations(spark, data_dir, PRICE_ONLY))
 
 
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.price_volatility(latest_observations(spark, data_dir))
+    return metrics.price_volatility(latest_observations(spark, data_dir, PRICE_ONLY))
 
 
 def category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_rank(latest_observations(spark, data_dir))
+    return metrics.category_rank(latest_observations(spark, data_dir, CATEGORY_PRICE))
 
 
 def category_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_median(latest_observations(spark, data_dir))
+    return metrics.category_median(latest_observations(spark, data_dir, CATEGORY_PRICE))
 
 
 def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.discount_depth(latest_observations(spark, data_dir))
+    return metrics.discount_depth(latest_observations(spark, data_dir, DISCOUNT))
 
 
 def sku_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.sku_daily_metrics(latest_observations(spark, data_dir))
+    return metrics.sku_daily_metrics(latest_observations(spark, data_dir, WIDE))
 
 
 def newest_collection_date(spark: SparkSession, data_dir: str) -> dt.date | None:
@@ -74,12 +85,12 @@ def repricing_shortlist(spark: SparkSession, data_dir: str, threshold: float = 0
         raw = raw.filter(F.lit(False))
     else:
         raw = raw.filter(F.col("collection_date") == F.lit(day))
-    return metrics.repricing_shortlist_for(obs_ops.latest_observations(raw), threshold)
+    return metrics.repricing_shortlist_for(obs_ops.latest_observations(raw, WIDE), threshold)
 
 
 def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.dimensions import dim_category_upsert
-    f = latest_observations(spark, data_dir)
+    f = latest_observations(spark, data_dir, CATEGORY_PRICE)
     dim = dim_category_upsert(tables.dim_category(spark, data_dir), f)
     return metrics.category_overview(f, dim)
 
@@ -132,17 +143,18 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.dimensions import dim_date as build
-    return build(latest_observations(spark, data_dir))
+    return build(latest_observations(spark, data_dir, ["collection_date"]))
 
 
 def dim_category_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.dimensions import dim_category_upsert as upsert
-    return upsert(tables.dim_category(spark, data_dir), latest_observations(spark, data_dir))
+    return upsert(tables.dim_category(spark, data_dir),
+                  latest_observations(spark, data_dir, ["category"]))
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.dimensions import product_history as history
-    return history(latest_observations(spark, data_dir))
+    return history(latest_observations(spark, data_dir, ["title", "category", "rating", "source_url"]))
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +162,7 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators.dimensions import (dim_category_upsert as upsert,
                                                  product_history as history, version_in_force)
     from shelfwatch.functions.keys import join_dimension
-    f = latest_observations(spark, data_dir)
+    f = latest_observations(spark, data_dir, ["title", "category", "rating", "source_url"])
     cats = upsert(tables.dim_category(spark, data_dir), f)
     keyed = version_in_force(f.select("sku", "collection_date", "category"), history(f))
     keyed = join_dimension(keyed, cats.withColumnRenamed("category_name", "category"), "category", "left")
@@ -322,7 +334,7 @@ def sku_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_observed_title(spark: SparkSession, data_dir: str) -> str | None:
     """The title with the most daily rows (ties: the smallest title), one scalar."""
-    f = latest_observations(spark, data_dir)
+    f = latest_observations(spark, data_dir, ["title"])
     row = (f.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), F.asc("title")).first())
     return row["title"] if row else None
@@ -360,7 +372,7 @@ def shortlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_category_median(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators import reports
-    return reports.approx_category_median(latest_observations(spark, data_dir))
+    return reports.approx_category_median(latest_observations(spark, data_dir, CATEGORY_PRICE))
 
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:

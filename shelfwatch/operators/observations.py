@@ -17,23 +17,29 @@ from shelfwatch.schemas import OBSERVATION_COLUMNS
 REQUIRED_COLUMNS = ["sku", "title", "category", "list_price", "current_price"]
 
 
-def is_valid(df: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
     cond = F.lit(True)
     for name in REQUIRED_COLUMNS:
         cond = cond & F.col(name).isNotNull()
     return cond
 
 
-def latest_observations(observations: DataFrame) -> DataFrame:
+def latest_observations(observations: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (sku, collection_date): its valid row with the highest ingest_seq.
 
-    ``max_by`` is aggregated partially before the shuffle, so any number of
-    copies of one key collapse map-side and a hot key never lands whole in
-    one task.  Rows equal in ingest_seq are copies, so ties do not matter.
+    ``columns`` limits the carried columns (default: all sixteen).  The
+    validity filter runs first and the projection follows, so the Parquet
+    scan reads only the validity and carried columns.  ``max_by`` is
+    aggregated partially before the shuffle, so any number of copies of one
+    key collapse map-side and a hot key never lands whole in one task.  Rows
+    equal in ingest_seq are copies, so ties do not matter.
     """
-    cols = [c for c in OBSERVATION_COLUMNS if c not in ("sku", "collection_date")]
+    wanted = columns or OBSERVATION_COLUMNS
+    cols = [c for c in OBSERVATION_COLUMNS
+            if c in wanted and c not in ("sku", "collection_date", "ingest_seq")] + ["ingest_seq"]
     latest = (
         observations.filter(is_valid())
+        .select("sku", "collection_date", *cols)
         .groupBy("sku", "collection_date")
         .agg(F.max_by(F.struct(*cols), F.col("ingest_seq")).alias("_row"))
     )
