@@ -456,3 +456,9 @@ def run_log_record(spark: SparkSession, data_dir: str, run_date: dt.date | None
     log = current_runs(wh.read("run_log"))
     newest = log.agg(F.max("run_id")).first()[0]
     return log.filter(F.col("run_id") == F.lit(newest))
+
+
+def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and day: products listed, newly listed and dropped since its previous day."""
+    from shelfwatch.operators import reports
+    return reports.assortment_changes(latest_observations(spark, data_dir, ["category"]))

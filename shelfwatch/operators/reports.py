@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,3 +102,42 @@ def approx_category_median(f: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sku_count"),
                  F.percentile_approx("current_price", 0.5, accuracy).alias("approx_median_price"))
             .withColumnRenamed("category", "category_name"))
+
+
+def assortment_changes(f: DataFrame) -> DataFrame:
+    """Per category and collection date: products listed, newly listed and dropped.
+
+    New: in the category that day but not on the category's previous
+    collection date (on its first date every product is new).  Dropped: in
+    the category on its previous collection date but not that day.  The
+    previous date comes from a window over the small (category, date)
+    table; the comparisons are anti joins on (sku, category, date), a key
+    that is unique in F, so no group gathers in one task.
+    """
+    present = f.select("sku", "category", "collection_date")
+    days = present.select("category", "collection_date").distinct()
+    by_category = Window.partitionBy("category").orderBy("collection_date")
+    steps = days.select("category", "collection_date",
+                        F.lag("collection_date").over(by_category).alias("prev_date"),
+                        F.lead("collection_date").over(by_category).alias("next_date"))
+    seen = present.select(F.col("sku").alias("_sku"), F.col("category").alias("_cat"),
+                          F.col("collection_date").alias("_on"))
+
+    def matched(day_col: str):
+        return ((F.col("sku") == F.col("_sku")) & (F.col("category") == F.col("_cat"))
+                & (F.col(day_col) == F.col("_on")))
+
+    new = (present.join(steps, ["category", "collection_date"])
+           .join(seen, matched("prev_date"), "left_anti")
+           .groupBy("category", "collection_date").agg(F.count(F.lit(1)).alias("new_skus")))
+    dropped = (present.join(steps, ["category", "collection_date"])
+               .filter(F.col("next_date").isNotNull())
+               .join(seen, matched("next_date"), "left_anti")
+               .groupBy("category", F.col("next_date").alias("collection_date"))
+               .agg(F.count(F.lit(1)).alias("dropped_skus")))
+    counts = present.groupBy("category", "collection_date").agg(F.count(F.lit(1)).alias("sku_count"))
+    return (counts.join(new, ["category", "collection_date"], "left")
+            .join(dropped, ["category", "collection_date"], "left")
+            .fillna(0, ["new_skus", "dropped_skus"])
+            .select(F.col("category").alias("category_name"), "collection_date", "sku_count",
+                    F.col("new_skus").cast("long"), F.col("dropped_skus").cast("long")))

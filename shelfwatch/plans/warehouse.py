@@ -49,24 +49,37 @@ def keyed_history(history: DataFrame, dim_category: DataFrame, start_after: int
 
 def constraint_counts(raw: DataFrame, fact: DataFrame, dim_product: DataFrame,
                       dim_category: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The seven constraint rules and their violation counts (one row each)."""
+    """The seven constraint rules and their violation counts (one row each).
+
+    The three dangling-key rules share one pass over the fact (left joins to
+    the distinct keys of each dimension); duplicate keys are one aggregate
+    per table.  Only seven numbers reach the driver.
+    """
     null_required = raw.filter(~observations.is_valid()).count()
 
     def dup_keys(df: DataFrame, cols) -> int:
         return df.groupBy(*cols).count().filter(F.col("count") > 1).count()
 
-    def dangling(col: str, dim: DataFrame, dim_col: str) -> int:
-        keys = dim.select(F.col(dim_col).alias(col)).distinct()
-        return fact.join(keys, col, "left_anti").count()
-
+    def present(dim: DataFrame, dim_col: str, col: str, flag: str) -> DataFrame:
+        return dim.select(F.col(dim_col).alias(col)).distinct().withColumn(flag, F.lit(True))
+
+    keyed = join_dimension(
+        join_dimension(fact.join(present(dim_product, "product_key", "product_key", "_p"),
+                                 "product_key", "left"),
+                       present(dim_category, "category_key", "category_key", "_c"),
+                       "category_key", "left"),
+        present(dim_date, "date_key", "collection_date", "_d"), "collection_date", "left")
+    dangling = keyed.agg(F.count_if(F.col("_p").isNull()).alias("p"),
+                         F.count_if(F.col("_c").isNull()).alias("c"),
+                         F.count_if(F.col("_d").isNull()).alias("d")).first()
     counts = [
         ("null_required", null_required),
         ("duplicate_fact_key", dup_keys(fact, ["sku", "collection_date"])),
         ("duplicate_product_version", dup_keys(dim_product, ["sku", "valid_from"])),
         ("duplicate_category_name", dup_keys(dim_category, ["category_name"])),
-        ("dangling_product", dangling("product_key", dim_product, "product_key")),
-        ("dangling_category", dangling("category_key", dim_category, "category_key")),
-        ("dangling_date", dangling("collection_date", dim_date, "date_key")),
+        ("dangling_product", int(dangling["p"])),
+        ("dangling_category", int(dangling["c"])),
+        ("dangling_date", int(dangling["d"])),
     ]
     spark = fact.sparkSession
     return spark.createDataFrame(counts, "rule string, violations bigint")

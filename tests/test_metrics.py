@@ -16,6 +16,7 @@ CASES = [
     ("discount_depth", jobs.discount_depth, ["sku", "collection_date"]),
     ("sku_daily_metrics", jobs.sku_daily_metrics, ["sku", "collection_date"]),
     ("repricing_shortlist", jobs.repricing_shortlist, ["sku"]),
+    ("assortment_changes", jobs.assortment_changes, ["category_name", "collection_date"]),
 ]
 
 
