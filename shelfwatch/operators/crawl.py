@@ -134,36 +134,40 @@ def seed_urls(targets: DataFrame) -> DataFrame:
 def chain_pages(seeds: DataFrame, links: DataFrame, resolved: DataFrame) -> DataFrame:
     """Pages of each seed's next-page chain per date: (collection_date, seed_url, step, page_url).
 
-    A frontier walk: each step joins the current pages to their resolved
-    next links and keeps targets that are archived status-200 listing pages
-    not yet on the chain (the visited array guards against loops).  The
-    frontier is checkpointed each step, so lineage stays short.
+    A chain runs from its seed through next-page links while the next page is
+    an archived status-200 listing page of that date, and stops before a page
+    already on it (a pagination loop).  Path doubling keeps the number of
+    rounds logarithmic in the chain length: ``jump`` maps each page to the
+    page ``span`` steps ahead (squared every round), and each round shifts
+    every known (step, page) of a chain by ``span``.  When a round finds no
+    page new to its chain, the walk can only repeat itself, so it stops; a
+    page's step is its first visit.  Each round's tables are checkpointed.
     """
-    valid = links.select("collection_date", F.col("page_url").alias("_page"))
-    edges = resolved.filter(F.col("link_kind") == "next").select(
-        "collection_date", "page_url", F.col("url").alias("_next"))
+    valid = links.select("collection_date", F.col("page_url").alias("page"))
+    jump = (resolved.filter(F.col("link_kind") == "next")
+            .select("collection_date", F.col("page_url").alias("page"), F.col("url").alias("jump"))
+            .join(valid.withColumnRenamed("page", "jump"), ["collection_date", "jump"], "left_semi")
+            .checkpoint())
     # A chain starts on each date where its seed page is an archived listing page.
-    start = valid.join(seeds.select(F.col("seed_url").alias("_page"), "seed_url").distinct(), "_page")
-    frontier = start.select("collection_date", "seed_url", F.lit(0).alias("step"),
-                            F.col("seed_url").alias("page_url"),
-                            F.array(F.col("seed_url")).alias("visited")).checkpoint()
-    found = [frontier.drop("visited")]
-    step = 0
-    while frontier.take(1):
-        step += 1
-        nxt = (frontier.join(edges, ["collection_date", "page_url"])
-               .filter(~F.array_contains("visited", F.col("_next")))
-               .join(valid.withColumnRenamed("_page", "_next"), ["collection_date", "_next"],
-                     "left_semi")
-               .select("collection_date", "seed_url", F.lit(step).alias("step"),
-                       F.col("_next").alias("page_url"),
-                       F.array_append("visited", F.col("_next")).alias("visited")))
-        frontier = nxt.checkpoint()
-        found.append(frontier.drop("visited"))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    walked = (valid.join(seeds.select(F.col("seed_url").alias("page"), "seed_url").distinct(), "page")
+              .select("collection_date", "seed_url", F.lit(0).alias("step"), "page")
+              .checkpoint())
+    span = 1
+    while True:
+        shifted = (walked.join(jump, ["collection_date", "page"])
+                   .select("collection_date", "seed_url", (F.col("step") + span).alias("step"),
+                           F.col("jump").alias("page")))
+        unseen = shifted.join(walked, ["collection_date", "seed_url", "page"], "left_anti")
+        if not unseen.take(1):
+            break
+        walked = walked.unionByName(shifted).checkpoint()
+        ahead = jump.select("collection_date", F.col("page").alias("jump"),
+                            F.col("jump").alias("_further"))
+        jump = (jump.join(ahead, ["collection_date", "jump"])
+                .select("collection_date", "page", F.col("_further").alias("jump")).checkpoint())
+        span *= 2
+    return (walked.groupBy("collection_date", "seed_url", "page").agg(F.min("step").alias("step"))
+            .select("collection_date", "seed_url", "step", F.col("page").alias("page_url")))
 
 
 def discover_products(chains: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -174,3 +174,25 @@ def test_archive_reads_multi_member_gzip_and_blank_lines(spark, tmp_path):
     with pytest.raises(Exception):
         archive.read_archive(spark, str(root), "2026-08-31").collect()
     assert os.path.exists(root / "2026-08-31.jsonl.gz")
+
+
+def test_long_chain_with_a_late_loop(spark):
+    # Eleven listing pages, one product each; the last links back to page 3.
+    def page(n):
+        return cat("long_7", "index.html" if n == 1 else f"page-{n}.html")
+
+    rows = []
+    for n in range(1, 12):
+        nxt = f"page-{n + 1}.html" if n < 11 else "page-3.html"
+        rows.append((D1, page(n), 200, T0, listing([f"../../../item-{n}_1/index.html"], nxt)))
+    pages = spark.createDataFrame(rows, "collection_date date, url string, status_code int, "
+                                        "fetched_at timestamp, html string")
+    targets = spark.createDataFrame([(SHOP, "long_7")], "base_url string, category_slug string")
+    links = crawl.extract_listing_links(crawl.latest_pages(pages))
+    resolved = crawl.resolve_links(links)
+    chains = crawl.chain_pages(crawl.seed_urls(targets), links, resolved)
+    assert sorted((r["step"], r["page_url"]) for r in chains.collect()) == [
+        (n - 1, page(n)) for n in range(1, 12)]
+    found = crawl.discover_products(chains, resolved).orderBy("position").collect()
+    assert [(r["position"], r["product_url"]) for r in found] == [
+        (n - 1, prod(f"item-{n}_1")) for n in range(1, 12)]
