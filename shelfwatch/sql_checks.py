@@ -2,12 +2,13 @@
 
 Each ``<name>.sql`` file beside a job's operator states that job's result
 in portable SQL over the input tables, registered as views under their own
-names.  ``@F@`` stands for the latest-observations query, so each statement
-can be expanded into a standalone query.
+names.  ``@F@`` stands for the latest-observations query and ``@name@`` for
+another statement, so each statement expands into a standalone query.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _OPERATORS = Path(__file__).parent / "operators"
@@ -23,11 +24,10 @@ def _find(name: str) -> Path:
 
 
 def statement(name: str) -> str:
-    """The standalone SQL for ``name`` with the shared F query expanded."""
+    """The standalone SQL for ``name`` with referenced statements expanded."""
     text = _find(name).read_text()
-    if "@F@" in text:
-        text = text.replace("@F@", _find("latest_observations").read_text())
-    return text
+    text = text.replace("@F@", "@latest_observations@")
+    return re.sub(r"@(\w+)@", lambda m: statement(m.group(1)), text)
 
 
 def available() -> list[str]:
