@@ -162,6 +162,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     warehouse.publish("dim_date", new_dates)
     warehouse.publish("dim_product", new_products)
     warehouse.publish_fact_dates(new_fact)
+    warehouse.drop_staging()
     fact_counts = {r["collection_date"]: int(r["n"]) for r in
                    warehouse.read(FACT).filter(in_batch).groupBy("collection_date")
                    .agg(F.count(F.lit(1)).alias("n")).collect()}

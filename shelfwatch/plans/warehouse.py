@@ -111,6 +111,7 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
         warehouse.publish("dim_date", dim_date)
         warehouse.publish("dim_product", dim_product)
         warehouse.publish_fact_dates(fact)
+        warehouse.drop_staging()
         return counts
     finally:
         f.unpersist()

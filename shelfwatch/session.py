@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwatch",
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Remove checkpoint files once the DataFrames that wrote them are gone.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = builder.getOrCreate()
     configure(spark)
     return spark

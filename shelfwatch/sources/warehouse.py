@@ -29,6 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -54,7 +55,7 @@ class Warehouse:
               cluster_by: str = "sku") -> DataFrame:
         """Write ``df`` with the table's schema to a new staging folder and read it back."""
         schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        staged_path = os.path.join(self.root, "_staging", f"{table}-{uuid.uuid4().hex}")
+        staged_path = self._new_staging(table)
         typed = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if partition_by:
             # Range-partition on the folder columns plus sku: each task covers a
@@ -73,10 +74,27 @@ class Warehouse:
         A written table cuts the lineage: later steps and retries read the
         finished rows instead of recomputing them from changing tables.
         """
-        staged_path = os.path.join(self.root, "_staging", f"rows-{uuid.uuid4().hex}")
+        staged_path = self._new_staging("rows")
         df.write.mode("overwrite").parquet(staged_path)
         return self.spark.read.parquet(staged_path)
 
+    def _new_staging(self, name: str) -> str:
+        path = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex}")
+        self._staged.append(path)
+        return path
+
+    def drop_staging(self) -> None:
+        """Remove the staging folders this object created, once their data is published.
+
+        Only paths made by this run are removed, through the file system of
+        the warehouse root (local, HDFS or object store alike).
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._staged:
+            path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            path.getFileSystem(conf).delete(path, True)
+
     def publish(self, table: str, staged: DataFrame) -> None:
         """Replace a whole (dimension) table with staged rows."""
         staged.write.mode("overwrite").parquet(self.path(table))
