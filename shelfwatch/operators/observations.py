@@ -37,8 +37,10 @@ def latest_observations(observations: DataFrame, columns: list[str] | None = Non
     wanted = columns or OBSERVATION_COLUMNS
     cols = [c for c in OBSERVATION_COLUMNS
             if c in wanted and c not in ("sku", "collection_date", "ingest_seq")] + ["ingest_seq"]
+    # A row without a date cannot be keyed; stating it here also gives every
+    # consumer of F the same filter, so plans that use F twice share its shuffle.
     latest = (
-        observations.filter(is_valid())
+        observations.filter(is_valid() & F.col("collection_date").isNotNull())
         .select("sku", "collection_date", *cols)
         .groupBy("sku", "collection_date")
         .agg(F.max_by(F.struct(*cols), F.col("ingest_seq")).alias("_row"))
