@@ -34,9 +34,20 @@ DISCOUNT = ["category", "list_price", "current_price"]
 WIDE = ["title", "category", "list_price", "current_price", "available_count"]
 
 
-def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations the warehouse refuses, with the first missing value as reason."""
-    return obs_ops.observation_validation(tables.observations(spark, data_dir))
+def observation_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Observations the warehouse refuses, with the first missing value as reason.
+
+    The refused rows, all columns and the reason, are written to the
+    quarantine table of a warehouse (default: a new one) before they are
+    returned.
+    """
+    from shelfwatch.session import scratch_dir
+    from shelfwatch.sources.warehouse import Warehouse
+    wh = Warehouse(spark, root or scratch_dir(spark, "warehouse"))
+    wh.replace_partitions("quarantine", obs_ops.quarantine(tables.observations(spark, data_dir)))
+    wh.drop_staging()
+    return (wh.read("quarantine").filter(F.col("reason") != "null_sku")
+            .select("sku", "collection_date", "ingest_seq", "reason"))
 
 
 def price_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,30 @@ def view_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def register_views(spark: SparkSession, warehouse: Warehouse) -> list[str]:
-    """Register the nine views by name; running it again replaces them."""
+    """Register the nine views by name; running it again replaces them.
+
+    The warehouse re-registers them after every fact publish or run-log
+    append made through it, so the views follow the tables' current files.
+    """
     for name, df in view_frames(warehouse).items():
         df.createOrReplaceTempView(name)
+    warehouse.on_change(_refresher(spark, warehouse))
     return list(VIEW_NAMES)
 
 
+_REFRESHERS: dict = {}
+
+
+def _refresher(spark: SparkSession, warehouse: Warehouse):
+    key = (id(spark), id(warehouse))
+    if key not in _REFRESHERS:
+        def refresh() -> None:
+            for name, df in view_frames(warehouse).items():
+                df.createOrReplaceTempView(name)
+        _REFRESHERS[key] = refresh
+    return _REFRESHERS[key]
+
+
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     counts = [(name, spark.sql(f"SELECT count(*) AS n FROM {name}").first()["n"]) for name in names]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")

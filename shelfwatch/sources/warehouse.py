@@ -30,6 +30,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: list[str] = []
+        self._listeners: list = []
+
+    def on_change(self, callback) -> None:
+        """Call ``callback()`` after every fact publish or run-log append (once per callback)."""
+        if callback not in self._listeners:
+            self._listeners.append(callback)
+
+    def _changed(self) -> None:
+        for callback in list(self._listeners):
+            callback()
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -110,6 +120,7 @@ class Warehouse:
         (staged.sortWithinPartitions("category_key", "sku").write
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy("collection_date").parquet(self.path(FACT)))
+        self._changed()
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Overwrite the collection dates present in ``df`` of a date-partitioned table."""
@@ -128,6 +139,7 @@ class Warehouse:
         schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
         df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("append").parquet(self.path(table))
+        self._changed()
 
     def row_counts(self) -> DataFrame:
         rows = [(name, self.read(name).count()) for name in schemas.WAREHOUSE_TABLES]

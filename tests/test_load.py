@@ -94,3 +94,14 @@ def test_empty_day_still_gets_a_calendar_row(spark, raw, categories, tmp_path):
     row = load_day(wh, raw, empty_day, base_categories=categories).collect()[0]
     assert (row["rows_in"], row["fact_rows"]) == (0, 0)
     assert [r["date_key"] for r in wh.read("dim_date").collect()] == [empty_day]
+
+
+def test_views_follow_loads(spark, raw, categories, tmp_path):
+    from shelfwatch.plans.views import register_views
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load_day(wh, raw, D[0], base_categories=categories)
+    register_views(spark, wh)
+    before = spark.sql("select count(*) from v_sku_daily_metrics").first()[0]
+    load_day(wh, raw, D[1], base_categories=categories)
+    after = spark.sql("select count(*) from v_sku_daily_metrics").first()[0]
+    assert (before, after) == (2, 4)
