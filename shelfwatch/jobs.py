@@ -44,7 +44,7 @@ def observation_validation(spark: SparkSession, data_dir: str, root: str | None
     from shelfwatch.session import scratch_dir
     from shelfwatch.sources.warehouse import Warehouse
     wh = Warehouse(spark, root or scratch_dir(spark, "warehouse"))
-    wh.replace_partitions("quarantine", obs_ops.quarantine(tables.observations(spark, data_dir)))
+    wh.write_partitions("quarantine", obs_ops.quarantine(tables.observations(spark, data_dir)))
     wh.drop_staging()
     return (wh.read("quarantine").filter(F.col("reason") != "null_sku")
             .select("sku", "collection_date", "ingest_seq", "reason"))

@@ -47,7 +47,7 @@ def append_observations(observations: DataFrame, out_dir: str) -> None:
 
 def quarantine_errors(warehouse: Warehouse, errors: DataFrame) -> None:
     """Replace the extraction-error quarantine of the dates present in ``errors``."""
-    warehouse.replace_partitions("extraction_errors", errors)
+    warehouse.write_partitions("extraction_errors", errors)
 
 
 def collect_day(spark: SparkSession, archive_root: str, targets: DataFrame, run_date: dt.date,

@@ -157,7 +157,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
     if broken:
         raise ConstraintViolation(f"refusing to load {dates}: {broken}")
-    warehouse.replace_partitions("quarantine", observations.quarantine(batch))
+    warehouse.write_partitions("quarantine", observations.quarantine(batch))
     warehouse.publish("dim_category", new_categories)
     warehouse.publish("dim_date", new_dates)
     warehouse.publish("dim_product", new_products)

@@ -92,8 +92,9 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
     F is persisted (memory and disk) because the three dimensions and the
     fact all derive from it; a lost executor recomputes its blocks.
     """
-    warehouse.replace_partitions("quarantine", observations.quarantine(raw))
+    warehouse.write_partitions("quarantine", observations.quarantine(raw))
     f = observations.latest_observations(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = None
     try:
         dim_category = warehouse.stage(
             "dim_category", dimensions.dim_category_upsert(existing_categories, f))
@@ -101,8 +102,11 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
             "dim_date", dimensions.merge_dim_date(warehouse.read("dim_date"), f))
         dim_product = warehouse.stage(
             "dim_product", keyed_history(dimensions.product_history(f), dim_category))
-        fact = warehouse.stage(FACT, fact_rows(f, dim_product, dim_category, loaded_at),
-                               partition_by=["collection_date"])
+        # The fact does not read its own table here, so it is checked from a
+        # persisted copy and written once, range-partitioned by (date, sku).
+        fact = (fact_rows(f, dim_product, dim_category, loaded_at)
+                .repartitionByRange("collection_date", "sku")
+                .persist(StorageLevel.MEMORY_AND_DISK))
         counts = constraint_counts(raw, fact, dim_product, dim_category, dim_date)
         broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
         if broken:
@@ -115,6 +119,8 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
         return counts
     finally:
         f.unpersist()
+        if fact is not None:
+            fact.unpersist()
 
 
 def fact_with_natural_keys(warehouse: Warehouse) -> DataFrame:

@@ -110,14 +110,17 @@ class Warehouse:
         staged.write.mode("overwrite").parquet(self.path(table))
 
     def publish_fact_dates(self, staged: DataFrame) -> None:
-        """Overwrite exactly the collection dates present in the staged fact rows.
+        """Overwrite exactly the collection dates present in the given fact rows.
 
         Dynamic partition overwrite leaves every other date untouched, so a
         load costs the size of the dates it changes, not of the table.  The
-        staged files are already split by date, so each task writes files of
-        one date; sorting by category keeps Parquet statistics tight.
+        rows come range-partitioned by (date, sku) - staged files are split
+        by date too - so each task writes files of one or a few dates;
+        sorting by category keeps Parquet statistics tight.
         """
-        (staged.sortWithinPartitions("category_key", "sku").write
+        fact = schemas.WAREHOUSE_TABLES[FACT]
+        typed = staged.select([F.col(f.name).cast(f.dataType) for f in fact.fields])
+        (typed.sortWithinPartitions("collection_date", "category_key", "sku").write
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy("collection_date").parquet(self.path(FACT)))
         self._changed()
@@ -129,6 +132,15 @@ class Warehouse:
         (staged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("collection_date").parquet(self.path(table)))
 
+    def write_partitions(self, table: str, df: DataFrame) -> None:
+        """Overwrite the dates present in ``df`` directly (``df`` must not read ``table``)."""
+        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
+        cluster_by = "sku" if "sku" in df.columns else "url"
+        (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+         .repartitionByRange("collection_date", cluster_by).write
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("collection_date").parquet(self.path(table)))
+
     def replace(self, table: str, df: DataFrame) -> None:
         self.publish(table, self.stage(table, df))
 
