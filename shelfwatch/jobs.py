@@ -473,3 +473,10 @@ def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and day: products listed, newly listed and dropped since its previous day."""
     from shelfwatch.operators import reports
     return reports.assortment_changes(latest_observations(spark, data_dir, ["category"]))
+
+
+def price_alerts(spark: SparkSession, data_dir: str, threshold_pct: float = 20.0) -> DataFrame:
+    """Day-over-day price moves beyond ``threshold_pct`` percent, largest first."""
+    from shelfwatch.operators import reports
+    return reports.price_alerts(latest_observations(spark, data_dir, ["title", "category", "current_price"]),
+                                threshold_pct)

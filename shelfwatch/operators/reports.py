@@ -141,3 +141,20 @@ def assortment_changes(f: DataFrame) -> DataFrame:
             .fillna(0, ["new_skus", "dropped_skus"])
             .select(F.col("category").alias("category_name"), "collection_date", "sku_count",
                     F.col("new_skus").cast("long"), F.col("dropped_skus").cast("long")))
+
+
+def price_alerts(f: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
+    """Products whose price moved more than ``threshold_pct`` percent since their previous day.
+
+    The change is against the product's previous observed row whatever the
+    gap (the per-product window of the daily metrics); moves exactly at the
+    threshold are not alerts.  Largest moves first.
+    """
+    from shelfwatch.operators.metrics import sku_window_columns
+
+    pct = F.col("day_over_day_change_pct")
+    moved = sku_window_columns(f).filter(F.abs(pct) > F.lit(threshold_pct))
+    return (moved.select("sku", "collection_date", "title", F.col("category").alias("category_name"),
+                         "prior_day_price", "current_price", "day_over_day_change_pct",
+                         F.when(pct > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
+            .orderBy(F.desc(F.abs(pct)), "sku", "collection_date"))

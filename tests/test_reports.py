@@ -20,6 +20,7 @@ CASES = [
     ("quality_history", jobs.quality_history, ["collection_date", "name"]),
     ("constraint_violations", jobs.constraint_violations, ["rule"]),
     ("warehouse_tables", jobs.warehouse_tables, ["table_name"]),
+    ("price_alerts", jobs.price_alerts, ["sku", "collection_date"]),
 ]
 
 
