@@ -8,11 +8,12 @@ loaded so far, whatever order dates (or repeated batches) arrive in:
   row, an earlier one changes nothing, and SKUs absent from the batch keep
   their rows;
 * the type-2 history of every SKU whose row for D changed is rebuilt from
-  its stored days (title and category come from each fact row's version)
-  plus the new row, so late rows re-split history; versions that come out
-  unchanged keep their surrogate keys, so in the usual case (D after the
-  SKU's last day) no earlier fact row changes;
-* fact dates whose product keys changed are rewritten along with D.
+  the version in force just before D (standing in for all earlier days),
+  its stored days from D on (title and category come from each fact row's
+  version) and the new row, so late rows re-split history; versions that
+  come out unchanged keep their surrogate keys;
+* fact dates on or after D whose product keys changed are rewritten along
+  with D.  A load reads only the partitions from its earliest date on.
 
 Everything is staged and checked before the dimensions, then the fact, are
 published; a retry recomputes the same tables from the same inputs.
@@ -91,29 +92,34 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     calendar = spark.createDataFrame([(x,) for x in dates], "collection_date date")
     new_dates = warehouse.stage("dim_date", dimensions.merge_dim_date(dim_date, calendar))
 
-    # Late SKUs have a stored row on or after the batch's first date: their
-    # history is rebuilt from all stored days (found from the recent, pruned
-    # partitions only).  Every other changed SKU extends its current version,
-    # which stands in for its whole past as one seed row.
-    late = warehouse.stage_rows(
-        fact.filter(F.col("collection_date") >= F.lit(dates[0])).select("sku").distinct()
-        .join(changed, "sku", "left_semi"))
-    fresh_skus = changed.join(late, "sku", "left_anti")
-    current_versions = dim_product.filter(F.col("is_current") == 1)
-    seeds = (current_versions.join(fresh_skus, "sku", "left_semi")
-             .select("sku", F.col("valid_from").alias("collection_date"), "title",
-                     F.col("category_name").alias("category"), "rating", "source_url",
-                     *[F.lit(None).cast(t).alias(c) for c, t in
-                       [("list_price", "double"), ("current_price", "double"),
-                        ("currency", "string"), ("available_count", "int"),
-                        ("ingest_seq", "long")]]))
-    history_rows = (stored_days(fact.filter(~in_batch).join(late, "sku", "left_semi"),
+    # History of the changed SKUs from the batch's first date d0 on.  Every
+    # stored day before d0 is summed up by one seed row: the version in force
+    # just before d0 (valid_from < d0 <= valid_to).  Versions that start at or
+    # after the seed's start are rebuilt from the seed, the stored days from d0
+    # on (partitions pruned) and the batch; earlier versions stay as they are.
+    d0 = F.lit(dates[0])
+    recent = fact.filter(F.col("collection_date") >= d0)
+    seed_versions = warehouse.stage_rows(
+        dim_product.join(changed, "sku", "left_semi")
+        .filter((F.col("valid_from") < d0) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d0))))
+    seeds = seed_versions.select(
+        "sku", F.col("valid_from").alias("collection_date"), "title",
+        F.col("category_name").alias("category"), "rating", "source_url",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("list_price", "double"), ("current_price", "double"), ("currency", "string"),
+           ("available_count", "int"), ("ingest_seq", "long")]])
+    history_rows = (stored_days(recent.filter(~in_batch).join(changed, "sku", "left_semi"),
                                 dim_product, dim_category)
                     .unionByName(seeds)
                     .unionByName(days.join(changed, "sku", "left_semi")))
     rebuilt = dimensions.product_history(history_rows)
-    replaced = (dim_product.join(late, "sku", "left_semi")
-                .unionByName(current_versions.join(fresh_skus, "sku", "left_semi")))
+    cutoff = changed.join(seed_versions.select("sku", F.col("valid_from").alias("_cut")), "sku", "left")
+    rebuilt_from = F.col("_cut").isNull() | (F.col("valid_from") >= F.col("_cut"))
+    changed_flag = cutoff.withColumn("_in", F.lit(True))
+    scoped = dim_product.join(changed_flag, "sku", "left")
+    is_replaced = F.col("_in").isNotNull() & rebuilt_from
+    replaced = scoped.filter(is_replaced).select(*dim_product.columns)
+    untouched_versions = scoped.filter(~F.coalesce(is_replaced, F.lit(False))).select(*dim_product.columns)
     kept = rebuilt.join(replaced.select("sku", "valid_from", "title", "category_name",
                                         "product_key"),
                         ["sku", "valid_from", "title", "category_name"], "left")
@@ -122,16 +128,14 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
                                  "product_key", max_key, ["sku", "valid_from"])
     versions = kept.filter(F.col("product_key").isNotNull()).unionByName(fresh)
     versions = join_dimension(versions, new_categories, "category_name", "left")
-    untouched_versions = (dim_product.join(late, "sku", "left_anti")
-                          .join(current_versions.join(fresh_skus, "sku", "left_semi")
-                                .select("sku", "valid_from"), ["sku", "valid_from"], "left_anti"))
-    new_products = warehouse.stage("dim_product", untouched_versions.select(*dim_product.columns)
+    new_products = warehouse.stage("dim_product", untouched_versions
                                    .unionByName(versions.select(*dim_product.columns)))
 
     # 3. Fact rows: all batch dates, plus other dates of changed SKUs whose key moved.
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
     current = new_products.select("sku", "valid_from", "valid_to", "product_key")
-    candidates = (fact.filter(~in_batch).join(late, "sku", "left_semi")
+    # Stored days before d0 keep their versions' keys, so only later rows can move.
+    candidates = (recent.filter(~in_batch).join(changed, "sku", "left_semi")
                   .withColumnRenamed("product_key", "_old_key"))
     moved = warehouse.stage_rows(
         dimensions.version_in_force(candidates, current, carry=("product_key",))

@@ -105,3 +105,25 @@ def test_views_follow_loads(spark, raw, categories, tmp_path):
     load_day(wh, raw, D[1], base_categories=categories)
     after = spark.sql("select count(*) from v_sku_daily_metrics").first()[0]
     assert (before, after) == (2, 4)
+
+
+def test_random_batches_equal_full_build(spark, categories, tmp_path):
+    import random
+
+    rng = random.Random(11)
+    rows, seq = [], 0
+    for sku in "PQRS":
+        for day in sorted(rng.sample(range(5), rng.randint(2, 5))):
+            for _ in range(rng.randint(1, 2)):
+                seq += 1
+                rows.append(obs(sku, day, rng.choice(["T1", "T2"]), rng.choice(["Fiction", "Poetry"]),
+                                rng.choice([5.0, 6.0, 7.5]), seq))
+    rng.shuffle(rows)
+    raw = spark.createDataFrame(rows, COLS)
+    full = Warehouse(spark, str(tmp_path / "full"))
+    build_warehouse(raw, categories, full)
+    inc = Warehouse(spark, str(tmp_path / "inc"))
+    cut = sorted(rng.sample(range(1, len(rows)), 2))
+    for part in (rows[cut[1]:], rows[:cut[0]], rows[cut[0]:cut[1]]):
+        load_batch(inc, spark.createDataFrame(part, COLS), base_categories=categories)
+    assert snapshot(inc)[:2] == snapshot(full)[:2]
