@@ -198,3 +198,25 @@ def test_daily_run_success_failure_and_exception(spark, tmp_path):
     last = runs.current_runs(wh.read("run_log")).orderBy("run_id").collect()[-1]
     assert (last["status"], last["rows_in"], last["failed_check_names"]) == ("failed", 0, "[]")
     assert {f"{v}.csv" for v in EXPORTED_VIEWS} <= set(os.listdir(out))
+
+
+def test_csv_export_dialect_round_trip(spark, tmp_path):
+    # Made-up titles with a comma, quotes, an ampersand and non-Latin text.
+    titles = ['Salt, Pepper & "Spice"', "Łódź — Ōsaka ☕", "  padded  "]
+    rows = [observation(f"c{i}", DAYS[0], "Cooking", 10.0 + i, i, title=t) for i, t in enumerate(titles)]
+    rows.append(observation("c9", DAYS[0], "Cooking", 40.0, 9, title="Pricey"))
+    wh = _warehouse(spark, tmp_path, rows)
+    out = str(tmp_path / "exports")
+    from shelfwatch.plans.views import export_views
+    written = {r["view_name"]: r["rows_written"] for r in export_views(spark, wh, out).collect()}
+    assert written["v_sku_daily_metrics"] == 4 and written["v_repricing_shortlist"] == 1
+    frames = view_frames(wh)
+    back = read_export(spark, f"{out}/v_sku_daily_metrics.csv", frames["v_sku_daily_metrics"].schema)
+    assert sorted(r["title"] for r in back.collect()) == sorted(titles + ["Pricey"])
+    assert back.filter("day_over_day_change is null").count() == 4
+    parts = [p for p in os.listdir(f"{out}/v_sku_daily_metrics.csv") if p.endswith(".csv")]
+    text = "".join(open(f"{out}/v_sku_daily_metrics.csv/{p}", encoding="utf-8", newline="").read()
+                   for p in parts)
+    assert text.startswith("sku,collection_date,title,category_name,")
+    assert '"Salt, Pepper & ""Spice"""' in text and "\r\n" in text
+    assert ",,," in text
