@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import join_dimension
@@ -100,7 +100,8 @@ def export_views(spark: SparkSession, warehouse: Warehouse, export_dir: str,
 
     One output folder per view (``<export_dir>/<view>.csv``).  ``single_file``
     writes one part file through one task and is meant only for small views.
-    Returns (view_name, rows_written).
+    Returns (view_name, rows_written); the count is observed during the write
+    itself, so no file is read back.
     """
     frames = view_frames(warehouse)
     written = []
@@ -109,9 +110,10 @@ def export_views(spark: SparkSession, warehouse: Warehouse, export_dir: str,
         if single_file:
             df = df.coalesce(1)
         path = os.path.join(export_dir, f"{name}.csv")
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        back = read_export(spark, path, df.schema)
-        written.append((name, back.count()))
+        rows = Observation(f"export_{name}")
+        (df.observe(rows, F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+        written.append((name, int(rows.get["n"])))
     return spark.createDataFrame(written, "view_name string, rows_written bigint")
 
 
