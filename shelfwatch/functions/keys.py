@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def with_sequential_keys(df: DataFrame, key_col: str, start_after: int,
-                         order_cols: Sequence[str]) -> DataFrame:
-    """Number the rows of ``df`` start_after+1, start_after+2, ... in ``order_cols`` order.
+def running_total(df: DataFrame, value_col: str, order_cols: Sequence[str],
+                  out_col: str) -> DataFrame:
+    """Add the inclusive running sum of ``value_col`` over the global order of ``order_cols``.
 
-    A distributed row index without a single-partition window: rows are
-    range-partitioned and sorted, each row gets its index inside its
-    partition, and partition offsets come from the per-partition counts (one
+    Distributed, with no single-partition window and no group gathered in
+    one task: rows are range-partitioned on ``order_cols`` (balanced by
+    sampling, so a huge group spans many partitions), summed inside each
+    partition, and shifted by the totals of the partitions before them (one
     row per partition, so broadcasting them is bounded by the partition
-    count).  The numbered rows are checkpointed so every later use sees the
-    same keys.
+    count).  The tagged rows are checkpointed so every later use sees the
+    same partitioning.  Rows with equal ``order_cols`` get distinct, ordered
+    running values.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     pid = F.spark_partition_id()
@@ -28,12 +30,27 @@ def with_sequential_keys(df: DataFrame, key_col: str, start_after: int,
               .withColumn("_pid", pid)
               .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
               .checkpoint(eager=True))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(value_col).over(inside))
+    totals = tagged.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    keyed = tagged.join(F.broadcast(offsets), "_pid")
-    return (keyed.withColumn(key_col, F.lit(int(start_after)) + F.col("_offset") + F.col("_row") + 1)
-            .drop("_pid", "_row", "_offset"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_row", "_local", "_offset"))
+
+
+def with_sequential_keys(df: DataFrame, key_col: str, start_after: int,
+                         order_cols: Sequence[str]) -> DataFrame:
+    """Number the rows of ``df`` start_after+1, start_after+2, ... in ``order_cols`` order.
+
+    A running count (see :func:`running_total`), so no single-partition
+    window is needed and every use of the result sees the same keys.
+    """
+    counted = running_total(df.withColumn("_one", F.lit(1)), "_one", order_cols, "_seq")
+    return (counted.withColumn(key_col, F.lit(int(start_after)) + F.col("_seq"))
+            .drop("_one", "_seq"))
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",

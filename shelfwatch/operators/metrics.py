@@ -67,9 +67,10 @@ def category_price_stats(f: DataFrame) -> DataFrame:
 def with_category_stats(f: DataFrame) -> DataFrame:
     """Join each F row to its (category, day, price) statistics.
 
-    The statistics table has one row per distinct price of a group, so it is
-    far smaller than F; adaptive execution broadcasts it when its measured
-    size allows and otherwise splits skewed partitions of the F side.
+    The statistics table has one row per distinct price of a group;
+    adaptive execution broadcasts it when its measured size allows and
+    otherwise splits skewed partitions of the F side.  Both sides derive
+    from the same reduction, whose shuffle the plan reuses.
     """
     return f.join(category_price_stats(f), on=CATEGORY_DAY + [PRICE], how="inner")
 

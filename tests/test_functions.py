@@ -89,3 +89,21 @@ def test_link_resolution(spark):
     assert out == ["https://s.example.test/catalogue/x_2/index.html",
                    "https://s.example.test/catalogue/category/books/c_1/page-2.html",
                    "https://other.example.test/a.html", None]
+
+
+def test_bucketed_price_statistics_equal_brute_force(spark):
+    from shelfwatch.operators.category_stats import price_histogram, rank_columns
+
+    rng = random.Random(5)
+    grid = [-5.0, 0.0, 0.99, 1.0, 1.01, 1.99, 2.0, 12.5, 999999.0] + [round(rng.uniform(0, 40), 2)
+                                                                       for _ in range(30)]
+    rows = [(f"g{g}", rng.choice(grid)) for g in range(4) for _ in range(rng.randint(1, 60))]
+    df = spark.createDataFrame(rows, "grp string, price double")
+    stats = rank_columns(price_histogram(df, ["grp"], "price")).collect()
+    for r in stats:
+        prices = sorted(p for g, p in rows if g == r["grp"])
+        n = len(prices)
+        assert r["group_size"] == n
+        assert r["n_below"] == sum(p < r["price"] for p in prices)
+        assert r["price_rank"] == 1 + sum(p > r["price"] for p in prices)
+        assert r["group_median"] == (prices[(n - 1) // 2] + prices[n // 2]) / 2
