@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.functions import html as html_reader
+from shelfwatch.functions.keys import running_total
 from shelfwatch.functions.links import resolve_url
 from shelfwatch.session import ship_package
 
@@ -174,7 +175,9 @@ def discover_products(chains: DataFrame, resolved: DataFrame) -> DataFrame:
     """Product URLs of each chain in page order: (collection_date, seed_url, position, product_url).
 
     A page's links are offset by the number of product links on the chain's
-    earlier pages; that running sum runs over pages, not links.
+    earlier pages: a distributed running total over pages in (date, seed,
+    step) order, made chain-relative by each chain's starting total, so even
+    a chain of very many pages is spread over many tasks.
     """
     products = resolved.filter(F.col("link_kind") == "product").select(
         "collection_date", "page_url", F.col("position").alias("link_pos"),
@@ -182,9 +185,12 @@ def discover_products(chains: DataFrame, resolved: DataFrame) -> DataFrame:
     per_page = (products.groupBy("collection_date", "page_url")
                 .agg(F.count(F.lit(1)).alias("n_links")))
     pages = chains.join(per_page, ["collection_date", "page_url"], "left").fillna(0, ["n_links"])
-    earlier = (Window.partitionBy("collection_date", "seed_url").orderBy("step")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    pages = pages.withColumn("offset", F.coalesce(F.sum("n_links").over(earlier), F.lit(0)))
+    chain_key = ["collection_date", "seed_url"]
+    pages = running_total(pages, "n_links", chain_key + ["step"], "_through_all")
+    starts = pages.groupBy(*chain_key).agg(
+        F.min(F.col("_through_all") - F.col("n_links")).alias("_start"))
+    pages = (pages.join(starts, chain_key)
+             .withColumn("offset", F.col("_through_all") - F.col("_start") - F.col("n_links")))
     return (pages.join(products, ["collection_date", "page_url"])
             .select("collection_date", "seed_url",
                     (F.col("offset") + F.col("link_pos")).cast("int").alias("position"),
