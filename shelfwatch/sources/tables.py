@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.session import configure
 
 INPUT_SCHEMAS = {
     "price_observations": schemas.OBSERVATIONS,
@@ -26,8 +27,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and cast it to the fixed schema.
 
     The projection by name keeps column pruning and filter pushdown: only
-    the columns a plan uses reach the Parquet scan.
+    the columns a plan uses reach the Parquet scan.  The session's SQL
+    settings the jobs rely on (UTC time zone, adaptive execution, dynamic
+    partition overwrite) are applied first.
     """
+    configure(spark)
     schema = INPUT_SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.session import configure
 
 FACT = "fact_price_daily"
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
+        configure(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: list[str] = []
