@@ -125,7 +125,7 @@ def quality_report(fact: DataFrame, dim_product: DataFrame, dim_category: DataFr
 
     Only the run date's partition is read in full.  Earlier dates contribute
     their row counts to the drift baseline and the newest date decides
-    freshness; both reach the driver as two scalars.
+    freshness; both reach the Spark driver as two scalars.
     """
     spark = fact.sparkSession
     d = F.lit(run_date)

@@ -53,7 +53,7 @@ def constraint_counts(raw: DataFrame, fact: DataFrame, dim_product: DataFrame,
 
     The three dangling-key rules share one pass over the fact (left joins to
     the distinct keys of each dimension); duplicate keys are one aggregate
-    per table.  Only seven numbers reach the driver.
+    per table.  Only seven numbers reach the Spark driver.
     """
     null_required = raw.filter(~observations.is_valid()).count()
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.session import configure
+from shelfwatch.sources.files import remove_tree
 
 FACT = "fact_price_daily"
 
@@ -101,11 +102,8 @@ class Warehouse:
         Only paths made by this run are removed, through the file system of
         the warehouse root (local, HDFS or object store alike).
         """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         while self._staged:
-            path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
-            path.getFileSystem(conf).delete(path, True)
+            remove_tree(self.spark, self._staged.pop())
 
     def publish(self, table: str, staged: DataFrame) -> None:
         """Replace a whole (dimension) table with staged rows."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.operators import crawl
 from shelfwatch.sources.archive import TIMESTAMP_FORMAT
+from shelfwatch.sources.files import remove_tree
 
 OUTCOME_COLUMNS = crawl.PRODUCT_COLUMNS + ["fetched_at", "html"]
 
@@ -67,6 +68,7 @@ def extract_stream(spark: SparkSession, archive_root: str, output_dir: str, chec
         new = spark.read.parquet(staged_new)
         dates = [r[0] for r in new.select("collection_date").distinct().collect()]
         if not dates:
+            remove_tree(spark, staged_new)
             return
         table = os.path.join(output_dir, "outcomes")
         try:
@@ -79,6 +81,8 @@ def extract_stream(spark: SparkSession, archive_root: str, output_dir: str, chec
             "collection_date").parquet(staged_merge)
         (spark.read.parquet(staged_merge).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("collection_date").parquet(table))
+        for made in (staged_new, staged_merge):
+            remove_tree(spark, made)
 
     return (pages.writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir)
