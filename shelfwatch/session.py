@@ -39,10 +39,19 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwatch",
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session.
+
+    Also gives the context its checkpoint folder from ``spark.checkpoint.dir``
+    when it has none yet (a local session without the setting gets a
+    temporary one; a cluster session without it is left as it is).
+    """
     for key, value in SESSION_SETTINGS.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured or spark.sparkContext.master.startswith("local"):
+            checkpoint_root(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
