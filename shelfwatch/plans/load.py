@@ -128,8 +128,16 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
                                  "product_key", max_key, ["sku", "valid_from"])
     versions = kept.filter(F.col("product_key").isNotNull()).unionByName(fresh)
     versions = join_dimension(versions, new_categories, "category_name", "left")
-    new_products = warehouse.stage("dim_product", untouched_versions
-                                   .unionByName(versions.select(*dim_product.columns)))
+    # The dimension is rewritten only when some version actually differs.
+    cols = dim_product.columns
+    differs = (versions.select(*cols).exceptAll(replaced.select(*cols))
+               .unionByName(replaced.select(*cols).exceptAll(versions.select(*cols))))
+    products_changed = bool(differs.take(1))
+    if products_changed:
+        new_products = warehouse.stage("dim_product", untouched_versions
+                                       .unionByName(versions.select(*cols)))
+    else:
+        new_products = dim_product
 
     # 3. Fact rows: all batch dates, plus other dates of changed SKUs whose key moved.
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
@@ -164,7 +172,8 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     warehouse.write_partitions("quarantine", observations.quarantine(batch))
     warehouse.publish("dim_category", new_categories)
     warehouse.publish("dim_date", new_dates)
-    warehouse.publish("dim_product", new_products)
+    if products_changed:
+        warehouse.publish("dim_product", new_products)
     warehouse.publish_fact_dates(new_fact)
     warehouse.drop_staging()
     fact_counts = {r["collection_date"]: int(r["n"]) for r in
