@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.language_id import fit_languages, identify_languages
+from shelfwatch.llm.license_scan import scan_licenses
+from shelfwatch.llm.multiset_fingerprint import compare_texts, with_next_text
+from shelfwatch.llm.repetition import repetition_report
+from shelfwatch.llm.simhash_groups import near_copy_groups
 from shelfwatch.llm.token_store import read_token_store, write_token_store
 from shelfwatch.llm.tokens import tokenizer_file
 from shelfwatch.llm.window_packing import pack_documents
@@ -28,3 +33,45 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = pack_documents(documents(spark, data_dir), tokenizer_file(), end_id=0, window=1024)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document and whether the quality rules keep it."""
+    return repetition_report(documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id of its near-copy group."""
+    groups = near_copy_groups(documents(spark, data_dir).select("doc_id", "text"), shingle=4, radius=4)
+    return groups.select("document.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(modulus: int) -> Column:
+    """Whether a document is kept for evaluation: its id's crc32 leaves 2; null ids are."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == 2, F.lit(True))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from the labelled ones that are not held out."""
+    docs = documents(spark, data_dir)
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out(4))))
+    return found.select("document.doc_id", "lang_pred", "score", "cross_entropy", "accepted").withColumn("held_out", held_out(4))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(documents(spark, data_dir))
+
+
+def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint against those of the next document and of an edit of its own.
+
+    The edit replaces the last half of its characters with the first ones of
+    the next document.
+    """
+    half = F.floor(F.length("text") / 2).cast("int")
+    pairs = with_next_text(documents(spark, data_dir)).withColumn("n_chars", F.length("text").cast("bigint")).withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
+    return compare_texts(pairs).select(
+        "document.doc_id", "document.n_chars", F.sha2(F.col("document.edited").cast("binary"), 256).alias("edited_sha256"),
+        F.base64("fingerprint").alias("fingerprint"), F.base64("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
