@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.session import scratch_dir
+from shelfwatch.llm.sides import stored
 
 
 def _centres(links: DataFrame) -> DataFrame:
@@ -22,19 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     which takes logarithmically many rounds.  Every round is written to the
     shared checkpoint folder, so a lost executor costs one round at most.
     """
-    spark = links.sparkSession
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(_centres(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("centre").alias("b")).distinct()
         joined = larger.join(_centres(larger), "a")
-        smaller = joined.select(F.explode(F.array(
+        links = joined.select(F.explode(F.array(
             F.struct("a", F.col("centre").alias("b")),
             F.struct(F.col("b").alias("a"), F.col("centre").alias("b")))).alias("link")).select("link.*").where("a <> b").distinct()
-        path = scratch_dir(spark, "components")
-        smaller.write.parquet(path)
-        links = spark.read.parquet(path)
+        links = stored(links, "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -9,7 +9,9 @@ from shelfwatch.llm.language_id import fit_languages, identify_languages
 from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.multiset_fingerprint import compare_texts, with_next_text
 from shelfwatch.llm.repetition import repetition_report
+from shelfwatch.llm.sanitise import PATTERNS, find_personal_data
 from shelfwatch.llm.simhash_groups import near_copy_groups
+from shelfwatch.llm.source_mix import replicate, source_sizes, tempered_weights
 from shelfwatch.llm.token_store import read_token_store, write_token_store
 from shelfwatch.llm.tokens import tokenizer_file
 from shelfwatch.llm.window_packing import pack_documents
@@ -75,3 +77,18 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_texts(pairs).select(
         "document.doc_id", "document.n_chars", F.sha2(F.col("document.edited").cast("binary"), 256).alias("edited_sha256"),
         F.base64("fingerprint").alias("fingerprint"), F.base64("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data, and of terms that reveal it, in every document."""
+    found = find_personal_data(documents(spark, data_dir).select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("document.doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.concat("base", "terms")).alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated by source to tempered target weights, in shuffled order."""
+    docs = documents(spark, data_dir)
+    return replicate(docs, tempered_weights(source_sizes(docs))).select("document.*", "copy")
