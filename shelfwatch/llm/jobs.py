@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.language_id import fit_languages, identify_languages
+from shelfwatch.llm.lattice_lm import lattice_scores, read_pieces
 from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.multiset_fingerprint import compare_texts, with_next_text
 from shelfwatch.llm.repetition import repetition_report
@@ -92,3 +93,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents repeated by source to tempered target weights, in shuffled order."""
     docs = documents(spark, data_dir)
     return replicate(docs, tempered_weights(source_sizes(docs))).select("document.*", "copy")
+
+
+def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under the subword lattice model and a word unigram base."""
+    docs = documents(spark, data_dir).withColumn("learn", ~held_out(7))
+    scores = lattice_scores(docs, read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
