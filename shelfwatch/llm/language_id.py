@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -58,21 +58,25 @@ class LanguageModels:
 
     def symbol_scores(self, symbols: np.ndarray) -> np.ndarray:
         """Log probability of each symbol from the ``ORDER``-th on, by language."""
-        scores = np.zeros((len(symbols) - ORDER + 1, len(self.languages)), np.float32)
-        rest = np.arange(len(scores))
+        hashes = gram_hashes(symbols, ORDER)
+        rest = np.arange(len(hashes))
         for order in range(ORDER, 0, -1):
-            ends = rest + ORDER - 1
-            hashes = gram_hashes(symbols, order)[ends - order + 1]
             at = np.minimum(np.searchsorted(self.grams[order], hashes), len(self.grams[order]) - 1)
             seen = self.grams[order][at] == hashes
-            scores[rest[seen]] += self.log_p[order][at[seen]]
-            rest, ends = rest[~seen], ends[~seen]
+            if order == ORDER:  # nearly all of a usual text
+                scores = self.log_p[order][at]
+                scores[~seen] = 0
+            else:
+                scores[rest[seen]] += self.log_p[order][at[seen]]
+            rest = rest[~seen]
             if not len(rest):
                 return scores
-            hashes = gram_hashes(symbols, order - 1)[ends - order + 1]
+            shorter = symbols[rest[:, None] + np.arange(ORDER - order, ORDER)]
+            hashes = gram_hashes(shorter[:, :-1], order - 1)[:, 0]
             at = np.minimum(np.searchsorted(self.contexts[order], hashes), len(self.contexts[order]) - 1)
             seen = self.contexts[order][at] == hashes
             scores[rest[seen]] += self.log_backoff[order][at[seen]]
+            hashes = gram_hashes(shorter[:, 1:], order - 1)[:, 0]
         scores[rest] += np.log(np.float32(1 / (len(self.grams[1]) + 1)))
         return scores
 
@@ -140,7 +144,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1500) -> Langua
     labelled letter.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
@@ -196,7 +200,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     each get their row; an empty table gives none.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf(PREDICTION_SCHEMA)

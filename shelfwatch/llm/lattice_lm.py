@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.sides import stored
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 # Longer words are scored in stretches of so many bytes.
 STRETCH = 400
@@ -172,7 +172,7 @@ def lattice_scores(docs: DataFrame, pieces: list[bytes], rounds: int = 3, freque
     Null texts are only an end; a null ``learn`` is false; repeated rows each
     get their row; an empty table gives none.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), F.hash("text").alias("digest"), "text")
     tokens = docs.select("doc_id", "learn", "digest", F.explode(blank_words(F.col("text"))).alias("word"))
     counts = stored(tokens.groupBy("word").agg(F.count("*").alias("seen"), F.count_if("learn").alias("learned")), "word-counts")

@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 SIGNS = 256
 _SIGN_BYTES = 2 * SIGNS
@@ -101,7 +101,7 @@ def compare_texts(pairs: DataFrame) -> DataFrame:
     ``edited_fingerprint`` (binary), ``near_edited`` and ``near_next``.  Null
     texts count as empty; two empty texts are alike.  An empty table gives no rows.
     """
-    ship_package(pairs.sparkSession)
+    prepare_workers(pairs.sparkSession)
 
     @F.pandas_udf("fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
     def compare(texts: pd.Series, edits: pd.Series, following: pd.Series) -> pd.DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 # Highest share of word characters inside repeated n-grams of each length, and
 # inside repeated lines, that a kept text may have.
@@ -82,7 +82,7 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     A null text has no words and fails; repeated rows each get their row; an
     empty table gives no rows; other columns are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [column.split()[0] for column in REPORT_SCHEMA.split(", ")][1:]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connected_components
-from shelfwatch.session import scratch_dir, ship_package
+from shelfwatch.llm.workers import prepare_workers
+from shelfwatch.session import scratch_dir
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -95,7 +96,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, shard_limit: int = 2
     ``2 * radius`` bits, where members within ``radius`` of a ring's outer
     boundary also go to the next one.  No pair is missed at any size.
     """
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     count, blocks = fingerprints.count(), radius + 1
     while blocks < 2 * radius and count >> (64 * (blocks - radius) // blocks) > 64:
         blocks += 1
@@ -146,7 +147,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Data
     has a null ``component_id``.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.pandas_udf("bigint")
     def fingerprint(texts: pd.Series) -> pd.Series:

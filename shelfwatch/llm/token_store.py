@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tokens import encoder_for, share_tokenizer, total
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 STORE_SCHEMA = ("part int, file int, doc_ids array<bigint>, doc_tokens array<bigint>, "
                 "chunk_ids int, plane_sizes array<int>, planes binary")
@@ -63,7 +63,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     in memory.  An empty table gives an empty store.  Other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -99,7 +99,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it in the store and
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     store = spark.read.schema(STORE_SCHEMA).parquet(path)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 # White space as the tokenizer's split pattern sees it (Unicode White_Space).
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-# A unit with white space other than one leading blank depends on its neighbours.
-_UNEVEN = re.compile(f"(?s)[{WHITE}]\\Z|.+[{WHITE}]")
 _MARK = "\x1f"
 _ENCODERS: dict[bytes, UnitEncoder] = {}
 
@@ -49,35 +47,45 @@ class UnitEncoder:
     and encoded again when met.
     """
 
-    def __init__(self, definition: bytes, max_units: int = 1_000_000) -> None:
+    def __init__(self, definition: bytes, max_units: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
         self.max_units = max_units
+        # Bytes of text behind every id: byte-level pieces write each byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(piece) for piece in vocabulary]
         self.ids: dict[str, bytes] = {}
         self.uneven: set[str] = set()
 
-    def _learn(self, units: list[str]) -> None:
-        if len(self.ids) + len(units) > self.max_units:
-            self.ids.clear()
-            self.uneven.clear()
-        for at in range(0, len(units), 2000):
-            part = units[at:at + 2000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            for unit, one in zip(part, encoded, strict=True):
-                self.ids[unit] = np.array(one.ids, "<u4").tobytes()
-        self.uneven.update(unit for unit in units if _UNEVEN.search(unit))
+    def _learn(self, units: set[str]) -> None:
+        # Units of one leading blank and a word keep their ids when written one after another.
+        even = [unit for unit in units if unit.startswith((" ", "\n")) and unit[1:].split() == [unit[1:]]]
+        for at in range(0, len(even), 2000):
+            part = even[at:at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(unit.encode()) for unit in part])) + 4
+            held, start = ids.tobytes(), 0
+            for unit, end in zip(part, ends.tolist(), strict=True):
+                self.ids[unit] = held[start:end]
+                start = end
+        for unit in units.difference(even):
+            self.ids[unit] = np.array(self.tokenizer.encode_batch_fast([unit], add_special_tokens=False)[0].ids, "<u4").tobytes()
+            if not unit[:1].strip(" \n") or unit.split() != [unit]:
+                self.uneven.add(unit)
 
     def _bytes(self, units: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.ids.__getitem__, units))
-        except KeyError:
-            self._learn(list({unit for unit in units if unit not in self.ids}))
-            if any(unit not in self.ids for unit in units):  # the memory was emptied meanwhile
-                self._learn(list(set(units)))
-            return b"".join(map(self.ids.__getitem__, units))
+        new = set(units).difference(self.ids)
+        if len(self.ids) + len(new) > self.max_units:
+            self.ids.clear()
+            self.uneven.clear()
+            new = set(units)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.ids.__getitem__, units))
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.tokens import encoder_for, share_tokenizer
-from shelfwatch.session import ship_package
+from shelfwatch.llm.workers import prepare_workers
 
 PACK_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                "sequence_id bigint, offset bigint")
@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
