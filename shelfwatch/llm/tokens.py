@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _MARK = "\x1f"
+_MARKS = (".", ",")
 _ENCODERS: dict[bytes, UnitEncoder] = {}
 
 
@@ -43,11 +44,11 @@ class UnitEncoder:
     The tokenizer always starts a new token where white space follows another
     character, so a text may be cut there and its units (a word with the white
     space before it) encoded apart without changing any id.  ``max_units``
-    bounds the memory of the units remembered; beyond it they are forgotten
-    and encoded again when met.
+    bounds the memory of the units remembered; beyond it the later half, where
+    the rarer ones are, is forgotten and encoded again when met.
     """
 
-    def __init__(self, definition: bytes, max_units: int = 400_000) -> None:
+    def __init__(self, definition: bytes, max_units: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -62,6 +63,16 @@ class UnitEncoder:
         self.uneven: set[str] = set()
 
     def _learn(self, units: set[str]) -> None:
+        # A full stop or comma after a letter is always a token of its own.
+        marked = [unit for unit in units if unit[-1:] in _MARKS and unit[-2:-1].isalpha()]
+        plain = {unit[:-1] for unit in marked} | {unit[-1] for unit in marked}
+        if marked:
+            self._learn(units.difference(marked) | plain.difference(self.ids))
+            for unit in marked:
+                self.ids[unit] = self.ids[unit[:-1]] + self.ids[unit[-1]]
+                if unit[:-1] in self.uneven:
+                    self.uneven.add(unit)
+            return
         # Units of one leading blank and a word keep their ids when written one after another.
         even = [unit for unit in units if unit.startswith((" ", "\n")) and unit[1:].split() == [unit[1:]]]
         for at in range(0, len(even), 2000):
@@ -80,9 +91,8 @@ class UnitEncoder:
     def _bytes(self, units: list[str]) -> bytes:
         new = set(units).difference(self.ids)
         if len(self.ids) + len(new) > self.max_units:
-            self.ids.clear()
-            self.uneven.clear()
-            new = set(units)
+            self.ids = dict(itertools.islice(self.ids.items(), self.max_units // 2))
+            new = set(units).difference(self.ids)
         if new:
             self._learn(new)
         return b"".join(map(self.ids.__getitem__, units))
