@@ -81,9 +81,8 @@ def revealing_terms(found: DataFrame, disclosure: float, least_contexts: int, re
     pairs = around.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(f"({_TERM})")))).alias("term")).groupBy(
         "entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
     pairs = stored(pairs, "entity-terms")
-    wanted = small_side(pairs.select("term").distinct())
-    texts = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_TERM})")))).alias("term")).join(
-        wanted, "term").groupBy("term").agg(F.count("*").alias("term_seen"))
+    # Counted before the join, so that frequent terms do not meet their pairs row by row.
+    texts = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_TERM})")))).alias("term")).groupBy("term").agg(F.count("*").alias("term_seen"))
     total = found.count()
     known = -F.ln(F.least(F.col("entity_seen") / float(max(total, 1)), F.lit(0.999)))
     given = F.ln(F.least(F.col("together") / F.col("term_seen"), F.lit(1.0)))
