@@ -37,11 +37,17 @@ class Element:
     def has_class(self, name: str) -> bool:
         return name in self.classes
 
+    def _nodes(self):
+        """All nodes below this one in document order, however deep they are nested."""
+        waiting = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            if isinstance(node, Element):
+                waiting.extend(reversed(node.children))
+
     def iter(self):
-        for child in self.children:
-            if isinstance(child, Element):
-                yield child
-                yield from child.iter()
+        return (node for node in self._nodes() if isinstance(node, Element))
 
     def find_all(self, tag: str):
         return [e for e in self.iter() if e.tag == tag]
@@ -54,13 +60,7 @@ class Element:
 
     def text(self) -> str:
         """Text nodes in document order, each stripped of white space, joined with nothing."""
-        parts = []
-        for child in self.children:
-            if isinstance(child, Element):
-                parts.append(child.text())
-            else:
-                parts.append(child.strip())
-        return "".join(parts)
+        return "".join(node.strip() for node in self._nodes() if isinstance(node, str))
 
     def ancestors(self):
         node = self.parent
@@ -126,7 +126,14 @@ class _TreeBuilder(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):  # the tokenizer splits text at a stray "<" or end tag
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(Element("#comment", {}, self.stack[-1]))
 
 
 def parse(html: str | None) -> Element:

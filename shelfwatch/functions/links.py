@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def join_url(base: str | None, href: str | None) -> str | None:
+    """``urljoin``, leaving an href that is no valid reference as it is."""
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
 def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None or h is None else urljoin(b, h)
-                      for b, h in zip(base, href)], dtype=object)
+    return pd.Series([join_url(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def resolve_url(base: Column, href: Column) -> Column:

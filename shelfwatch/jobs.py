@@ -108,28 +108,32 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- warehouse ------------------------------------------------------------
 
-_BUILT: dict[tuple[int, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
 def built_warehouse(spark: SparkSession, data_dir: str, root: str | None = None):
     """The warehouse built from all observations of ``data_dir``.
 
     Without ``root`` the build goes to a fresh folder under the shared
-    checkpoint root, once per session and data folder; later jobs of the
-    same session reuse it.
+    checkpoint root; later jobs of the application reuse it while the input
+    files stay the same.  They only read it: a job that loads more gives a root.
     """
     from shelfwatch.plans.warehouse import build_warehouse
     from shelfwatch.session import scratch_dir
+    from shelfwatch.sources.files import content_state
     from shelfwatch.sources.warehouse import Warehouse
 
-    memo_key = (id(spark), data_dir)
-    if root is None and memo_key in _BUILT:
+    memo_key = (spark.sparkContext.applicationId, data_dir, *(
+        content_state(spark, f"{data_dir}/{name}.parquet") for name in ("price_observations", "dim_category", "run_log")))
+    own_root = root is None
+    if own_root and memo_key in _BUILT:
         return Warehouse(spark, _BUILT[memo_key])
     root = root or scratch_dir(spark, "warehouse")
     wh = Warehouse(spark, root)
     build_warehouse(tables.observations(spark, data_dir), tables.dim_category(spark, data_dir), wh)
     wh.replace("run_log", tables.run_log(spark, data_dir))
-    _BUILT[memo_key] = root
+    if own_root:
+        _BUILT[memo_key] = root
     return wh
 
 

@@ -80,11 +80,3 @@ def rank_columns(hist: DataFrame) -> DataFrame:
         round_half_away(F.col("n_below") / (F.col("group_size") - 1), 4))
     return (hist.withColumn("price_rank", (F.col("n_above") + 1).cast("int"))
             .withColumn("price_percentile", pct))
-
-
-def group_medians(df: DataFrame, group_cols: Sequence[str], price_col: str) -> DataFrame:
-    """One row per group: size and exact median."""
-    hist = price_histogram(df, group_cols, price_col)
-    return (hist.groupBy(*group_cols)
-            .agg(F.max("group_size").alias("sku_count"),
-                 F.max("group_median").alias("median_price")))

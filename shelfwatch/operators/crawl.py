@@ -34,7 +34,8 @@ GBP = "GBP"
 
 
 def url_path(url: Column) -> Column:
-    return F.try_parse_url(url, F.lit("PATH"))
+    """The path of a URL as it is written, also if it holds characters a strict parser refuses."""
+    return F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
 
 
 def is_listing(url: Column) -> Column:

@@ -9,5 +9,5 @@ p AS (
   FROM l)
 SELECT sku, collection_date, title, category AS category_name, prior_day_price, current_price,
        day_over_day_change_pct, CASE WHEN day_over_day_change_pct > 0 THEN 'up' ELSE 'down' END AS direction
-FROM p WHERE abs(day_over_day_change_pct) > 20.0
+FROM p WHERE abs(100.0 * (current_price - prior_day_price) / nullif(prior_day_price, 0)) > 20.0 + 1e-9
 ORDER BY abs(day_over_day_change_pct) DESC, sku, collection_date

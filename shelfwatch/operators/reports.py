@@ -153,7 +153,9 @@ def price_alerts(f: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
     from shelfwatch.operators.metrics import sku_window_columns
 
     pct = F.col("day_over_day_change_pct")
-    moved = sku_window_columns(f).filter(F.abs(pct) > F.lit(threshold_pct))
+    # The unrounded move decides; the margin only absorbs binary fractions.
+    move = 100 * F.abs(F.col("day_over_day_change")) / F.abs(F.nullif("prior_day_price", F.lit(0.0)))
+    moved = sku_window_columns(f).filter(move > threshold_pct + 1e-9)
     return (moved.select("sku", "collection_date", "title", F.col("category").alias("category_name"),
                          "prior_day_price", "current_price", "day_over_day_change_pct",
                          F.when(pct > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))

@@ -34,7 +34,7 @@ class RunFailed(RuntimeError):
 
 
 def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def next_run_id(warehouse: Warehouse) -> int:

@@ -9,21 +9,21 @@ loaded so far, whatever order dates (or repeated batches) arrive in:
   their rows;
 * the type-2 history of every SKU whose row for D changed is rebuilt from
   the version in force just before D (standing in for all earlier days),
-  its stored days from D on (title and category come from each fact row's
-  version) and the new row, so late rows re-split history; versions that
+  its stored days from D on (with the title, category, rating and URL each
+  day's own row had) and the new row, so late rows re-split history; versions that
   come out unchanged keep their surrogate keys;
 * fact dates on or after D whose product keys changed are rewritten along
   with D.  A load reads only the partitions from its earliest date on.
 
-Everything is staged and checked before the dimensions, then the fact, are
-published; a retry recomputes the same tables from the same inputs.
+Everything is staged and checked before all tables are published in one step;
+after a stop the previous version is still complete, and a retry starts from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import join_dimension, with_sequential_keys
@@ -35,11 +35,21 @@ DAY_COLUMNS = ["sku", "collection_date", "title", "category", "rating", "source_
                "list_price", "current_price", "currency", "available_count", "ingest_seq"]
 
 
-def stored_days(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Stored fact rows with the title, category, rating and URL of their version."""
-    versions = dim_product.select("product_key", "title", F.col("category_name").alias("category"),
-                                  "rating", "source_url")
-    return fact.join(versions, "product_key", "left").select(*DAY_COLUMNS)
+def stored_days(fact: DataFrame, product_days: DataFrame) -> DataFrame:
+    """Stored fact rows with the title, category, rating and URL each day's own row had."""
+    return fact.join(product_days, ["sku", "collection_date"], "left").select(*DAY_COLUMNS)
+
+
+def merged_quarantine(stored: DataFrame, refused: DataFrame) -> DataFrame:
+    """Refused rows of earlier batches and of this one.
+
+    Equal rows are numbered in either part and kept as often as the part with
+    more of them has them, so a replayed batch adds nothing.
+    """
+    columns = stored.columns
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(0)))
+    numbered = [part.select(*columns).withColumn("_copy", copy) for part in (stored, refused)]
+    return numbered[0].unionByName(numbered[1]).dropDuplicates().drop("_copy")
 
 
 def _latest_by_seq(rows: DataFrame) -> DataFrame:
@@ -76,9 +86,10 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
         dim_category = dim_category.unionByName(
             base_categories.join(dim_category.select("category_name"), "category_name", "left_anti"))
     dim_date = warehouse.read("dim_date")
+    product_days = warehouse.read("product_days")
 
     # 1. The batch dates' rows: stored rows merged with the batch by ingest_seq.
-    old_days = stored_days(fact.filter(in_batch), dim_product, dim_category)
+    old_days = stored_days(fact.filter(in_batch), product_days.filter(in_batch))
     incoming = observations.latest_observations(batch).select(*DAY_COLUMNS)
     days = warehouse.stage_rows(_latest_by_seq(old_days.unionByName(incoming)))
     old_seq = old_days.select("sku", "collection_date", F.col("ingest_seq").alias("_old_seq"))
@@ -109,7 +120,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
           [("list_price", "double"), ("current_price", "double"), ("currency", "string"),
            ("available_count", "int"), ("ingest_seq", "long")]])
     history_rows = (stored_days(recent.filter(~in_batch).join(changed, "sku", "left_semi"),
-                                dim_product, dim_category)
+                                product_days.filter(F.col("collection_date") >= d0))
                     .unionByName(seeds)
                     .unionByName(days.join(changed, "sku", "left_semi")))
     rebuilt = dimensions.product_history(history_rows)
@@ -164,17 +175,16 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     new_fact = warehouse.stage(FACT, day_fact.unionByName(moved).unionByName(
         untouched_rows.select(*FACT_COLUMNS)), partition_by=["collection_date"])
 
-    # 4. Check, then publish dimensions before the fact.
+    # 4. Check, then publish all tables at once.
     counts = constraint_counts(batch, new_fact, new_products, new_categories, new_dates)
     broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
     if broken:
         raise ConstraintViolation(f"refusing to load {dates}: {broken}")
-    warehouse.write_partitions("quarantine", observations.quarantine(batch))
-    warehouse.publish("dim_category", new_categories)
-    warehouse.publish("dim_date", new_dates)
-    if products_changed:
-        warehouse.publish("dim_product", new_products)
-    warehouse.publish_fact_dates(new_fact)
+    warehouse.stage("product_days", days, ["collection_date"])
+    warehouse.stage("quarantine", merged_quarantine(
+        warehouse.read("quarantine").filter(in_batch), observations.quarantine(batch)), ["collection_date"])
+    warehouse.publish("quarantine", "product_days", "dim_category", "dim_date", FACT,
+                      *(["dim_product"] if products_changed else []))
     warehouse.drop_staging()
     fact_counts = {r["collection_date"]: int(r["n"]) for r in
                    warehouse.read(FACT).filter(in_batch).groupBy("collection_date")

@@ -67,26 +67,19 @@ def view_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
 def register_views(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     """Register the nine views by name; running it again replaces them.
 
-    The warehouse re-registers them after every fact publish or run-log
-    append made through it, so the views follow the tables' current files.
+    They are registered anew after every change of the warehouse made in this
+    process, through whichever object, and so follow its tables and its latest
+    date.  After a load by another process, call this again.
     """
-    for name, df in view_frames(warehouse).items():
-        df.createOrReplaceTempView(name)
-    warehouse.on_change(_refresher(spark, warehouse))
-    return list(VIEW_NAMES)
-
+    root = warehouse.root
 
-_REFRESHERS: dict = {}
+    def refresh() -> None:
+        for name, df in view_frames(Warehouse(spark, root)).items():
+            df.createOrReplaceTempView(name)
 
-
-def _refresher(spark: SparkSession, warehouse: Warehouse):
-    key = (id(spark), id(warehouse))
-    if key not in _REFRESHERS:
-        def refresh() -> None:
-            for name, df in view_frames(warehouse).items():
-                df.createOrReplaceTempView(name)
-        _REFRESHERS[key] = refresh
-    return _REFRESHERS[key]
+    refresh()
+    warehouse.on_change("views", refresh)
+    return list(VIEW_NAMES)
 
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:

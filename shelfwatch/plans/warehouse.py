@@ -92,7 +92,7 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
     F is persisted (memory and disk) because the three dimensions and the
     fact all derive from it; a lost executor recomputes its blocks.
     """
-    warehouse.write_partitions("quarantine", observations.quarantine(raw))
+    warehouse.stage("quarantine", observations.quarantine(raw), ["collection_date"])
     f = observations.latest_observations(raw).persist(StorageLevel.MEMORY_AND_DISK)
     fact = None
     try:
@@ -111,10 +111,9 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
         broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
         if broken:
             raise ConstraintViolation(f"refusing to write: {broken}")
-        warehouse.publish("dim_category", dim_category)
-        warehouse.publish("dim_date", dim_date)
-        warehouse.publish("dim_product", dim_product)
-        warehouse.publish_fact_dates(fact)
+        warehouse.stage(FACT, fact, ["collection_date"])
+        warehouse.stage("product_days", f, ["collection_date"])
+        warehouse.publish("quarantine", "dim_category", "dim_date", "dim_product", FACT, "product_days")
         warehouse.drop_staging()
         return counts
     finally:

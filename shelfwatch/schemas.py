@@ -68,6 +68,11 @@ QUARANTINE = T.StructType(OBSERVATIONS.fields + [T.StructField("reason", S, True
 QUARANTINE = T.StructType([f for f in QUARANTINE.fields if f.name != "collection_date"]
                           + [T.StructField("collection_date", D, True)])
 
+# What each day's row said about its product.  The fact does not keep it, and a
+# late row may turn any stored day into the start of a product version.
+PRODUCT_DAYS = struct(("sku", S), ("title", S), ("category", S), ("rating", I), ("source_url", S),
+                      ("collection_date", D))
+
 # Product pages that yielded no record.
 EXTRACTION_ERRORS = struct(("collection_date", D), ("url", S), ("status_code", I), ("reason", S))
 

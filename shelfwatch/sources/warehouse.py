@@ -1,85 +1,98 @@
-"""Parquet storage of the five warehouse tables.
-
-Each table lives under ``<root>/<table>`` with its fixed schema; a table that
-was never written scans as an empty DataFrame with that schema.  The fact is
-partitioned by ``collection_date`` so loads rewrite only the dates they
-touch and date filters prune partitions.
-
-Spark refuses to overwrite a path a plan is still reading.  Merges therefore
-materialise their result in a staging folder of this run first and then
-replace the target from there; the staging copy also lets a retried write
-start again from finished data.
+"""Parquet storage of the warehouse tables, published in versions.
+
+Every write goes to a new folder ``<root>/<table>/load=<id>``.  What a table
+consists of is stated by the newest file in ``<root>/_versions``: for each
+table (and collection date, where it is partitioned by date) the loads that
+hold its rows.  A load stages all its tables and then publishes them together
+by writing one such file, so a stop at any point leaves the previous version
+complete and in force, and a retry starts from it.
+
+A table that was never written reads as an empty DataFrame with its schema.
+Folders of earlier versions stay; they can be removed once no reader uses them.
+One load at a time may publish to a root.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.session import configure
-from shelfwatch.sources.files import remove_tree
+from shelfwatch.sources import files
 
 FACT = "fact_price_daily"
 
 
+# Callbacks by warehouse root: they hear of changes made through any object.
+_LISTENERS: dict[str, dict[str, Callable[[], None]]] = {}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         configure(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: list[str] = []
-        self._listeners: list = []
+        self._pending: dict[str, tuple[str, list[str]]] = {}
 
-    def on_change(self, callback) -> None:
-        """Call ``callback()`` after every fact publish or run-log append (once per callback)."""
-        if callback not in self._listeners:
-            self._listeners.append(callback)
-
-    def _changed(self) -> None:
-        for callback in list(self._listeners):
-            callback()
+    def on_change(self, name: str, callback: Callable[[], None]) -> None:
+        """Call ``callback()`` after every change of this root; a ``name`` holds one callback."""
+        _LISTENERS.setdefault(self.root, {})[name] = callback
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def version(self) -> dict[str, dict[str, list[str]]]:
+        """The loads in force: table -> partition folder ("" if undated) -> load folders."""
+        return files.newest_state(self.spark, self.path("_versions"))[1]
+
     def read(self, table: str) -> DataFrame:
-        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        schema = _schema(table)
+        paths = [os.path.join(self.path(table), load, part).rstrip("/")
+                 for part, loads in self.version().get(table, {}).items() for load in loads]
+        if not paths:
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               cluster_by: str = "sku") -> DataFrame:
-        """Write ``df`` with the table's schema to a new staging folder and read it back."""
-        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        staged_path = self._new_staging(table)
+        """Write ``df`` as a new load of a table and read it back; ``publish`` puts it in force."""
+        schema = _schema(table)
+        load = f"load={uuid.uuid4().hex}"
+        path = os.path.join(self.path(table), load)
         typed = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if partition_by:
-            # Range-partition on the folder columns plus sku: each task covers a
-            # contiguous slice, so files are few per folder and a large date is
-            # still split across many tasks.
-            typed = typed.repartitionByRange(*partition_by, cluster_by)
-        writer = typed.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staged_path)
-        return self.spark.read.schema(schema).parquet(staged_path)
+            # Each task covers a contiguous slice of dates and keys, so files are
+            # few per folder and a large date is still split across many tasks.
+            typed = typed.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
+            typed.write.partitionBy(*partition_by).parquet(path)
+        else:
+            typed.write.parquet(path)
+        parts = [name for name in files.names(self.spark, path) if "=" in name] if partition_by else [""]
+        self._pending[table] = (load, parts)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def publish(self, *tables: str, add: bool = False) -> None:
+        """Put the staged loads of the tables in force, all at once.
+
+        They replace the whole table or, where partitioned, exactly the dates
+        they hold; with ``add`` they are added to the rows already there.
+        """
+        number, state = files.newest_state(self.spark, self.path("_versions"))
+        for table in tables:
+            load, parts = self._pending.pop(table)
+            held = state.setdefault(table, {})
+            for part in parts:
+                held[part] = [*(held.get(part, []) if add else []), load]
+        files.write_state(self.spark, self.path("_versions"), number + 1, state)
+        for callback in list(_LISTENERS.get(self.root, {}).values()):
+            callback()
 
     def stage_rows(self, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result of this run in the staging folder.
@@ -103,62 +116,37 @@ class Warehouse:
         the warehouse root (local, HDFS or object store alike).
         """
         while self._staged:
-            remove_tree(self.spark, self._staged.pop())
-
-    def publish(self, table: str, staged: DataFrame) -> None:
-        """Replace a whole (dimension) table with staged rows."""
-        staged.write.mode("overwrite").parquet(self.path(table))
-
-    def publish_fact_dates(self, staged: DataFrame) -> None:
-        """Overwrite exactly the collection dates present in the given fact rows.
-
-        Dynamic partition overwrite leaves every other date untouched, so a
-        load costs the size of the dates it changes, not of the table.  The
-        rows come range-partitioned by (date, sku) - staged files are split
-        by date too - so each task writes files of one or a few dates;
-        sorting by category keeps Parquet statistics tight.
-        """
-        fact = schemas.WAREHOUSE_TABLES[FACT]
-        typed = staged.select([F.col(f.name).cast(f.dataType) for f in fact.fields])
-        (typed.sortWithinPartitions("collection_date", "category_key", "sku").write
-         .option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").partitionBy("collection_date").parquet(self.path(FACT)))
-        self._changed()
-
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Overwrite the collection dates present in ``df`` of a date-partitioned table."""
-        cluster_by = "sku" if "sku" in df.columns else "url"
-        staged = self.stage(table, df, partition_by=["collection_date"], cluster_by=cluster_by)
-        (staged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("collection_date").parquet(self.path(table)))
+            files.remove_tree(self.spark, self._staged.pop())
 
     def write_partitions(self, table: str, df: DataFrame) -> None:
-        """Overwrite the dates present in ``df`` directly (``df`` must not read ``table``)."""
-        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        cluster_by = "sku" if "sku" in df.columns else "url"
-        (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-         .repartitionByRange("collection_date", cluster_by).write
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("collection_date").parquet(self.path(table)))
+        """Replace the dates present in ``df``."""
+        self.stage(table, df, ["collection_date"], "sku" if "sku" in df.columns else "url")
+        self.publish(table)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        self.publish(table, self.stage(table, df))
-
-    def replace_fact_dates(self, df: DataFrame) -> None:
-        self.publish_fact_dates(self.stage(FACT, df, partition_by=["collection_date"]))
+        """Replace a table that is not partitioned."""
+        self.stage(table, df)
+        self.publish(table)
 
     def append(self, table: str, df: DataFrame) -> None:
-        schema = schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
-        df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.mode("append").parquet(self.path(table))
-        self._changed()
+        """Add rows to a table."""
+        self.stage(table, df, ["collection_date"] if table == FACT else None)
+        self.publish(table, add=True)
 
     def row_counts(self) -> DataFrame:
-        rows = [(name, self.read(name).count()) for name in schemas.WAREHOUSE_TABLES]
+        """Rows of the five tables; a run counts once, not once for each of its log events."""
+        counted = {"run_log": lambda rows: rows.select("run_id").distinct()}
+        rows = [(name, counted.get(name, lambda rows: rows)(self.read(name)).count())
+                for name in schemas.WAREHOUSE_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _schema(table: str):
+    return schemas.WAREHOUSE_TABLES.get(table) or _EXTRA_TABLES[table]
+
+
 _EXTRA_TABLES = {
+    "product_days": schemas.PRODUCT_DAYS,
     "quarantine": schemas.QUARANTINE,
     "extraction_errors": schemas.EXTRACTION_ERRORS,
 }

@@ -165,7 +165,7 @@ def test_checks_fail_on_null_duplicate_and_dangling_keys(spark, tmp_path):
     bad = (fact.withColumn("product_key", fact.product_key * 0 + 9999)
            .withColumn("category_key", fact.category_key * 0 + 9999)
            .unionByName(fact.withColumn("product_key", fact.product_key * None)))
-    bad.write.mode("append").partitionBy("collection_date").parquet(wh.path(FACT))
+    wh.append(FACT, bad)
     report = _report(wh, DAYS[0])
     assert not report["no_nulls_in_required_columns"]["passed"]
     assert report["no_duplicate_natural_keys"]["observed"] == 1

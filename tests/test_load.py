@@ -16,8 +16,8 @@ COLS = ("sku string, collection_date date, title string, category string, list_p
         "num_reviews int, ingest_seq bigint")
 
 
-def obs(sku, day, title, category, price, seq, rating=3):
-    return (sku, D[day], title, category, 10.0, price, "GBP", 5, rating, f"https://e.test/{sku}",
+def obs(sku, day, title, category, price, seq, rating=3, url=""):
+    return (sku, D[day], title, category, 10.0, price, "GBP", 5, rating, f"https://e.test/{sku}{url}",
             10.0, 10.0, 0.0, "In stock (5 available)", 0, seq)
 
 
@@ -107,18 +107,24 @@ def test_views_follow_loads(spark, raw, categories, tmp_path):
     assert (before, after) == (2, 4)
 
 
-def test_random_batches_equal_full_build(spark, categories, tmp_path):
+def random_rows(seed):
     import random
 
-    rng = random.Random(11)
+    rng = random.Random(seed)
     rows, seq = [], 0
     for sku in "PQRS":
         for day in sorted(rng.sample(range(5), rng.randint(2, 5))):
             for _ in range(rng.randint(1, 2)):
                 seq += 1
                 rows.append(obs(sku, day, rng.choice(["T1", "T2"]), rng.choice(["Fiction", "Poetry"]),
-                                rng.choice([5.0, 6.0, 7.5]), seq))
+                                rng.choice([5.0, 6.0, 7.5]), seq, rng.randrange(6), rng.choice("ab")))
     rng.shuffle(rows)
+    return rng, rows
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_random_batches_equal_full_build(spark, categories, tmp_path, seed):
+    rng, rows = random_rows(seed)
     raw = spark.createDataFrame(rows, COLS)
     full = Warehouse(spark, str(tmp_path / "full"))
     build_warehouse(raw, categories, full)
@@ -127,3 +133,52 @@ def test_random_batches_equal_full_build(spark, categories, tmp_path):
     for part in (rows[cut[1]:], rows[:cut[0]], rows[cut[0]:cut[1]]):
         load_batch(inc, spark.createDataFrame(part, COLS), base_categories=categories)
     assert snapshot(inc)[:2] == snapshot(full)[:2]
+
+
+def test_stop_before_publishing_changes_nothing(spark, categories, tmp_path, monkeypatch):
+    _, rows = random_rows(13)
+    parts = [spark.createDataFrame(rows[k::2], COLS) for k in range(2)]
+    full, inc = (Warehouse(spark, str(tmp_path / name)) for name in ("full", "inc"))
+    build_warehouse(spark.createDataFrame(rows, COLS), categories, full)
+    load_batch(inc, parts[0], base_categories=categories)
+    before = snapshot(inc)
+    stage, calls = Warehouse.stage, []
+
+    def stopping(self, table, *args, **kwargs):
+        calls.append(table)
+        if table == stop_at:
+            raise RuntimeError("stopped")
+        return stage(self, table, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "stage", stopping)
+    for stop_at in ("dim_date", "fact_price_daily", "quarantine"):
+        with pytest.raises(RuntimeError):
+            load_batch(inc, parts[1], base_categories=categories)
+        assert snapshot(Warehouse(spark, inc.root)) == before
+    monkeypatch.undo()
+    # A version file whose writer was stopped half-way is not in force.
+    (tmp_path / "inc" / "_versions" / "000000000099.json").write_text("{\"dim_pro")
+    assert snapshot(inc) == before
+    load_batch(inc, parts[1], base_categories=categories)
+    assert snapshot(inc)[:2] == snapshot(full)[:2]
+
+
+def test_quarantine_keeps_refused_rows_of_all_batches(spark, categories, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    batches = [spark.createDataFrame([obs("A", 0, None, "Fiction", 9.0, 1)] * 2, COLS),
+               spark.createDataFrame([obs("B", 0, "Bee", None, 9.0, 2), obs("B", 1, "Bee", None, 9.0, 3)], COLS)]
+    for batch in (*batches, batches[0]):
+        load_batch(wh, batch, base_categories=categories)
+    assert sorted((r.sku, r.collection_date) for r in wh.read("quarantine").collect()) == [("A", D[0])] * 2 + [("B", D[0]), ("B", D[1])]
+
+
+def test_views_follow_loads_through_another_object(spark, raw, categories, tmp_path):
+    from shelfwatch.plans.views import register_views
+
+    rows = [obs(sku, day, sku, "Fiction", 9.0 if sku != "Z" else 20.0, 10 * day + i) for day in (0, 1) for i, sku in enumerate("XYZ")]
+    table = spark.createDataFrame(rows, COLS)
+    load_day(Warehouse(spark, str(tmp_path / "wh")), table, D[0], base_categories=categories)
+    register_views(spark, Warehouse(spark, str(tmp_path / "wh")))
+    load_day(Warehouse(spark, str(tmp_path / "wh")), table, D[1], base_categories=categories)
+    assert spark.sql("select count(*) from v_sku_daily_metrics").first()[0] == 6
+    assert [r.collection_date for r in spark.sql("select * from v_repricing_shortlist").collect()] == [D[1]]

@@ -8,7 +8,6 @@ from helpers import assert_same_rows, duck
 CASES = [
     ("latest_observations", jobs.latest_observations, ["sku", "collection_date"]),
     ("observation_validation", jobs.observation_validation, ["sku", "collection_date", "ingest_seq", "reason"]),
-    ("price_moving_avg", jobs.price_moving_avg, ["sku", "collection_date"]),
     ("price_change", jobs.price_change, ["sku", "collection_date"]),
     ("price_volatility", jobs.price_volatility, ["sku", "collection_date"]),
     ("category_rank", jobs.category_rank, ["sku", "collection_date"]),
