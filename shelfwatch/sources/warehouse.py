@@ -47,24 +47,33 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def version(self) -> dict[str, dict[str, list[str]]]:
-        """The loads in force: table -> partition folder ("" if undated) -> load folders."""
+    def version(self) -> dict[str, dict]:
+        """The loads in force: table -> partition folder ("" if undated) -> load folders.
+
+        ``loads`` lists each load's partition folders.
+        """
         return files.newest_state(self.spark, self.path("_versions"))[1]
 
     def read(self, table: str) -> DataFrame:
-        schema = _schema(table)
-        paths = [os.path.join(self.path(table), load, part).rstrip("/")
-                 for part, loads in self.version().get(table, {}).items() for load in loads]
-        if not paths:
+        schema, state = _schema(table), self.version()
+        parts = state.get(table, {})
+        loads = sorted({load for held in parts.values() for load in held})
+        if not loads:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(
+            *(os.path.join(self.path(table), load) for load in loads))
+        # Dates that a later load replaced: a filter on folder names, so they are not opened.
+        stale = [f"{load}/{part}" for load in loads for part in state["loads"][load] if load not in parts[part]]
+        if stale:
+            date = F.coalesce(F.col("collection_date").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+            df = df.filter(~F.concat(F.lit("load="), "load", F.lit("/collection_date="), date).isin(stale))
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               cluster_by: str = "sku") -> DataFrame:
         """Write ``df`` as a new load of a table and read it back; ``publish`` puts it in force."""
         schema = _schema(table)
-        load = f"load={uuid.uuid4().hex}"
+        load = f"load=v{uuid.uuid4().hex}"
         path = os.path.join(self.path(table), load)
         typed = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if partition_by:
@@ -88,6 +97,7 @@ class Warehouse:
         for table in tables:
             load, parts = self._pending.pop(table)
             held = state.setdefault(table, {})
+            state.setdefault("loads", {})[load] = parts
             for part in parts:
                 held[part] = [*(held.get(part, []) if add else []), load]
         files.write_state(self.spark, self.path("_versions"), number + 1, state)
