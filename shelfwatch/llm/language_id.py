@@ -154,7 +154,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1500) -> Langua
     sample = sample.withColumn("held_back", F.when(F.col("count") < texts_per_language, F.col("share") >= 0.75).otherwise(F.col("held_back")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # Some texts at a time: finding distinct rows takes several times their memory.
+        for batch in (batch[at:at + 200] for batch in batches for at in range(0, len(batch), 200)):
             for lang, texts in batch.groupby("lang")["text"]:
                 windows = [np.lib.stride_tricks.sliding_window_view(symbols, ORDER) for symbols in map(letters, texts) if len(symbols)]
                 if windows:

@@ -79,9 +79,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                                 columns=["part", "file", "doc_ids", "doc_tokens", "chunk_ids", "plane_sizes", "planes"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
+            for doc_id, ids in zip(batch["doc_id"].array, encoder.encode_all(batch["text"]), strict=True):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                pieces.append(encoder.encode(text) + end)
+                pieces.append(ids + end)
                 held += len(pieces[-1]) // 4
                 if held >= file_ids:
                     yield row()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from collections.abc import Iterator, Sequence
 from hashlib import md5
 
 import numpy as np
@@ -38,6 +39,11 @@ def encoder_for(definition: bytes) -> UnitEncoder:
     return _ENCODERS[key]
 
 
+def _plain_units(text: str) -> list[str]:
+    """A text cut before every blank and line end."""
+    return text.replace("\n", _MARK + "\n").replace(" ", _MARK + " ").split(_MARK)
+
+
 class UnitEncoder:
     """Byte-level BPE encoding that calls the tokenizer once for each distinct unit.
 
@@ -48,7 +54,7 @@ class UnitEncoder:
     the rarer ones are, is forgotten and encoded again when met.
     """
 
-    def __init__(self, definition: bytes, max_units: int = 600_000) -> None:
+    def __init__(self, definition: bytes, max_units: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -88,21 +94,33 @@ class UnitEncoder:
             if not unit[:1].strip(" \n") or unit.split() != [unit]:
                 self.uneven.add(unit)
 
-    def _bytes(self, units: list[str]) -> bytes:
-        new = set(units).difference(self.ids)
+    def _remember(self, units: set[str]) -> None:
+        new = units.difference(self.ids)
         if len(self.ids) + len(new) > self.max_units:
             self.ids = dict(itertools.islice(self.ids.items(), self.max_units // 2))
-            new = set(units).difference(self.ids)
+            self.uneven.intersection_update(self.ids)
+            new = units.difference(self.ids)
         if new:
             self._learn(new)
+
+    def _bytes(self, units: list[str]) -> bytes:
+        self._remember(set(units))
         return b"".join(map(self.ids.__getitem__, units))
 
+    def encode_all(self, texts: Sequence[str | None], stretch: int = 1_000_000) -> Iterator[bytes]:
+        """The ids of each text; units new to about ``stretch`` characters of texts are encoded together."""
+        read = itertools.accumulate(len(text or "") for text in texts)
+        for _, group in itertools.groupby(zip(read, texts, strict=True), lambda one: one[0] // stretch):
+            near = [text for _, text in group]
+            self._remember(set(itertools.chain.from_iterable(_plain_units(text) for text in near if text and _MARK not in text)))
+            yield from map(self.encode, near)
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
         if _MARK not in text:
-            units = text.replace("\n", _MARK + "\n").replace(" ", _MARK + " ").split(_MARK)
+            units = _plain_units(text)
             found = self._bytes(units)
             if self.uneven.isdisjoint(units):
                 return found

@@ -130,12 +130,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
             return frame.astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].array, encoder.encode_all(batch["text"]), strict=True):
+                ids += end
                 key = None if pd.isna(doc_id) else int(doc_id)
                 for at in range(0, len(ids), 4 * window):
                     packer.add((key, at // 4, ids[at:at + 4 * window], len(ids) // 4))
-                if len(packer.closed) >= 2000:
+                if len(packer.closed) >= 500:
                     yield rows()
         packer.finish()
         yield rows()

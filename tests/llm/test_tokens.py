@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm.token_store import read_token_store, write_token_store
-from shelfwatch.llm.tokens import encoder_for, tokenizer_file
+from shelfwatch.llm.tokens import UnitEncoder, encoder_for, tokenizer_file
 from shelfwatch.llm.window_packing import WindowPacker, pack_documents
 
 TEXTS = ["", None, "a", "The cat's  hat.\n\n\tIt   is   here \n", "<|endoftext|> ..\x1f. 12 34", "été ß 漢字 🙂 " * 50,
@@ -32,6 +32,15 @@ def test_unitwise_encoding_equals_whole(whole, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(text)
 
 
+def test_grouped_encoding_equals_whole(whole):
+    with open(tokenizer_file(), "rb") as file:
+        encoder = UnitEncoder(file.read(), max_units=20)  # forgets most units between groups
+    texts = [*TEXTS, *TEXTS[::-1]]
+    for stretch in (1, 3000, 1_000_000):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts, stretch)] == [whole(text) for text in texts]
+    assert list(encoder.encode_all([])) == []
+
+
 def documents(spark, copies=1):
     rows = [(5 * i % 9, text, "other") for i, text in enumerate(TEXTS)] * copies + [(None, "no id", "x")]
     return spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
