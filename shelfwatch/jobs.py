@@ -79,9 +79,16 @@ def sku_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_collection_date(spark: SparkSession, data_dir: str) -> dt.date | None:
-    """The latest collection date among valid observations (one scalar)."""
+    """The latest collection date among valid observations (one scalar).
+
+    Only the date column is read in full; the other columns are looked at on
+    the newest date alone, and on earlier ones while it has no valid row.
+    """
     raw = tables.observations(spark, data_dir)
-    return raw.filter(obs_ops.is_valid()).agg(F.max("collection_date")).first()[0]
+    day = raw.agg(F.max("collection_date")).first()[0]
+    while day is not None and raw.filter((F.col("collection_date") == F.lit(day)) & obs_ops.is_valid()).isEmpty():
+        day = raw.filter(F.col("collection_date") < F.lit(day)).agg(F.max("collection_date")).first()[0]
+    return day
 
 
 def repricing_shortlist(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:

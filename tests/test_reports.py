@@ -3,6 +3,7 @@
 import pytest
 
 from shelfwatch import jobs, sql_checks
+from shelfwatch.schemas import OBSERVATION_COLUMNS
 from helpers import assert_same_rows, duck
 
 CASES = [
@@ -48,3 +49,14 @@ def test_approximate_median_rank_error(spark, odd_dir):
     ok = merged[(merged["r"] - merged["n"] / 2).abs() <= 0.01 * merged["n"] + 1]
     assert set(zip(ok["category_name"], ok["collection_date"])) == set(
         zip(approx["category_name"], approx["collection_date"]))
+
+
+def test_newest_date_steps_back_to_a_valid_row(spark, tmp_path):
+    rows = [("a", "t", "c", 1.0, 1.0, "2024-01-01"), ("a", "t", "c", 1.0, None, "2024-01-02"), (None, "t", "c", 1.0, 1.0, "2024-01-03")]
+    names = ["sku", "title", "category", "list_price", "current_price", "day"]
+    missing = [f"cast(null as string) {name}" for name in OBSERVATION_COLUMNS if name not in [*names, "collection_date"]]
+    table = spark.createDataFrame(rows, names).selectExpr("*", "cast(day as date) collection_date", *missing)
+    table.write.parquet(f"{tmp_path}/some/price_observations.parquet")
+    table.where("current_price is null").write.parquet(f"{tmp_path}/none/price_observations.parquet")
+    assert str(jobs.newest_collection_date(spark, f"{tmp_path}/some")) == "2024-01-01"
+    assert jobs.newest_collection_date(spark, f"{tmp_path}/none") is None
