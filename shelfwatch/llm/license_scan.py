@@ -60,12 +60,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     empty table gives none.  The templates are broadcast: their number is
     fixed by the arguments.
     """
+    def pair(word: Column, place: Column) -> Column:
+        following = F.get("words", place + 1)
+        return F.struct(place.cast("bigint").alias("place"), F.xxhash64(word, following).alias("hash"), F.array(word, following).alias("words"))
+
     words = docs.select("doc_id", F.xxhash64("text").alias("digest"), ascii_words(F.col("text")).alias("words"))
-    hashes = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
-    hits = words.select("*", F.posexplode(F.concat(hashes, F.array(F.lit(_END).cast("bigint")))).alias("place", "hash")).join(
-        F.broadcast(_templates(docs, phrases, notices)), "hash").where(
-        F.when(F.col("pair").isNull(), F.col("place") == F.size("words")).otherwise(
-            F.slice("words", F.col("place") + 1, 2) == F.col("pair")))
+    end = F.struct(F.size("words").cast("bigint").alias("place"), F.lit(_END).cast("bigint").alias("hash"), F.lit(None).cast("array<string>").alias("words"))
+    # Each pair carries its own two words, so a row stays small however long its text is.
+    pairs = words.select("doc_id", "digest", F.inline(F.concat(F.transform("words", pair), F.array(end))))
+    hits = pairs.join(F.broadcast(_templates(docs, phrases, notices)), "hash").where(F.col("words").eqNullSafe(F.col("pair")))
     document = ["doc_id", "digest"]
     votes = hits.groupBy(*document, "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.bit_or("bit").alias("found"), F.count("*").alias("rows"))
