@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,15 +19,27 @@ DISCOUNT = 0.75
 # above what held-back texts of its language have.  Neighbouring symbols are
 # not independent, so the variance of a short text counts four times.
 REJECT_AT = 10.0
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PREDICTION_SCHEMA = "lang_pred string, score double, cross_entropy double, accepted boolean"
 
 
+@lru_cache(maxsize=1)
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(point).isalpha() for point in range(0x110000)), bool, 0x110000)
+
+
 def letters(text: str | None) -> np.ndarray:
     """Code points of the lower-cased text, every stretch of non-letters one space; empty without a letter."""
-    cleaned = _NOT_LETTERS.sub(" ", text or "").lower().strip()
-    return np.frombuffer((" " * (ORDER - 1) + cleaned + " ").encode("utf-32-le"), "<u4") if cleaned else np.empty(0, "<u4")
+    points = np.frombuffer((text or "").lower().encode("utf-32-le"), "<u4")
+    letter = _is_letter()[points]
+    if not letter.any():
+        return np.empty(0, "<u4")
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    end = np.full(int(letter[-1]), _SPACE)
+    return np.concatenate([np.full(ORDER - 1, _SPACE), np.where(letter, points, _SPACE)[kept], end])
 
 
 def gram_hashes(symbols: np.ndarray, order: int) -> np.ndarray:
@@ -40,6 +52,30 @@ def gram_hashes(symbols: np.ndarray, order: int) -> np.ndarray:
     return hashes
 
 
+class HashIndex:
+    """Places of hashes in a sorted array, found from where their leading bits start in it."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        bits = max(len(hashes).bit_length() + 1, 1)
+        self.hashes, self.shift = hashes, np.uint64(64 - bits)
+        starts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.starts = np.minimum(starts, len(hashes) - 1).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each wanted hash, and whether it is there."""
+        at = self.starts[wanted >> self.shift]
+        held = self.hashes[at]
+        seen = held == wanted
+        behind = np.flatnonzero(held < wanted)
+        while len(behind):
+            behind = behind[at[behind] < len(self.hashes) - 1]
+            at[behind] += 1
+            held = self.hashes[at[behind]]
+            seen[behind] = held == wanted[behind]
+            behind = behind[held < wanted[behind]]
+        return at, seen
+
+
 @dataclass
 class LanguageModels:
     """Models of all languages over shared sorted hash arrays, one column a language.
@@ -55,14 +91,14 @@ class LanguageModels:
     contexts: dict[int, np.ndarray]
     log_backoff: dict[int, np.ndarray]
     usual: np.ndarray | None = None  # by language: mean, variance between texts, variance a symbol
+    indexes: dict[int, tuple[HashIndex, HashIndex]] = field(default_factory=dict)
 
     def symbol_scores(self, symbols: np.ndarray) -> np.ndarray:
         """Log probability of each symbol from the ``ORDER``-th on, by language."""
         hashes = gram_hashes(symbols, ORDER)
         rest = np.arange(len(hashes))
         for order in range(ORDER, 0, -1):
-            at = np.minimum(np.searchsorted(self.grams[order], hashes), len(self.grams[order]) - 1)
-            seen = self.grams[order][at] == hashes
+            at, seen = self.indexes[order][0].find(hashes)
             if order == ORDER:  # nearly all of a usual text
                 scores = self.log_p[order][at]
                 scores[~seen] = 0
@@ -73,8 +109,7 @@ class LanguageModels:
                 return scores
             shorter = symbols[rest[:, None] + np.arange(ORDER - order, ORDER)]
             hashes = gram_hashes(shorter[:, :-1], order - 1)[:, 0]
-            at = np.minimum(np.searchsorted(self.contexts[order], hashes), len(self.contexts[order]) - 1)
-            seen = self.contexts[order][at] == hashes
+            at, seen = self.indexes[order][1].find(hashes)
             scores[rest[seen]] += self.log_backoff[order][at[seen]]
             hashes = gram_hashes(shorter[:, 1:], order - 1)[:, 0]
         scores[rest] += np.log(np.float32(1 / (len(self.grams[1]) + 1)))
@@ -131,6 +166,7 @@ def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray) -> Lan
         by_context = np.argsort(hashes)
         models.contexts[order] = hashes[by_context]
         models.log_backoff[order] = np.log(backoff[by_context]).astype(np.float32)
+        models.indexes[order] = HashIndex(models.grams[order]), HashIndex(models.contexts[order])
         below, lower = models.grams[order], p[by_hash]
     return models
 
