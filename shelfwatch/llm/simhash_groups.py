@@ -45,6 +45,7 @@ def near_links(points: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
     distance, so only that stretch is searched.  Each point is reached once,
     which leaves at most one link a point instead of all pairs of a group.
     """
+    points = points.view(np.uint64)  # of a negative number, bitwise_count counts the absolute value's bits
     if len(points) <= 128:  # mostly strangers: one table of distances shows it
         near = np.bitwise_count(points[:, None] ^ points[None, :]) <= radius
         points = points[near.sum(axis=1) > 1]
@@ -62,8 +63,8 @@ def near_links(points: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
         low, high = np.searchsorted(distance, [away - radius, away + radius + 1])
         hits = low + np.flatnonzero(np.bitwise_count(left[low:high] ^ point) <= radius)
         if len(hits):
-            sources += [int(point)] * len(hits)
-            targets += left[hits].tolist()
+            sources += [int(point.view(np.int64))] * len(hits)
+            targets += left[hits].view(np.int64).tolist()
             reached += zip(left[hits], distance[hits], strict=True)
             left, distance = np.delete(left, hits), np.delete(distance, hits)
     return sources, targets

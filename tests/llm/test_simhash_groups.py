@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connected_components
-from shelfwatch.llm.simhash_groups import link_fingerprints, near_copy_groups, simhash
+from shelfwatch.llm.simhash_groups import link_fingerprints, near_copy_groups, near_links, simhash
 
 
 def slow_simhash(text):
@@ -36,7 +36,8 @@ def groups(values, radius):
 
 def flipped(rng, value, bits):
     for _ in range(bits):
-        value ^= 1 << rng.randrange(63)
+        bit = rng.randrange(64)
+        value ^= -1 << 63 if bit == 63 else 1 << bit
     return value
 
 
@@ -50,6 +51,15 @@ def test_links_join_what_all_pairs_join(spark, shard_limit):
     assert {v: found.get(v, v) for v in values} == groups(values, 4)
 
 
+@pytest.mark.parametrize("strangers", [0, 200])
+def test_links_count_the_top_bit(strangers):
+    others = np.random.default_rng(3).integers(-2 ** 63, 2 ** 63, strangers)
+    for value in (5, -5):
+        near = value ^ (-1 << 63) ^ 1 << 10
+        sources, targets = near_links(np.array([value, near, *others], np.int64), 2)
+        assert [{*link} for link in zip(sources, targets, strict=True)] == [{value, near}]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert connected_components(links).where("root = 0").count() == 300
