@@ -62,24 +62,31 @@ def personal_spans(text: Column) -> Column:
             F.array().cast(_SPANS)) for kind, pattern in PATTERNS.items()))
 
 
+def distinct_texts(found: DataFrame) -> DataFrame:
+    """One of the rows ``row, digest, ...`` of every digest; only repeated digests are joined."""
+    repeated = found.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    repeated = small_side(stored(repeated.select("digest", "first"), "repeated-texts"))
+    return found.join(repeated, "digest", "left").where("first is null or row = first").drop("first")
+
+
 def revealing_terms(found: DataFrame, disclosure: float, least_contexts: int, reach: int) -> DataFrame:
     """``entity, term`` pairs where the term gives the entity away.
 
-    From ``digest, text, base`` rows.  A term reveals an entity if seeing it
+    From ``row, digest, text, base`` rows.  A term reveals an entity if seeing it
     takes away at least the share ``disclosure`` of the entity's information:
     log(p(entity | term) / p(entity)) >= disclosure * -log p(entity).  The
-    co-occurrence is counted within ``reach`` characters, once for equal
-    surroundings, so that copies of one text are no evidence; the terms'
-    frequencies over all texts.
+    co-occurrence is counted within ``reach`` characters.  All counts are of
+    distinct texts, so that copies are no evidence, neither for nor against.
     """
+    found = distinct_texts(found)
     before = F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {reach}, 0) + 1, least(span.start, {reach}))"), r"^\p{L}+", "")
     after = F.regexp_replace(F.expr(f"substring(text, span.end + 1, {reach})"), r"\p{L}+$", "")
-    around = found.where(F.size("base") > 0).select("text", F.explode("base").alias("span")).select(
-        F.col("span.value").alias("entity"), F.lower(F.concat(before, F.lit(" | "), after)).alias("around")).distinct()
-    around = stored(around, "entity-surroundings")
+    around = found.where(F.size("base") > 0).select("row", "text", F.explode("base").alias("span")).select(
+        "row", F.col("span.value").alias("entity"), F.regexp_extract_all(F.lower(F.concat(before, F.lit(" | "), after)), F.lit(f"({_TERM})")).alias("words"))
+    around = stored(around.groupBy("row", "entity").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")), "entity-surroundings")
     entities = around.groupBy("entity").agg(F.count("*").alias("entity_seen"))
-    pairs = around.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(f"({_TERM})")))).alias("term")).groupBy(
-        "entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
+    pairs = around.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(
+        F.count("*").alias("together")).where(F.col("together") >= least_contexts)
     pairs = stored(pairs, "entity-terms")
     # Counted before the join, so that frequent terms do not meet their pairs row by row.
     texts = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_TERM})")))).alias("term")).groupBy("term").agg(F.count("*").alias("term_seen"))
@@ -100,10 +107,11 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts:
     Null texts have no spans; repeated rows each get their row; an empty table
     gives none.
     """
-    key = [F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("digest")]
+    key = [F.col("document.doc_id").alias("id"), "digest"]
     found = stored(docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(
-        personal_spans(F.col("text")), F.array().cast(_SPANS)).alias("base")), "personal-spans")
-    revealing = revealing_terms(found.select(F.col("document.text").alias("text"), "base"), disclosure, least_contexts, reach)
+        personal_spans(F.col("text")), F.array().cast(_SPANS)).alias("base"),
+        F.xxhash64("text").alias("digest"), F.monotonically_increasing_id().alias("row")), "personal-spans")
+    revealing = revealing_terms(found.select("row", "digest", F.col("document.text").alias("text"), "base"), disclosure, least_contexts, reach)
     entities = found.where(F.size("base") > 0).select(*key, F.explode(F.array_distinct(F.col("base.value"))).alias("entity"))
     terms = entities.join(revealing, "entity").groupBy("id", "digest").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("words"))
     terms = small_side(stored(terms, "document-terms"))

@@ -57,3 +57,16 @@ def test_revealing_terms_and_redaction(spark):
     assert by_id[9].clean == "only Hyruleans" and by_id[None].clean is None and by_id[8].clean == ""
     assert all(row.clean == row.text and not row.terms for row in table if (row.doc_id or 0) >= 20)
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def masked_words(spark, texts):
+    """The terms found in each text, lower-cased."""
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {row.document.text: {span.value.lower() for span in row.terms} for row in found}
+
+
+def test_copies_do_not_hide_a_term(spark):
+    # The name and the address are made up.
+    pages = [f"page {i} of the list, by Ganondorf at king@mail.example" for i in range(5)]
+    found = masked_words(spark, pages + pages[:1] * 200 + [f"page {i} of the list, by others at home" for i in range(400)])
+    assert all("ganondorf" in found[page] for page in pages)
