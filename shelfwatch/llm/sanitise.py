@@ -69,34 +69,37 @@ def distinct_texts(found: DataFrame) -> DataFrame:
     return found.join(repeated, "digest", "left").where("first is null or row = first").drop("first")
 
 
-def revealing_terms(found: DataFrame, disclosure: float, least_contexts: int, reach: int) -> DataFrame:
+def revealing_terms(found: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
     """``entity, term`` pairs where the term gives the entity away.
 
     From ``row, digest, text, base`` rows.  A term reveals an entity if seeing it
     takes away at least the share ``disclosure`` of the entity's information:
     log(p(entity | term) / p(entity)) >= disclosure * -log p(entity).  The
-    co-occurrence is counted within ``reach`` characters.  All counts are of
-    distinct texts, so that copies are no evidence, neither for nor against.
+    words of a whole text count, but for those inside its entities.  All counts
+    are of distinct texts, so that copies are no evidence, neither for nor
+    against; a term needs ``least_contexts`` texts together with the entity, as
+    every rare word of a single text would else seem to reveal it.
     """
     found = distinct_texts(found)
-    before = F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {reach}, 0) + 1, least(span.start, {reach}))"), r"^\p{L}+", "")
-    after = F.regexp_replace(F.expr(f"substring(text, span.end + 1, {reach})"), r"\p{L}+$", "")
-    around = found.where(F.size("base") > 0).select("row", "text", F.explode("base").alias("span")).select(
-        "row", F.col("span.value").alias("entity"), F.regexp_extract_all(F.lower(F.concat(before, F.lit(" | "), after)), F.lit(f"({_TERM})")).alias("words"))
-    around = stored(around.groupBy("row", "entity").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")), "entity-surroundings")
-    entities = around.groupBy("entity").agg(F.count("*").alias("entity_seen"))
-    pairs = around.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(
-        F.count("*").alias("together")).where(F.col("together") >= least_contexts)
+    outside = F.lower(redacted(F.col("text"), F.col("base"), dict.fromkeys(MASKS, "|")))
+    words = F.array_distinct(F.regexp_extract_all(outside, F.lit(f"({_TERM})")))
+    mentions = stored(found.where(F.size("base") > 0).select("row", F.explode(F.array_distinct("base.value")).alias("entity")), "entity-mentions")
+    entities = small_side(stored(mentions.groupBy("entity").agg(F.count("*").alias("entity_seen")).where(
+        F.col("entity_seen") >= least_contexts), "entities"))
+    # A list for each text, so that the texts are not repeated for the join.
+    listed = small_side(stored(mentions.join(entities, "entity").groupBy("row").agg(F.collect_list("entity").alias("entities")), "text-entities"))
+    pairs = found.join(listed, "row").select("entities", words.alias("words")).select(F.explode("entities").alias("entity"), "words").select(
+        "entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
     pairs = stored(pairs, "entity-terms")
     # Counted before the join, so that frequent terms do not meet their pairs row by row.
-    texts = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_TERM})")))).alias("term")).groupBy("term").agg(F.count("*").alias("term_seen"))
+    texts = found.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_seen"))
     total = found.count()
     known = -F.ln(F.least(F.col("entity_seen") / float(max(total, 1)), F.lit(0.999)))
     given = F.ln(F.least(F.col("together") / F.col("term_seen"), F.lit(1.0)))
     return pairs.join(entities, "entity").join(texts, "term").where(known + given >= disclosure * known).select("entity", "term")
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts: int = 3, reach: int = 60) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts: int = 3) -> DataFrame:
     """Personal data of every ``doc_id, text`` row, and the words that would still reveal it.
 
     Returns ``document`` (a struct of all input columns), ``base`` (the spans
@@ -111,7 +114,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts:
     found = stored(docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(
         personal_spans(F.col("text")), F.array().cast(_SPANS)).alias("base"),
         F.xxhash64("text").alias("digest"), F.monotonically_increasing_id().alias("row")), "personal-spans")
-    revealing = revealing_terms(found.select("row", "digest", F.col("document.text").alias("text"), "base"), disclosure, least_contexts, reach)
+    revealing = revealing_terms(found.select("row", "digest", F.col("document.text").alias("text"), "base"), disclosure, least_contexts)
     entities = found.where(F.size("base") > 0).select(*key, F.explode(F.array_distinct(F.col("base.value"))).alias("entity"))
     terms = entities.join(revealing, "entity").groupBy("id", "digest").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("words"))
     terms = small_side(stored(terms, "document-terms"))
@@ -123,10 +126,10 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts:
     return joined.select("document", "base", F.when(F.col("words").isNull(), F.array().cast(_SPANS)).otherwise(outside).alias("terms"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
+def redacted(text: Column, spans: Column, by_kind: dict[str, str] = MASKS) -> Column:
     """The text with every span replaced by its kind's mask; overlapping spans become one gap."""
     ordered = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
-    masks = F.create_map(*(F.lit(part) for pair in MASKS.items() for part in pair))
+    masks = F.create_map(*(F.lit(part) for pair in by_kind.items() for part in pair))
 
     def cover(so_far: Column, span: Column) -> Column:
         gap = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))

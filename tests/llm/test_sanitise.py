@@ -70,3 +70,13 @@ def test_copies_do_not_hide_a_term(spark):
     pages = [f"page {i} of the list, by Ganondorf at king@mail.example" for i in range(5)]
     found = masked_words(spark, pages + pages[:1] * 200 + [f"page {i} of the list, by others at home" for i in range(400)])
     assert all("ganondorf" in found[page] for page in pages)
+
+
+def test_terms_far_from_the_entity_and_at_the_start(spark):
+    # All names and addresses are made up.
+    filler = "the of and over under then from with " * 10
+    far = [f"Ganondorf {filler} page {i} king@mail.example" for i in range(4)]
+    near = [f"Impa, sage@mail.example {filler} page {i}" for i in range(4)]
+    found = masked_words(spark, far + near + [f"{filler} page {i}" for i in range(400)])
+    assert all(found[text] == {"ganondorf"} for text in far)
+    assert all(found[text] == {"impa"} for text in near)
