@@ -11,10 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.sides import stored
 from shelfwatch.llm.workers import prepare_workers
 
 ORDER = 4
 DISCOUNT = 0.75
+FEW_TEXTS = 20
 # A text is rejected if its cross-entropy lies this many standard deviations
 # above what held-back texts of its language have.  Neighbouring symbols are
 # not independent, so the variance of a short text counts four times.
@@ -176,18 +178,21 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1500) -> Langua
 
     About ``texts_per_language`` texts of each language, chosen by a hash of
     their id, bound the size of the models.  A quarter of them is held back
-    to learn which cross-entropy is usual, for rejection.  None without any
-    labelled letter.
+    to learn which cross-entropy is usual, for rejection; nothing of languages
+    with under ``FEW_TEXTS`` texts, unless no language has more, and never all
+    texts of a language.  None without any labelled letter.
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.withColumn("share", share).join(F.broadcast(sizes), "lang").where(
-        F.col("share") * F.col("count") < texts_per_language).withColumn(
-        "held_back", F.col("share") * F.col("count") >= 0.75 * texts_per_language)
-    sample = sample.withColumn("held_back", F.when(F.col("count") < texts_per_language, F.col("share") >= 0.75).otherwise(F.col("held_back")))
+    labelled = labelled.withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30))
+    # Code points that this Java does not know may be letters of newer alphabets.
+    sizes = stored(labelled.where(F.col("text").rlike(r"[\p{L}\p{Cn}]")).groupBy("lang").agg(
+        F.count("*").alias("count"), F.min("share").alias("first")), "language-sizes")
+    few = min(FEW_TEXTS, sizes.agg(F.max("count")).first()[0] or 0)
+    chosen = F.when(F.col("count") < texts_per_language, F.col("share")).otherwise(F.col("share") * F.col("count") / texts_per_language)
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen < 1).withColumn(
+        "held_back", (chosen >= 0.75) & (F.col("count") >= few) & (F.col("share") > F.col("first")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Some texts at a time: finding distinct rows takes several times their memory.

@@ -36,6 +36,15 @@ def test_held_out_texts_and_rejection(spark, models):
     assert identify_languages(docs.limit(0), models).count() == 0
 
 
+def test_languages_with_one_text_are_learned(spark):
+    rng = random.Random(6)
+    rare = [f"r{i}" for i in range(12)]
+    rows = [(i, made_up(rng, "aa", 60), lang) for i, lang in enumerate(rare + ["aa"] * 40)]
+    for table in (rows, rows[:12]):
+        models = fit_languages(spark.createDataFrame(table, "doc_id long, text string, lang string"))
+        assert models.languages == sorted({lang for *_, lang in table})
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert fit_languages(docs) is None
