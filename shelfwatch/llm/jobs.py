@@ -11,10 +11,12 @@ from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.multiset_fingerprint import compare_texts, with_next_text
 from shelfwatch.llm.repetition import repetition_report
 from shelfwatch.llm.sanitise import PATTERNS, find_personal_data
+from shelfwatch.llm.sharding import balanced_shards
 from shelfwatch.llm.simhash_groups import near_copy_groups
 from shelfwatch.llm.source_mix import replicate, source_sizes, tempered_weights
 from shelfwatch.llm.token_store import read_token_store, write_token_store
 from shelfwatch.llm.tokens import tokenizer_file
+from shelfwatch.llm.whitening import fixed_point, whiten
 from shelfwatch.llm.window_packing import pack_documents
 from shelfwatch.session import scratch_dir
 
@@ -100,3 +102,21 @@ def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).withColumn("learn", ~held_out(7))
     scores = lattice_scores(docs, read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 24 contiguous shards with nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    sized = documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return balanced_shards(sized, F.col("size"), ["doc_id"], 24).select(
+        "row.*", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 32 whitened principal components, a row for each component."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        "vec_id", fixed_point(F.col("embedding"), scale=64, offset=1_000_000).alias("vector"))
+    each = whiten(vectors, "vector", most=32).select("*", F.posexplode("whitened").alias("nth", "value"))
+    return each.select("row.vec_id", (F.col("nth") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                       F.get("explained", F.col("nth")).alias("explained"), "identity_error")
