@@ -72,7 +72,7 @@ def test_repaired_turns(spark):
     table = spark.createDataFrame([(*r, 7, 8) for r in rows], TURNS + ", place int, fault int")
     edits = repair_conversations(table).orderBy("place", "step").collect()
     assert [(r["edit"], r["new_role"], r["new_text"]) for r in edits] == [
-        ("R", "user", "Hello."), ("R", "assistant", "Well?"), ("D", None, None)]
+        ("I", "user", ""), ("K", "assistant", "Hello."), ("K", "user", "Well?"), ("D", None, None), ("I", "assistant", "")]
 
 
 def test_one_turn_repeated_very_often(spark):
