@@ -1,4 +1,4 @@
-"""Surrogate keys and size-checked dimension joins."""
+"""Surrogate keys and running totals."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it is proven to be this small.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def running_total(df: DataFrame, value_col: str, order_cols: Sequence[str],
                   out_col: str) -> DataFrame:
@@ -52,14 +49,3 @@ def with_sequential_keys(df: DataFrame, key_col: str, start_after: int,
     return (counted.withColumn(key_col, F.lit(int(start_after)) + F.col("_seq"))
             .drop("_one", "_seq"))
 
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only below a checked size.
-
-    The row count is measured (one small aggregate); above the bound the
-    join stays a shuffle join and adaptive execution decides at run time.
-    """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return fact.join(side, on, how)

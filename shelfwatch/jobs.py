@@ -183,14 +183,11 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each F row's category and the valid_from of the product version in force that day."""
     from shelfwatch.operators.dimensions import (dim_category_upsert as upsert,
                                                  product_history as history, version_in_force)
-    from shelfwatch.functions.keys import join_dimension
     f = latest_observations(spark, data_dir, ["title", "category", "rating", "source_url"])
     cats = upsert(tables.dim_category(spark, data_dir), f)
     keyed = version_in_force(f.select("sku", "collection_date", "category"), history(f))
-    keyed = join_dimension(keyed, cats.withColumnRenamed("category_name", "category"), "category", "left")
-    named = join_dimension(keyed.select("sku", "collection_date", "category_key",
-                                        F.col("version_valid_from")),
-                           cats, "category_key", "left")
+    keyed = keyed.join(cats.withColumnRenamed("category_name", "category"), "category", "left")
+    named = keyed.select("sku", "collection_date", "category_key", "version_valid_from").join(cats, "category_key", "left")
     return named.select("sku", "collection_date", "category_name", "version_valid_from")
 
 
@@ -267,23 +264,10 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.resolve_links(crawl.extract_listing_links(_latest_pages(spark, data_dir)))
 
 
-def crawl_parts(pages: DataFrame, targets: DataFrame):
-    """Shared crawl stages over a page table: latest pages, links, chains, discoveries."""
-    from shelfwatch.operators import crawl
-    latest = crawl.latest_pages(pages)
-    links = crawl.extract_listing_links(latest).checkpoint()
-    resolved = crawl.resolve_links(links).checkpoint()
-    seeds = crawl.seed_urls(targets)
-    chains = crawl.chain_pages(seeds, links, resolved)
-    discovered = crawl.discover_products(chains, resolved)
-    return {"latest": latest, "links": links, "resolved": resolved, "seeds": seeds,
-            "chains": chains, "discovered": discovered}
-
-
 def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product URLs of every configured category's archived listing chain, per date."""
-    parts = crawl_parts(tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir))
-    return parts["discovered"]
+    from shelfwatch.operators import crawl
+    return crawl.follow_listings(tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir))["discovered"]
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,26 +281,17 @@ def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.extraction_errors(latest, crawl.extract_products(latest))
 
 
-def _numbered_observations(paired: DataFrame, after: int) -> DataFrame:
-    """Give paired rows distinct ingest_seq values above ``after`` (in crawl order)."""
-    from shelfwatch.functions.keys import with_sequential_keys
-    from shelfwatch.schemas import OBSERVATION_COLUMNS
-    keyed = with_sequential_keys(paired, "ingest_seq", after,
-                                 ["collection_date", "seed_url", "position"])
-    return keyed.select(*OBSERVATION_COLUMNS)
-
-
-def observations_from_pages(pages: DataFrame, targets: DataFrame, after: int = 0) -> DataFrame:
+def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price observations of every discovered product URL whose latest page extracts cleanly."""
-    from shelfwatch.operators import crawl
-    parts = crawl_parts(pages, targets)
-    products = crawl.extract_products(parts["latest"])
-    return _numbered_observations(crawl.build_observations(parts["discovered"], products), after)
+    from shelfwatch.plans.collect import extract_pages
+    return extract_pages(tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir), 0)["observations"]
 
 
-def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations_from_pages(tables.raw_pages(spark, data_dir),
-                                   tables.crawl_targets(spark, data_dir))
+def priced_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived pages' observations, sold at each product's last known price where there is one."""
+    from shelfwatch.operators import pricing
+    found = build_observations(spark, data_dir)
+    return pricing.with_feed_prices(found, pricing.last_known_prices(latest_observations(spark, data_dir, PRICE_ONLY), found))
 
 
 def pending_urls(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -326,7 +301,7 @@ def pending_urls(spark: SparkSession, data_dir: str, run_date: dt.date | None =
     if run_date is None:
         run_date = pages.agg(F.max("collection_date")).first()[0]
     day_pages = pages.filter(F.col("collection_date") == F.lit(run_date))
-    parts = crawl_parts(day_pages, tables.crawl_targets(spark, data_dir))
+    parts = crawl.follow_listings(day_pages, tables.crawl_targets(spark, data_dir))
     return crawl.pending_urls(parts["seeds"], parts["chains"], parts["resolved"], day_pages,
                               run_date)
 
@@ -364,10 +339,9 @@ def most_observed_title(spark: SparkSession, data_dir: str) -> str | None:
 
 def sku_price_history(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     """Price history of a title (default: the most observed title)."""
-    from shelfwatch.operators import reports
     if title is None:
         title = most_observed_title(spark, data_dir)
-    return reports.sku_price_history(sku_daily_metrics(spark, data_dir), title)
+    return metrics.title_price_history(latest_observations(spark, data_dir, WIDE), title)
 
 
 def shortlist_top_n(spark: SparkSession, data_dir: str, n: int = 20,
@@ -381,6 +355,17 @@ def shortlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shortlist_history(sku_daily_metrics(spark, data_dir))
 
 
+def persistent_overpricing(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
+    """How long each product stayed priced more than ``threshold`` above its category's median."""
+    return metrics.overpriced_spells(discount_depth(spark, data_dir), newest_collection_date(spark, data_dir), threshold)
+
+
+def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level, from plausible prices of products listed before and after."""
+    from shelfwatch.operators.quality import PRICE_MAX, PRICE_MIN
+    return metrics.like_for_like_index(latest_observations(spark, data_dir, CATEGORY_PRICE), PRICE_MIN, PRICE_MAX)
+
+
 def shortlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators import reports
     day = newest_collection_date(spark, data_dir)
@@ -446,6 +431,24 @@ def dim_product_scd2(spark: SparkSession, data_dir: str, run_date: dt.date | Non
     return wh.read("dim_product").select(*PRODUCT_HISTORY_COLUMNS)
 
 
+def retract_failed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the dates whose latest run failed out of the warehouse; the facts that remain."""
+    from shelfwatch.operators.runs import failed_dates
+    from shelfwatch.plans.load import retract_dates
+    from shelfwatch.plans.warehouse import fact_with_natural_keys
+    from shelfwatch.session import scratch_dir
+    wh = built_warehouse(spark, data_dir, root=scratch_dir(spark, "warehouse"))
+    retract_dates(wh, failed_dates(wh.read("run_log")))
+    return fact_with_natural_keys(wh)
+
+
+def merge_category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge categories that differ in case, white space or Unicode form; one row per category."""
+    from shelfwatch.plans.categories import merge_category_variants as merge
+    from shelfwatch.session import scratch_dir
+    return merge(built_warehouse(spark, data_dir, root=scratch_dir(spark, "warehouse")))
+
+
 # --- daily runs -------------------------------------------------------------------
 
 def _daily(spark: SparkSession, data_dir: str, run_date: dt.date | None):
@@ -471,6 +474,24 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: dt.date | None = Non
     return _daily(spark, data_dir, run_date)[1]
 
 
+def daily_run_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From archived pages to dashboard exports: a daily run for each archived date, oldest first.
+
+    Runs on a warehouse of all observations; selling prices are the last known
+    ones.  Failed dates are reported as rows with status 'failed'.
+    """
+    from shelfwatch.operators.pricing import last_known_prices
+    from shelfwatch.plans.daily import RunFailed, run_archive
+    from shelfwatch.session import scratch_dir
+    wh = built_warehouse(spark, data_dir, root=scratch_dir(spark, "warehouse"))
+    known = latest_observations(spark, data_dir, PRICE_ONLY)
+    try:
+        return run_archive(wh, tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir), scratch_dir(spark, "exports"),
+                           lambda found: last_known_prices(known, found), tables.dim_category(spark, data_dir))
+    except RunFailed as failed:
+        return failed.summary
+
+
 def run_log_record(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The run log's final row for a daily run of a date (default: the newest)."""
     from shelfwatch.operators.runs import current_runs

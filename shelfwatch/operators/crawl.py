@@ -198,6 +198,17 @@ def discover_products(chains: DataFrame, resolved: DataFrame) -> DataFrame:
                     "product_url"))
 
 
+def follow_listings(pages: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
+    """Crawl a page table: its latest pages, seeds, listing chains, resolved links and discovered products."""
+    latest = latest_pages(pages)
+    links = extract_listing_links(latest).checkpoint()
+    resolved = resolve_links(links).checkpoint()
+    seeds = seed_urls(targets)
+    chains = chain_pages(seeds, links, resolved)
+    return {"latest": latest, "seeds": seeds, "chains": chains, "resolved": resolved,
+            "discovered": discover_products(chains, resolved)}
+
+
 def pending_urls(seeds: DataFrame, chains: DataFrame, resolved: DataFrame,
                  archived: DataFrame, run_date) -> DataFrame:
     """URLs a date's crawl wants but the archive lacks, with their kind.

@@ -168,6 +168,57 @@ def repricing_shortlist_for(f_day: DataFrame, threshold: float = 0.15) -> DataFr
             .orderBy(F.desc("premium_to_category_median"), F.asc("sku")))
 
 
+def overpriced_spells(depth: DataFrame, newest, threshold: float = 0.15) -> DataFrame:
+    """Runs of successive rows in which a product's rounded premium is strictly above ``threshold``.
+
+    ``depth`` holds the columns of ``discount_depth`` and ``newest`` the latest
+    collection date of all products.  Missing days do not end a spell.  The rows
+    of a spell have the same number of other rows of their product before them,
+    which names it; ``ended_on`` is the date of the row that ended it.
+    """
+    over = F.coalesce(F.col("premium_to_category_median") > F.lit(threshold), F.lit(False))
+    rows = depth.select(
+        "sku", "collection_date", "premium_to_category_median", over.alias("over"),
+        F.sum(F.when(over, 0).otherwise(1)).over(_by_sku()).alias("spell"), F.lead("collection_date").over(_by_sku()).alias("next_date"))
+    return rows.where("over").groupBy("sku", "spell").agg(
+        F.min("collection_date").alias("first_date"), F.max("collection_date").alias("last_date"),
+        F.count(F.lit(1)).alias("observations"), F.max("premium_to_category_median").alias("peak_premium"),
+        F.max_by("next_date", "collection_date").alias("ended_on")).drop("spell").withColumn(
+        "is_current", F.col("last_date") == F.lit(newest).cast("date"))
+
+
+def like_for_like_index(f: DataFrame, lowest: float, highest: float) -> DataFrame:
+    """Chain each category's price level from its products' own price moves, 100 on its first day.
+
+    A day's relative is the geometric mean of price over prior price, both of
+    the same product in the same category, so products that join or leave do not
+    count.  Prices outside ``lowest`` to ``highest`` are left out.  The means are
+    combined before the shuffle; only one row per category and day is ordered.
+    """
+    listed = Window.partitionBy("sku", "category").orderBy("collection_date")
+    usable = f.where(F.col(PRICE).between(lowest, highest))
+    move = F.ln(PRICE) - F.ln(F.lag(PRICE).over(listed))
+    daily = usable.select(*CATEGORY_DAY, move.alias("move")).groupBy(*CATEGORY_DAY).agg(
+        F.count("move").alias("matched_skus"), F.coalesce(F.avg("move"), F.lit(0.0)).alias("move"))
+    chain = Window.partitionBy("category").orderBy("collection_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(F.col("category").alias("category_name"), "collection_date", "matched_skus",
+                        F.exp("move").alias("price_relative"), (F.lit(100.0) * F.exp(F.sum("move").over(chain))).alias("price_index"))
+
+
+def title_price_history(f: DataFrame, title: str | None) -> DataFrame:
+    """The wide metrics' price history of one title, newest first, without computing them for all products.
+
+    Product windows run over the title's SKUs, and category statistics over the
+    categories and days on which they were listed.
+    """
+    skus = f.where(F.col("title") == F.lit(title)).select("sku").distinct()
+    own = sku_window_columns(f.join(skus, "sku", "left_semi")).where(F.col("title") == F.lit(title))
+    rivals = f.select(*CATEGORY_DAY, PRICE).join(own.select(*CATEGORY_DAY).distinct(), CATEGORY_DAY, "left_semi")
+    return (discount_columns(own.join(category_price_stats(rivals), [*CATEGORY_DAY, PRICE]))
+            .select("sku", "collection_date", "title", PRICE, "avg_price_7d", "avg_price_30d", "discount_depth", "category_price_rank")
+            .orderBy(F.desc("collection_date"), F.asc("sku")))
+
+
 def category_overview(f: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Per category and day: size, rounded mean/min/max/spread and a price index.
 

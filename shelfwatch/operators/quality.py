@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.keys import join_dimension
 
 PRICE_MIN = 0.01
 PRICE_MAX = 500.00
@@ -52,7 +51,7 @@ def per_date_summary(fact: DataFrame, dim_product: DataFrame, dim_category: Data
         F.coalesce(out_of_range("current_price"), F.lit(False))
     products = dim_product.select("product_key").distinct().withColumn("_has_product", F.lit(True))
     categories = dim_category.select("category_key").distinct().withColumn("_has_category", F.lit(True))
-    keyed = join_dimension(fact.join(products, "product_key", "left"), categories, "category_key")
+    keyed = fact.join(products, "product_key", "left").join(categories, "category_key", "left")
     dangling = F.col("_has_product").isNull() | F.col("_has_category").isNull()
     rows = keyed.groupBy("collection_date").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -57,14 +57,6 @@ def sku_latest_kpis(wide: DataFrame) -> DataFrame:
     return latest.select("sku", *[F.col(f"_k.{c}").alias(c) for c in cols])
 
 
-def sku_price_history(wide: DataFrame, title: str) -> DataFrame:
-    """Every day on which a product carried exactly ``title``, newest first."""
-    return (wide.filter(F.col("title") == F.lit(title))
-            .select("sku", "collection_date", "title", "current_price", "avg_price_7d",
-                    "avg_price_30d", "discount_depth", "category_price_rank")
-            .orderBy(F.desc("collection_date"), F.asc("sku")))
-
-
 def shortlist_top_n(shortlist: DataFrame, n: int = 20, category: str | None = None) -> DataFrame:
     """The first ``n`` shortlisted products by premium, with the (filtered) shortlist size.
 

@@ -1,8 +1,8 @@
-"""The run log as append-only events.
+"""The run log: one row per run.
 
-A run writes a ``running`` row when it starts and its final row when it
-ends; rows are only ever appended.  A run's state is its last row: a row
-with a finish time outranks the start row.  Earlier runs are never touched.
+A run is logged as ``running`` when it starts, and that row gives way to its
+final one when it ends.  Where a log holds both, as those of earlier versions
+do, the row with a finish time counts.
 """
 
 from __future__ import annotations
@@ -27,6 +27,12 @@ def current_runs(events: DataFrame) -> DataFrame:
             .select("run_id", *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def failed_dates(log: DataFrame) -> list[dt.date]:
+    """Dates whose latest run failed; a rerun that succeeded or is still under way clears a date."""
+    latest = current_runs(log).groupBy("run_date").agg(F.max_by("status", "run_id").alias("status"))
+    return sorted(row["run_date"] for row in latest.where("status = 'failed'").collect())
+
+
 def failed_names_json(names: list[str]) -> str:
     """JSON array text of check names, a comma and a space between items."""
     return json.dumps(list(names))

@@ -26,18 +26,13 @@ from shelfwatch.sources.warehouse import FACT, Warehouse
 
 def extract_pages(pages: DataFrame, targets: DataFrame, after_seq: int) -> dict[str, DataFrame]:
     """Crawl a page table: observations numbered above ``after_seq`` and extraction errors."""
-    latest = crawl.latest_pages(pages)
-    links = crawl.extract_listing_links(latest).checkpoint()
-    resolved = crawl.resolve_links(links).checkpoint()
-    seeds = crawl.seed_urls(targets)
-    chains = crawl.chain_pages(seeds, links, resolved)
-    discovered = crawl.discover_products(chains, resolved)
-    products = crawl.extract_products(latest).checkpoint()
-    paired = crawl.build_observations(discovered, products)
+    crawled = crawl.follow_listings(pages, targets)
+    products = crawl.extract_products(crawled["latest"]).checkpoint()
+    paired = crawl.build_observations(crawled["discovered"], products)
     numbered = with_sequential_keys(paired, "ingest_seq", after_seq,
                                     ["collection_date", "seed_url", "position"])
     return {"observations": numbered.select(*schemas.OBSERVATION_COLUMNS),
-            "errors": crawl.extraction_errors(latest, products)}
+            "errors": crawl.extraction_errors(crawled["latest"], products)}
 
 
 def append_observations(observations: DataFrame, out_dir: str) -> None:

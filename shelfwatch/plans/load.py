@@ -13,7 +13,10 @@ loaded so far, whatever order dates (or repeated batches) arrive in:
   day's own row had) and the new row, so late rows re-split history; versions that
   come out unchanged keep their surrogate keys;
 * fact dates on or after D whose product keys changed are rewritten along
-  with D.  A load reads only the partitions from its earliest date on.
+  with D, and of the product dimension only the buckets with a changed
+  version.  A load reads only the partitions from its earliest date on.
+
+``retract_dates`` takes dates out again in the same way.
 
 Everything is staged and checked before all tables are published in one step;
 after a stop the previous version is still complete, and a retry starts from it.
@@ -26,10 +29,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.keys import join_dimension, with_sequential_keys
+from shelfwatch.functions.keys import with_sequential_keys
 from shelfwatch.operators import dimensions, observations
-from shelfwatch.plans.warehouse import ConstraintViolation, FACT_COLUMNS, constraint_counts
-from shelfwatch.sources.warehouse import FACT, Warehouse
+from shelfwatch.plans.warehouse import FACT_COLUMNS, refuse_violations
+from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse, dated, product_bucket
 
 DAY_COLUMNS = ["sku", "collection_date", "title", "category", "rating", "source_url",
                "list_price", "current_price", "currency", "available_count", "ingest_seq"]
@@ -59,6 +62,62 @@ def _latest_by_seq(rows: DataFrame) -> DataFrame:
             .select("sku", "collection_date", *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def rebuild_products(warehouse: Warehouse, changed: DataFrame, first_date: dt.date, days: DataFrame,
+                     categories: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Stage the product dimension after the rows of ``changed`` SKUs from ``first_date`` on became ``days``.
+
+    Every earlier day is summed up by one seed row: the version in force just
+    before the first date.  Versions that start with the seed or later are
+    built again, earlier ones stay.  Returns the whole new dimension and the
+    bucket folders that the staged load replaces: those with a version that
+    differs, so none if nothing does.
+    """
+    dim_product, d0 = warehouse.read(PRODUCTS), F.lit(first_date)
+    cols = dim_product.columns
+    seed_versions = warehouse.stage_rows(
+        dim_product.join(changed, "sku", "left_semi")
+        .filter((F.col("valid_from") < d0) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d0))))
+    seeds = seed_versions.select(
+        "sku", F.col("valid_from").alias("collection_date"), "title",
+        F.col("category_name").alias("category"), "rating", "source_url")
+    rebuilt = dimensions.product_history(days.select(*seeds.columns).unionByName(seeds))
+    cutoff = changed.join(seed_versions.select("sku", F.col("valid_from").alias("_cut")), "sku", "left")
+    scoped = dim_product.join(cutoff.withColumn("_in", F.lit(True)), "sku", "left")
+    is_replaced = F.col("_in").isNotNull() & (F.col("_cut").isNull() | (F.col("valid_from") >= F.col("_cut")))
+    replaced = scoped.filter(is_replaced).select(*cols)
+    kept = rebuilt.join(replaced.select("sku", "valid_from", "title", "category_name", "product_key"),
+                        ["sku", "valid_from", "title", "category_name"], "left")
+    max_key = dim_product.agg(F.max("product_key")).first()[0] or 0
+    fresh = with_sequential_keys(kept.filter(F.col("product_key").isNull()).drop("product_key"),
+                                 "product_key", max_key, ["sku", "valid_from"])
+    versions = (kept.filter(F.col("product_key").isNotNull()).unionByName(fresh)
+                .join(categories, "category_name", "left").select(*cols))
+    differs = versions.exceptAll(replaced).unionByName(replaced.exceptAll(versions))
+    bucket = product_bucket(F.col("sku"))
+    touched = [row[0] for row in differs.select(bucket).distinct().collect()]
+    if not touched:
+        return dim_product, []
+    staged = warehouse.stage(PRODUCTS, scoped.filter(~F.coalesce(is_replaced, F.lit(False))).select(*cols)
+                             .unionByName(versions).filter(bucket.isin(touched)))
+    folders = [f"bucket={number}" for number in touched]
+    return staged.unionByName(warehouse.read(PRODUCTS, without=folders)), folders
+
+
+def moved_facts(warehouse: Warehouse, rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Those of the fact rows whose product version has another key now, with that key."""
+    versions = products.select("sku", "valid_from", "valid_to", "product_key")
+    return warehouse.stage_rows(
+        dimensions.version_in_force(rows.withColumnRenamed("product_key", "_old_key"), versions, carry=("product_key",))
+        .filter(~F.col("version_product_key").eqNullSafe(F.col("_old_key")))
+        .withColumn("product_key", F.col("version_product_key")).select(*FACT_COLUMNS))
+
+
+def rest_of_dates(fact: DataFrame, moved: DataFrame) -> DataFrame:
+    """The fact's other rows on the dates of ``moved``, which are rewritten with them."""
+    return (fact.join(moved.select("collection_date").distinct(), "collection_date", "left_semi")
+            .join(moved.select("sku", "collection_date"), ["sku", "collection_date"], "left_anti").select(*FACT_COLUMNS))
+
+
 def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date] | None = None,
                base_categories: DataFrame | None = None,
                loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -80,7 +139,6 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     in_batch = F.col("collection_date").isin([F.lit(x) for x in dates])
 
     fact = warehouse.read(FACT)
-    dim_product = warehouse.read("dim_product")
     dim_category = warehouse.read("dim_category")
     if base_categories is not None:
         dim_category = dim_category.unionByName(
@@ -103,88 +161,34 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     calendar = spark.createDataFrame([(x,) for x in dates], "collection_date date")
     new_dates = warehouse.stage("dim_date", dimensions.merge_dim_date(dim_date, calendar))
 
-    # History of the changed SKUs from the batch's first date d0 on.  Every
-    # stored day before d0 is summed up by one seed row: the version in force
-    # just before d0 (valid_from < d0 <= valid_to).  Versions that start at or
-    # after the seed's start are rebuilt from the seed, the stored days from d0
-    # on (partitions pruned) and the batch; earlier versions stay as they are.
-    d0 = F.lit(dates[0])
-    recent = fact.filter(F.col("collection_date") >= d0)
-    seed_versions = warehouse.stage_rows(
-        dim_product.join(changed, "sku", "left_semi")
-        .filter((F.col("valid_from") < d0) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d0))))
-    seeds = seed_versions.select(
-        "sku", F.col("valid_from").alias("collection_date"), "title",
-        F.col("category_name").alias("category"), "rating", "source_url",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("list_price", "double"), ("current_price", "double"), ("currency", "string"),
-           ("available_count", "int"), ("ingest_seq", "long")]])
-    history_rows = (stored_days(recent.filter(~in_batch).join(changed, "sku", "left_semi"),
-                                product_days.filter(F.col("collection_date") >= d0))
-                    .unionByName(seeds)
+    # History of the changed SKUs from the batch's first date on: the stored
+    # days of other dates (partitions pruned) and the batch's.
+    recent = fact.filter((F.col("collection_date") >= F.lit(dates[0])) & ~in_batch).join(changed, "sku", "left_semi")
+    history_days = (stored_days(recent, product_days.filter(F.col("collection_date") >= F.lit(dates[0])))
                     .unionByName(days.join(changed, "sku", "left_semi")))
-    rebuilt = dimensions.product_history(history_rows)
-    cutoff = changed.join(seed_versions.select("sku", F.col("valid_from").alias("_cut")), "sku", "left")
-    rebuilt_from = F.col("_cut").isNull() | (F.col("valid_from") >= F.col("_cut"))
-    changed_flag = cutoff.withColumn("_in", F.lit(True))
-    scoped = dim_product.join(changed_flag, "sku", "left")
-    is_replaced = F.col("_in").isNotNull() & rebuilt_from
-    replaced = scoped.filter(is_replaced).select(*dim_product.columns)
-    untouched_versions = scoped.filter(~F.coalesce(is_replaced, F.lit(False))).select(*dim_product.columns)
-    kept = rebuilt.join(replaced.select("sku", "valid_from", "title", "category_name",
-                                        "product_key"),
-                        ["sku", "valid_from", "title", "category_name"], "left")
-    max_key = dim_product.agg(F.max("product_key")).first()[0] or 0
-    fresh = with_sequential_keys(kept.filter(F.col("product_key").isNull()).drop("product_key"),
-                                 "product_key", max_key, ["sku", "valid_from"])
-    versions = kept.filter(F.col("product_key").isNotNull()).unionByName(fresh)
-    versions = join_dimension(versions, new_categories, "category_name", "left")
-    # The dimension is rewritten only when some version actually differs.
-    cols = dim_product.columns
-    differs = (versions.select(*cols).exceptAll(replaced.select(*cols))
-               .unionByName(replaced.select(*cols).exceptAll(versions.select(*cols))))
-    products_changed = bool(differs.take(1))
-    if products_changed:
-        new_products = warehouse.stage("dim_product", untouched_versions
-                                       .unionByName(versions.select(*cols)))
-    else:
-        new_products = dim_product
+    new_products, buckets = rebuild_products(warehouse, changed, dates[0], history_days, new_categories)
 
     # 3. Fact rows: all batch dates, plus other dates of changed SKUs whose key moved.
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
     current = new_products.select("sku", "valid_from", "valid_to", "product_key")
-    # Stored days before d0 keep their versions' keys, so only later rows can move.
-    candidates = (recent.filter(~in_batch).join(changed, "sku", "left_semi")
-                  .withColumnRenamed("product_key", "_old_key"))
-    moved = warehouse.stage_rows(
-        dimensions.version_in_force(candidates, current, carry=("product_key",))
-        .filter(~F.col("version_product_key").eqNullSafe(F.col("_old_key")))
-        .withColumn("product_key", F.col("version_product_key"))
-        .select(*FACT_COLUMNS))
+    # Stored days before the first date keep their versions' keys, so only later rows can move.
+    moved = moved_facts(warehouse, recent, new_products)
     day_keyed = dimensions.version_in_force(days, current, carry=("product_key",))
-    day_keyed = join_dimension(day_keyed, new_categories.withColumnRenamed("category_name", "category"),
-                               "category", "left")
+    day_keyed = day_keyed.join(new_categories.withColumnRenamed("category_name", "category"), "category", "left")
     day_fact = day_keyed.select("sku", "collection_date",
                                 F.col("version_product_key").alias("product_key"), "category_key",
                                 "list_price", "current_price", "currency", "available_count",
                                 stamp.alias("loaded_at"), "ingest_seq")
-    touched_dates = moved.select("collection_date").distinct()
-    untouched_rows = (fact.join(touched_dates, "collection_date", "left_semi")
-                      .join(moved.select("sku", "collection_date"), ["sku", "collection_date"],
-                            "left_anti"))
-    new_fact = warehouse.stage(FACT, day_fact.unionByName(moved).unionByName(
-        untouched_rows.select(*FACT_COLUMNS)), partition_by=["collection_date"])
+    new_fact = warehouse.stage(FACT, day_fact.unionByName(moved).unionByName(rest_of_dates(fact, moved)),
+                               partition_by=["collection_date"])
 
     # 4. Check, then publish all tables at once.
-    counts = constraint_counts(batch, new_fact, new_products, new_categories, new_dates)
-    broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
-    if broken:
-        raise ConstraintViolation(f"refusing to load {dates}: {broken}")
+    refuse_violations(f"to load {dates}", batch, new_fact, new_products, new_categories, new_dates)
     warehouse.stage("product_days", days, ["collection_date"])
     warehouse.stage("quarantine", merged_quarantine(
         warehouse.read("quarantine").filter(in_batch), observations.quarantine(batch)), ["collection_date"])
     warehouse.publish("quarantine", "product_days", "dim_category", "dim_date", FACT,
-                      *(["dim_product"] if products_changed else []))
+                      *([PRODUCTS] if buckets else []), drop={PRODUCTS: buckets} if buckets else None)
     warehouse.drop_staging()
     fact_counts = {r["collection_date"]: int(r["n"]) for r in
                    warehouse.read(FACT).filter(in_batch).groupBy("collection_date")
@@ -204,5 +208,35 @@ def load_day(warehouse: Warehouse, observations_df: DataFrame, run_date: dt.date
     return load_batch(warehouse, day, [run_date], base_categories, loaded_at)
 
 
+def retract_dates(warehouse: Warehouse, dates: list[dt.date]) -> None:
+    """Take collection dates out of the warehouse, as if they had never been loaded.
+
+    Their facts, calendar rows and refused rows go.  Products seen on them get
+    the history that their other days give, so a version known from these dates
+    alone disappears, and equal ones around it become one.  Categories and the
+    run log stay.  All tables change in one step; loading a date again restores
+    it, and retracting it twice changes nothing.
+    """
+    calendar = warehouse.read("dim_date")
+    going = sorted(row[0] for row in calendar.filter(F.col("date_key").isin([F.lit(x) for x in dates])).select("date_key").collect()) if dates else []
+    if not going:
+        return
+    fact, categories = warehouse.read(FACT), warehouse.read("dim_category")
+    gone = F.col("collection_date").isin([F.lit(x) for x in going])
+    changed = warehouse.stage_rows(fact.filter(gone).select("sku").distinct())
+    since = F.col("collection_date") >= F.lit(going[0])
+    recent = fact.filter(since & ~gone).join(changed, "sku", "left_semi")
+    days = stored_days(recent, warehouse.read("product_days").filter(since & ~gone))
+    products, buckets = rebuild_products(warehouse, changed, going[0], days, categories)
+    moved = moved_facts(warehouse, recent, products)
+    new_fact = warehouse.stage(FACT, moved.unionByName(rest_of_dates(fact.filter(~gone), moved)), ["collection_date"])
+    new_dates = warehouse.stage("dim_date", calendar.filter(~F.col("date_key").isin([F.lit(x) for x in going])))
+    refuse_violations(f"to retract {going}", None, new_fact, products, categories, new_dates)
+    folders = [dated(day) for day in going]
+    warehouse.publish("dim_date", FACT, *([PRODUCTS] if buckets else []),
+                      drop={FACT: folders, "product_days": folders, "quarantine": folders} | ({PRODUCTS: buckets} if buckets else {}))
+    warehouse.drop_staging()
+
+
 LOAD_RESULT_SCHEMA = ("run_date date, rows_in bigint, rows_rejected bigint, rows_loaded bigint, "
                       "fact_rows bigint")

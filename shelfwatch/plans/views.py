@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.keys import join_dimension
 from shelfwatch.operators import metrics, reports, runs
 from shelfwatch.sources.warehouse import FACT, Warehouse
 
@@ -42,7 +41,7 @@ def daily_rows(warehouse: Warehouse) -> DataFrame:
     products = warehouse.read("dim_product").select("product_key", "title")
     categories = warehouse.read("dim_category").select(
         "category_key", F.col("category_name").alias("category"))
-    rows = join_dimension(fact.join(products, "product_key", "left"), categories, "category_key")
+    rows = fact.join(products, "product_key", "left").join(categories, "category_key", "left")
     return rows.select("sku", "collection_date", "title", "category", "list_price",
                        "current_price", "currency", "available_count")
 

@@ -15,9 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.keys import join_dimension
 from shelfwatch.operators import dimensions, observations
-from shelfwatch.sources.warehouse import FACT, Warehouse
+from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse
 
 FACT_COLUMNS = ["sku", "collection_date", "product_key", "category_key", "list_price",
                 "current_price", "currency", "available_count", "loaded_at", "ingest_seq"]
@@ -33,8 +32,7 @@ def fact_rows(f: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
     keyed = dimensions.version_in_force(
         f, dim_product.select("sku", "valid_from", "valid_to", "product_key"),
         carry=("product_key",))
-    keyed = join_dimension(keyed, dim_category.select(F.col("category_name").alias("category"),
-                                                      "category_key"), "category", "left")
+    keyed = keyed.join(dim_category.select(F.col("category_name").alias("category"), "category_key"), "category", "left")
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
     return keyed.select("sku", "collection_date", F.col("version_product_key").alias("product_key"),
                         "category_key", "list_price", "current_price", "currency",
@@ -44,10 +42,20 @@ def fact_rows(f: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
 def keyed_history(history: DataFrame, dim_category: DataFrame, start_after: int = 0) -> DataFrame:
     """Product versions with surrogate product keys and their category keys."""
     keyed = dimensions.assign_product_keys(history, start_after)
-    return join_dimension(keyed, dim_category, "category_name", "left")
+    return keyed.join(dim_category, "category_name", "left")
 
 
-def constraint_counts(raw: DataFrame, fact: DataFrame, dim_product: DataFrame,
+def refuse_violations(what: str, raw: DataFrame | None, fact: DataFrame, dim_product: DataFrame,
+                      dim_category: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Raise ``ConstraintViolation`` if staged tables break a rule; refused input rows do not count."""
+    counts = constraint_counts(raw, fact, dim_product, dim_category, dim_date)
+    broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
+    if broken:
+        raise ConstraintViolation(f"refusing {what}: {broken}")
+    return counts
+
+
+def constraint_counts(raw: DataFrame | None, fact: DataFrame, dim_product: DataFrame,
                       dim_category: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The seven constraint rules and their violation counts (one row each).
 
@@ -55,7 +63,7 @@ def constraint_counts(raw: DataFrame, fact: DataFrame, dim_product: DataFrame,
     the distinct keys of each dimension); duplicate keys are one aggregate
     per table.  Only seven numbers reach the Spark driver.
     """
-    null_required = raw.filter(~observations.is_valid()).count()
+    null_required = raw.filter(~observations.is_valid()).count() if raw else 0
 
     def dup_keys(df: DataFrame, cols) -> int:
         return df.groupBy(*cols).count().filter(F.col("count") > 1).count()
@@ -63,12 +71,9 @@ def constraint_counts(raw: DataFrame, fact: DataFrame, dim_product: DataFrame,
     def present(dim: DataFrame, dim_col: str, col: str, flag: str) -> DataFrame:
         return dim.select(F.col(dim_col).alias(col)).distinct().withColumn(flag, F.lit(True))
 
-    keyed = join_dimension(
-        join_dimension(fact.join(present(dim_product, "product_key", "product_key", "_p"),
-                                 "product_key", "left"),
-                       present(dim_category, "category_key", "category_key", "_c"),
-                       "category_key", "left"),
-        present(dim_date, "date_key", "collection_date", "_d"), "collection_date", "left")
+    keyed = (fact.join(present(dim_product, "product_key", "product_key", "_p"), "product_key", "left")
+             .join(present(dim_category, "category_key", "category_key", "_c"), "category_key", "left")
+             .join(present(dim_date, "date_key", "collection_date", "_d"), "collection_date", "left"))
     dangling = keyed.agg(F.count_if(F.col("_p").isNull()).alias("p"),
                          F.count_if(F.col("_c").isNull()).alias("c"),
                          F.count_if(F.col("_d").isNull()).alias("d")).first()
@@ -101,19 +106,17 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
         dim_date = warehouse.stage(
             "dim_date", dimensions.merge_dim_date(warehouse.read("dim_date"), f))
         dim_product = warehouse.stage(
-            "dim_product", keyed_history(dimensions.product_history(f), dim_category))
+            PRODUCTS, keyed_history(dimensions.product_history(f), dim_category))
         # The fact does not read its own table here, so it is checked from a
         # persisted copy and written once, range-partitioned by (date, sku).
         fact = (fact_rows(f, dim_product, dim_category, loaded_at)
                 .repartitionByRange("collection_date", "sku")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-        counts = constraint_counts(raw, fact, dim_product, dim_category, dim_date)
-        broken = [r for r in counts.collect() if r["rule"] != "null_required" and r["violations"]]
-        if broken:
-            raise ConstraintViolation(f"refusing to write: {broken}")
+        counts = refuse_violations("to write", raw, fact, dim_product, dim_category, dim_date)
         warehouse.stage(FACT, fact, ["collection_date"])
         warehouse.stage("product_days", f, ["collection_date"])
-        warehouse.publish("quarantine", "dim_category", "dim_date", "dim_product", FACT, "product_days")
+        warehouse.publish("quarantine", "dim_category", "dim_date", PRODUCTS, FACT, "product_days",
+                          drop={PRODUCTS: list(warehouse.version().get(PRODUCTS, {}))})
         warehouse.drop_staging()
         return counts
     finally:
@@ -128,6 +131,6 @@ def fact_with_natural_keys(warehouse: Warehouse) -> DataFrame:
     products = warehouse.read("dim_product").select(
         "product_key", F.col("valid_from").alias("version_valid_from"))
     categories = warehouse.read("dim_category")
-    out = join_dimension(fact.join(products, "product_key", "left"), categories, "category_key", "left")
+    out = fact.join(products, "product_key", "left").join(categories, "category_key", "left")
     return out.select("sku", "collection_date", "category_name", "version_valid_from",
                       "list_price", "current_price", "currency", "available_count")

@@ -76,6 +76,13 @@ PRODUCT_DAYS = struct(("sku", S), ("title", S), ("category", S), ("rating", I),
 # Product pages that yielded no record.
 EXTRACTION_ERRORS = struct(("collection_date", D), ("url", S), ("status_code", I), ("reason", S))
 
+# What the latest fetch of each product page gave; fetch time and body decide which one that is.
+PAGE_OUTCOMES = struct(
+    ("source_url", S), ("sku", S), ("title", S), ("category", S), ("price_excl_tax", DBL), ("price_incl_tax", DBL),
+    ("tax", DBL), ("availability_text", S), ("available_count", I), ("rating", I), ("num_reviews", I), ("error", S),
+    ("fetched_at", TS), ("html", S), ("collection_date", D),
+)
+
 CHECK_RESULT = struct(("name", S), ("passed", B), ("observed", DBL), ("detail", S))
 
 WAREHOUSE_TABLES = {

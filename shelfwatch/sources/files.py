@@ -31,6 +31,12 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target)) if fs.exists(target) else []
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    target, fs = _located(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
 def content_state(spark: SparkSession, path: str) -> tuple:
     """Length and modification time of a file, or of the files in a folder."""
     target, fs = _located(spark, path)

@@ -6,22 +6,22 @@ url) among its product pages, extracts status-200 pages, and turns other
 statuses into error outcomes; the outcomes are upserted into a table keyed
 by date and URL where a later fetch replaces an earlier one (ties: greater
 html), so repeated or late-arriving records converge to the same table.
-The checkpoint lets a stopped stream resume with unread files only.
+The checkpoint lets a stopped stream resume with unread files only.  A batch's
+outcomes are put in force in one step, so a stop in the middle of a batch loses
+nothing: the batch is read again and merged with the table as it was before.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators import crawl
 from shelfwatch.sources.archive import TIMESTAMP_FORMAT
-from shelfwatch.sources.files import remove_tree
+from shelfwatch.sources.warehouse import Warehouse
 
+OUTCOMES = "page_outcomes"
 OUTCOME_COLUMNS = crawl.PRODUCT_COLUMNS + ["fetched_at", "html"]
 
 
@@ -49,7 +49,10 @@ def merge_outcomes(existing: DataFrame, new: DataFrame) -> DataFrame:
 
 def extract_stream(spark: SparkSession, archive_root: str, output_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = None):
-    """Start an available-now stream of archive files into the outcome table; returns the query."""
+    """Start an available-now stream of archive files into the outcome table; returns the query.
+
+    ``output_dir`` is the root of a warehouse, which may hold other tables too.
+    """
     reader = (spark.readStream.schema(schemas.ARCHIVE_LINE)
               .option("mode", "FAILFAST").option("timestampFormat", TIMESTAMP_FORMAT)
               .option("pathGlobFilter", "*.json*").option("recursiveFileLookup", "true"))
@@ -63,26 +66,13 @@ def extract_stream(spark: SparkSession, archive_root: str, output_dir: str, chec
         "url", "status_code", "fetched_at", "html")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged_new = os.path.join(output_dir, "_staging", f"batch-{batch_id}")
-        outcomes(batch).write.mode("overwrite").parquet(staged_new)
-        new = spark.read.parquet(staged_new)
-        dates = [r[0] for r in new.select("collection_date").distinct().collect()]
-        if not dates:
-            remove_tree(spark, staged_new)
-            return
-        table = os.path.join(output_dir, "outcomes")
-        try:
-            existing = spark.read.parquet(table).filter(
-                F.col("collection_date").isin([F.lit(d) for d in dates]))
-        except AnalysisException:
-            existing = spark.createDataFrame([], new.schema)
-        staged_merge = os.path.join(output_dir, "_staging", f"merged-{batch_id}")
-        merge_outcomes(existing, new).write.mode("overwrite").partitionBy(
-            "collection_date").parquet(staged_merge)
-        (spark.read.parquet(staged_merge).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("collection_date").parquet(table))
-        for made in (staged_new, staged_merge):
-            remove_tree(spark, made)
+        warehouse = Warehouse(spark, output_dir)
+        new = warehouse.stage_rows(outcomes(batch))
+        dates = [row[0] for row in new.select("collection_date").distinct().collect()]
+        if dates:
+            existing = warehouse.read(OUTCOMES).filter(F.col("collection_date").isin([F.lit(d) for d in dates]))
+            warehouse.write_partitions(OUTCOMES, merge_outcomes(existing, new))
+        warehouse.drop_staging()
 
     return (pages.writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir)
@@ -90,4 +80,4 @@ def extract_stream(spark: SparkSession, archive_root: str, output_dir: str, chec
 
 
 def read_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, "outcomes")).select(*crawl.PRODUCT_COLUMNS)
+    return Warehouse(spark, output_dir).read(OUTCOMES).select(*crawl.PRODUCT_COLUMNS)
