@@ -10,6 +10,7 @@ the new files.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ VIEW_NAMES = [
 EXPORTED_VIEWS = ["v_sku_daily_metrics", "v_category_overview", "v_repricing_shortlist",
                   "v_run_log_status"]
 
+# Grows with products times days: written by many tasks, each part with a header of its own.
+DIVIDED_EXPORTS = {"v_sku_daily_metrics"}
+
 # CSV dialect of the exports: header row, CRLF line ends, quotes doubled, NULL
 # as an empty field, text kept exactly, timestamps with microseconds.
 CSV_OPTIONS = {
@@ -87,11 +91,13 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def export_views(spark: SparkSession, warehouse: Warehouse, export_dir: str,
-                 single_file: bool = False) -> DataFrame:
+                 divided: Collection[str] = frozenset(DIVIDED_EXPORTS)) -> DataFrame:
     """Write the four dashboard views as CSV, replacing earlier exports.
 
-    One output folder per view (``<export_dir>/<view>.csv``).  ``single_file``
-    writes one part file through one task and is meant only for small views.
+    One output folder per view (``<export_dir>/<view>.csv``), which holds one
+    file with one header row.  Only views named in ``divided`` are written as
+    several such files; pass an empty collection where a reader needs one file
+    of every view and the warehouse is small.
     Returns (view_name, rows_written); the count is observed during the write
     itself, so no file is read back.
     """
@@ -99,7 +105,7 @@ def export_views(spark: SparkSession, warehouse: Warehouse, export_dir: str,
     written = []
     for name in EXPORTED_VIEWS:
         df = frames[name]
-        if single_file:
+        if name not in divided:
             df = df.coalesce(1)
         path = os.path.join(export_dir, f"{name}.csv")
         rows = Observation(f"export_{name}")

@@ -210,6 +210,8 @@ def test_csv_export_dialect_round_trip(spark, tmp_path):
     from shelfwatch.plans.views import export_views
     written = {r["view_name"]: r["rows_written"] for r in export_views(spark, wh, out).collect()}
     assert written["v_sku_daily_metrics"] == 4 and written["v_repricing_shortlist"] == 1
+    whole = [p for view in EXPORTED_VIEWS[1:] for p in os.listdir(f"{out}/{view}.csv") if p.endswith(".csv")]
+    assert len(whole) == 3
     frames = view_frames(wh)
     back = read_export(spark, f"{out}/v_sku_daily_metrics.csv", frames["v_sku_daily_metrics"].schema)
     assert sorted(r["title"] for r in back.collect()) == sorted(titles + ["Pricey"])

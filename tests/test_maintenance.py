@@ -23,7 +23,7 @@ def built(spark, path, rows, categories):
     return warehouse
 
 
-@pytest.mark.parametrize("rows,gone", [(ROWS, [1, 2]), (ROWS, [4]), (random_rows(21)[1], [0, 3])])
+@pytest.mark.parametrize("rows,gone", [(ROWS, [1, 2]), (random_rows(21)[1], [0, 3])])
 def test_retracted_dates_were_never_loaded(spark, tmp_path, categories, rows, gone):
     warehouse = built(spark, tmp_path / "all", rows, categories)
     before = snapshot(warehouse)

@@ -12,6 +12,8 @@ CASES = [
     ("shortlist_history", jobs.shortlist_history, ["sku", "collection_date"]),
     ("shortlist_top_n", jobs.shortlist_top_n, ["sku"]),
     ("shortlist_summary", jobs.shortlist_summary, ["collection_date"]),
+    ("persistent_overpricing", jobs.persistent_overpricing, ["sku", "first_date"]),
+    ("like_for_like_price_index", jobs.like_for_like_price_index, ["category_name", "collection_date"]),
     ("sku_price_history", jobs.sku_price_history, ["sku", "collection_date"]),
     ("run_log_status", jobs.run_log_status, ["total_runs"]),
     ("run_failure_breakdown", jobs.run_failure_breakdown, ["name"]),
