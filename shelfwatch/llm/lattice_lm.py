@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,73 +25,101 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.sides import stored
 from shelfwatch.llm.workers import prepare_workers
 
-# Longer words are scored in stretches of so many bytes.
-STRETCH = 400
+# Bytes of a word whose pieces are looked up at once.
+STRETCH = 4096
 # What a word met in learning gives up for all words that were not.
 DISCOUNT = 0.75
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-@dataclass
-class PieceModel:
-    """Pieces in sorted hash arrays by length, and the natural log probability of each."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """The leading 20 bits of hashes, after one more mixing step for those of short pieces."""
+    return (hashes * _MULTIPLIER >> np.uint64(44)).view(np.int64)
 
-    pieces: list[bytes]
-    log_p: np.ndarray = field(default_factory=lambda: np.empty(0))  # one more entry, -inf, for no piece
-    by_length: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        self.log_p = np.append(np.full(len(self.pieces), -np.log(len(self.pieces))), -np.inf)
-        lengths = np.array([len(piece) for piece in self.pieces])
-        for length in np.unique(lengths).tolist():
+class PieceModel:
+    """Pieces in an array of hashes, sorted and found by their slots, and the natural log probability of each."""
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.pieces = pieces
+        self.log_p = np.append(np.full(len(pieces), -np.log(len(pieces))), -np.inf)  # the last is for no piece
+        lengths = np.array([len(piece) for piece in pieces])
+        self.lengths = np.unique(lengths).tolist()
+        hashes = np.zeros(len(pieces), np.uint64)
+        for length in self.lengths:
             numbers = np.flatnonzero(lengths == length)
-            matrix = np.frombuffer(b"".join(self.pieces[k] for k in numbers), "u1").reshape(-1, length)
-            hashes = np.zeros(len(matrix), np.uint64)
-            for column in matrix.T:
-                hashes = hashes * _MULTIPLIER + column + np.uint64(1)
-            order = np.argsort(hashes)
-            self.by_length[length] = hashes[order], numbers[order]
+            for column in np.frombuffer(b"".join(pieces[k] for k in numbers), "u1").reshape(-1, length).T:
+                hashes[numbers] = hashes[numbers] * _MULTIPLIER + column + np.uint64(1)
+        self.numbers = np.argsort(_slots(hashes))
+        self.hashes = hashes[self.numbers]
+        slots = _slots(self.hashes)
+        # The first piece of every slot, and how many the fullest slot holds.
+        self.first = np.full(1 << 20, -1, np.int32)
+        self.first[slots[::-1]] = np.arange(len(pieces))[::-1]
+        self.fullest = int(np.bincount(slots).max())
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Piece numbers for an array of hashes, -1 for none."""
+        found = np.full(hashes.size, -1, np.int32)
+        flat = hashes.ravel()
+        at = self.first[_slots(flat)]
+        left = np.flatnonzero(at >= 0)
+        at, wanted = at[left], flat[left]
+        for _ in range(self.fullest):
+            same = self.hashes[at] == wanted
+            found[left[same]] = self.numbers[at[same]]
+            at = np.minimum(at + 1, len(self.hashes) - 1)
+        return found.reshape(hashes.shape)
 
     def edges(self, words: np.ndarray) -> dict[int, np.ndarray]:
-        """For words of one length (rows of bytes): piece numbers by length and start, -1 for none."""
-        found, hashes = {}, np.zeros(words.shape, np.uint64)
-        for length in range(1, min(max(self.by_length), words.shape[1]) + 1):
-            hashes = hashes[:, :words.shape[1] - length + 1] * _MULTIPLIER + words[:, length - 1:] + np.uint64(1)
-            if length in self.by_length:
-                known, numbers = self.by_length[length]
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                found[length] = np.where(known[at] == hashes, numbers[at], -1)
+        """For words of one length (columns of bytes): piece numbers by length, start and word, -1 for none."""
+        found, hashes, size = {}, np.zeros(words.shape, np.uint64), len(words)
+        for length in range(1, min(self.lengths[-1], size) + 1):
+            hashes = hashes[:size - length + 1] * _MULTIPLIER + words[length - 1:] + np.uint64(1)
+            if length in self.lengths and (numbers := self.find(hashes)).max() >= 0:
+                found[length] = numbers
         return found
 
-    def forward(self, edges: dict[int, np.ndarray], size: int) -> np.ndarray:
-        """Log probability of every prefix, summed over its segmentations: ``size + 1`` rows."""
-        count = next(iter(edges.values())).shape[0]
-        total = np.full((size + 1, count), -np.inf)
-        total[0] = 0
-        for end in range(1, size + 1):
-            for length, numbers in edges.items():
-                if length <= end and (numbers[:, end - length] >= 0).any():
-                    total[end] = np.logaddexp(total[end], total[end - length] + self.log_p[numbers[:, end - length]])
+    def forward(self, scores: dict[int, np.ndarray], size: int, known: np.ndarray) -> np.ndarray:
+        """Log probability of every prefix, summed over its segmentations: ``size + 1`` rows, the first ones ``known``."""
+        total = np.full((size + 1, known.shape[1]), -np.inf)
+        total[:len(known)] = known
+        for end in range(len(known), size + 1):
+            ways = np.array([total[end - length] + score[end - length] for length, score in scores.items() if length <= end])
+            if len(ways):
+                most = np.maximum(ways.max(axis=0), -1e300)  # finite, also where no path leads
+                with np.errstate(divide="ignore"):
+                    total[end] = most + np.log(np.exp(ways - most).sum(axis=0))
         return total
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Marginal log probability of each word."""
+        """Marginal log probability of each word.
+
+        Long words are read in stretches; each starts from the prefixes before
+        it that a piece may reach across from, so no segmentation is lost.
+        """
         scores = np.zeros(len(words))
-        for rows, matrix in stretches(words):
-            np.add.at(scores, rows, self.forward(self.edges(matrix), matrix.shape[1])[-1])
+        for rows, matrix in by_length(words):
+            total = np.zeros((1, len(rows)))
+            for at in range(0, len(matrix), STRETCH):
+                low = max(0, at - self.lengths[-1])
+                part = matrix[low:at + STRETCH]
+                found = {length: self.log_p[numbers] for length, numbers in self.edges(part).items()}
+                total = self.forward(found, len(part), total[low - at - 1:])
+            scores[rows] = total[-1]
         return scores
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is expected in the words' segmentations."""
+        """How often each piece is expected in the words' segmentations; stretches of long words count apart."""
         counts = np.zeros(len(self.pieces) + 1)
-        for _, matrix in stretches(words):
-            size, edges = matrix.shape[1], self.edges(matrix)
-            before = self.forward(edges, size)
-            mirrored = {length: numbers[:, ::-1] for length, numbers in edges.items()}
-            after = self.forward(mirrored, size)[::-1]
+        for matrix in (whole[at:at + STRETCH] for _, whole in by_length(words) for at in range(0, len(whole), STRETCH)):
+            size, edges, start = len(matrix), self.edges(matrix), np.zeros((1, matrix.shape[1]))
+            scores = {length: self.log_p[numbers] for length, numbers in edges.items()}
+            before = self.forward(scores, size, start)
+            after = self.forward({length: score[::-1] for length, score in scores.items()}, size, start)[::-1]
             for length, numbers in edges.items():
-                share = np.exp(before[:size - length + 1].T + self.log_p[numbers] + after[length:].T - before[-1][:, None])
+                share = np.exp(before[:size - length + 1] + scores[length] + after[length:] - before[-1])
                 counts += np.bincount(numbers.ravel() % len(counts), share.ravel(), len(counts))
         return counts[:-1]
 
@@ -101,19 +128,16 @@ class PieceModel:
         self.log_p = np.append(np.log((counts + prior) / (counts.sum() + prior * len(counts))), -np.inf)
 
 
-def stretches(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words as byte matrices, one for each length (and 5000 words), with their row numbers."""
-    by_length: dict[int, tuple[list[int], list[bytes]]] = {}
+def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Whole words as columns of bytes, at most 5000 of one length at a time, with their row numbers."""
+    rows_of: dict[int, list[int]] = {}
     for row, word in enumerate(words):
-        for at in range(0, len(word), STRETCH):
-            part = word[at:at + STRETCH]
-            rows, parts = by_length.setdefault(len(part), ([], []))
-            rows.append(row)
-            parts.append(part)
-    for length, (rows, parts) in by_length.items():
+        rows_of.setdefault(len(word), []).append(row)
+    for length, rows in rows_of.items():
         step = max(1, min(5000, 200_000 // length))
         for at in range(0, len(rows), step):
-            yield np.array(rows[at:at + step]), np.frombuffer(b"".join(parts[at:at + step]), "u1").reshape(-1, length)
+            part = rows[at:at + step]
+            yield np.array(part), np.ascontiguousarray(np.frombuffer(b"".join([words[k] for k in part]), "u1").reshape(-1, length).T)
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -130,6 +154,19 @@ def blank_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), r"[ \t-\r]+"), "")
 
 
+def _gathered(batches: Iterator[pd.DataFrame], characters: int = 500_000) -> Iterator[pd.DataFrame]:
+    """Batches put together until their words have so many characters: words of one length are worked on at once."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += int(batch["word"].str.len().sum())
+        if size >= characters:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _in_bytes(words: pd.Series) -> list[bytes]:
     return [b" " + word.encode() for word in words]
 
@@ -146,7 +183,7 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], rounds: int = 3) -> PieceM
 
         def expect(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             total = np.zeros(len(shared.value.pieces))
-            for batch in batches:
+            for batch in _gathered(batches):
                 total += shared.value.expected_counts(_in_bytes(batch["word"]))
             used = np.flatnonzero(total)
             yield pd.DataFrame({"piece": used, "expected": total[used]})
@@ -184,7 +221,7 @@ def lattice_scores(docs: DataFrame, pieces: list[bytes], rounds: int = 3, freque
         fit_pieces(counts.where("learned > 0").select("word"), pieces, rounds))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _gathered(batches):
             own = np.maximum(batch["learned"].to_numpy(float) - DISCOUNT, 0)
             shared_out = np.log(max(DISCOUNT * words["distinct"], 1)) + shared.value.word_scores(_in_bytes(batch["word"]))
             with np.errstate(divide="ignore"):

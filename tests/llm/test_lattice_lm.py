@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelfwatch.llm import lattice_lm
 from shelfwatch.llm.lattice_lm import DISCOUNT, PieceModel, lattice_scores, read_pieces
 from shelfwatch.llm.tokens import tokenizer_file
 
@@ -36,9 +37,21 @@ def test_word_scores_and_expected_counts():
     assert np.allclose(model.expected_counts(words), expected)
 
 
-def test_long_word_is_scored_whole():
+@pytest.mark.parametrize("stretch", [7, 16, 4096])
+def test_long_words_keep_every_segmentation(monkeypatch, stretch):
     model = PieceModel(PIECES)
-    assert model.word_scores([b" " + b"ab" * 3000])[0] < 14 * model.word_scores([b" " + b"ab" * 190])[0]
+    model.learn(np.arange(1.0, len(PIECES) + 1))
+    words = [b" " + b"abbab" * 900, b" " + b"ab" * 40, b" " + b"ba" * 40]
+    monkeypatch.setattr(lattice_lm, "STRETCH", stretch)
+    for word, score in zip(words, model.word_scores(words), strict=True):
+        # Running sum over the last piece, in ordinary numbers scaled by what the prefix before had.
+        total = [(1.0, 0.0)]
+        for end in range(1, len(word) + 1):
+            scale = total[-1][1]
+            value = sum(math.exp(model.log_p[k]) * total[end - len(p)][0] * math.exp(total[end - len(p)][1] - scale)
+                        for k, p in enumerate(model.pieces) if word[:end].endswith(p))
+            total.append((1.0, scale + math.log(value)))
+        assert math.isclose(score, total[-1][1], rel_tol=1e-9)
 
 
 @pytest.mark.parametrize("frequent_words", [0, 3, 400_000])
