@@ -92,9 +92,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents repeated by source to tempered target weights, in shuffled order."""
+    """All documents repeated by source to tempered target weights, in shuffled order.
+
+    ``copy`` numbers a document's copies, unless the table has such a column.
+    """
     docs = documents(spark, data_dir)
-    return replicate(docs, tempered_weights(source_sizes(docs))).select("document.*", "copy")
+    return replicate(docs, tempered_weights(source_sizes(docs))).select("document.*", *([] if "copy" in docs.columns else ["copy"]))
 
 
 def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

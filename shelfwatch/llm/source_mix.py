@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.sides import small_side, stored
@@ -18,20 +20,25 @@ def tempered_weights(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.select("source", F.pow("chars", F.lit(exponent)).alias("weight"))
 
 
-def _cumulative(rate: Column) -> Column:
-    """P(count <= k) of a Poisson distribution for k = 0, 1, ... until only rounding is left.
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """For each ``of, rate``: the smallest count worth listing, ``least``, and ``cumulative``, P(count <= k) from it on.
 
-    Terms are carried as logarithms, so a large rate does not underflow.
+    Only counts within ten standard deviations of the rate are listed; what lies
+    beyond is less than rounding.  The first one's probability comes from
+    Stirling's series, the others from running sums, so the work grows with the
+    root of the rate.  Sources with a rate of 0 have no row.
     """
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("all"))
-
-    def extend(so_far: Column, k: Column) -> Column:
-        log_p = so_far["log_p"] + F.ln(rate) - F.ln(k.cast("double"))
-        total = so_far["sum"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("sum"), F.concat(so_far["all"], F.array(total)).alias("all"))
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, extend, lambda end: end["all"]))
+    rate, spread, least = F.col("rate"), 10 * F.sqrt("rate") + 20, F.col("least")
+    low = F.floor(rate - spread)  # the series is exact to rounding from 50 on
+    listed = rates.where("rate > 0").withColumn("least", F.when(low < 50, 0).otherwise(low)).select(
+        "of", "rate", "least", F.explode(F.sequence(least, F.ceil(rate + spread))).alias("k"))
+    n = F.greatest(least, F.lit(1)).cast("double")
+    log_factorial = n * F.ln(n) - n + F.ln(n * 2 * math.pi) / 2 + 1 / (12 * n) - 1 / (360 * n * n * n)
+    first = F.when(least == 0, -rate).otherwise(least * F.ln(rate) - rate - log_factorial)
+    up_to = Window.partitionBy("of").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log_p = F.sum(F.when(F.col("k") == least, first).otherwise(F.ln(rate) - F.ln("k"))).over(up_to)
+    sums = listed.withColumn("p", F.exp(log_p)).withColumn("sum", F.sum("p").over(up_to))
+    return sums.groupBy("of").agg(F.min("least").alias("least"), F.array_sort(F.collect_list("sum")).alias("cumulative"))
 
 
 def replicate(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0) -> DataFrame:
@@ -55,9 +62,9 @@ def replicate(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int
     sums = sizes.agg(F.sum("chars").alias("all_chars")).crossJoin(targets.agg(F.sum("weight").alias("all_weight")))
     rates = targets.join(F.broadcast(sums)).select(
         "of", (F.col("weight") / F.col("all_weight") * size * F.col("all_chars") / F.col("chars")).alias("rate"))
-    rates = small_side(stored(rates.select("of", _cumulative(F.col("rate")).alias("cumulative")), "source-rates"))
+    rates = small_side(stored(poisson_tables(rates), "source-rates"))
     point = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(1 << 53)
-    count = F.size(F.filter("cumulative", lambda p: p <= F.col("point")))
+    count = F.col("least").cast("int") + F.size(F.filter("cumulative", lambda p: p <= F.col("point")))
     keyed = docs.select(F.struct(*docs.columns).alias("document"), point.alias("point"), F.col("source").alias("from"))
     copies = keyed.join(rates, F.col("from").eqNullSafe(F.col("of"))).withColumn("count", count).where("count > 0").select(
         "document", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))

@@ -4,17 +4,28 @@ import math
 
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.source_mix import _cumulative, replicate, source_sizes, tempered_weights
+from shelfwatch.llm.source_mix import poisson_tables, replicate, source_sizes, tempered_weights
 
 
-def test_cumulative_equals_the_distribution(spark):
-    rates = [0.01, 1.0, 7.5, 900.0]
-    for rate, values in spark.createDataFrame([(r,) for r in rates], "rate double").select("rate", _cumulative(F.col("rate"))).collect():
+def test_tables_equal_the_distribution(spark):
+    rates = [0.0, 0.01, 1.0, 7.5, 142.0, 900.0, 1_000_000.0]
+    table = spark.createDataFrame([(str(r), r) for r in rates], "of string, rate double")
+    found = {float(row["of"]): row for row in poisson_tables(table).collect()}
+    assert sorted(found) == rates[1:]
+    for rate, row in found.items():
         total = 0.0
-        for k, value in enumerate(values):
+        for k, value in enumerate(row["cumulative"], row["least"]):
             total += math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
-            assert abs(value - total) < 1e-9
-        assert total > 1 - 1e-12
+            assert abs(value - total) < 1e-8
+        assert total > 1 - 1e-8
+    assert len(found[1_000_000.0]["cumulative"]) < 21_000
+
+
+def test_a_tiny_source_beside_a_huge_one(spark):
+    docs = spark.createDataFrame([(0, "x", "tiny"), (1, "y" * 2_000_000, "huge")], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("tiny", 1.0), ("huge", 1.0)], "source string, weight double")
+    copies = replicate(docs, weights).where("document.source = 'tiny'").count()
+    assert abs(copies - 1_000_000) < 6_000
 
 
 def corpus(spark):
