@@ -22,9 +22,14 @@ from shelfwatch.llm.window_packing import pack_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; texts that look like no known language go."""
-    found = identify_languages(docs, fit_languages(docs.where(~held_out(4)))).where("accepted")
-    return found.select(*((F.col("lang_pred") if name == "lang" else F.col("document")[name]).alias(name) for name in docs.columns))
+    """Set ``lang`` to the predicted language; texts that look like no known language go.
+
+    What cannot be judged stays as it is: texts without a letter, and all texts
+    where no document is labelled.
+    """
+    found = identify_languages(docs, fit_languages(docs.where(~held_out(4)))).where("accepted or lang_pred = 'und'")
+    lang = F.when(F.col("accepted"), F.col("lang_pred")).otherwise(F.col("document.lang"))
+    return found.select(*((lang if name == "lang" else F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
