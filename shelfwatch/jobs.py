@@ -512,3 +512,24 @@ def price_alerts(spark: SparkSession, data_dir: str, threshold_pct: float = 20.0
     from shelfwatch.operators import reports
     return reports.price_alerts(latest_observations(spark, data_dir, ["title", "category", "current_price"]),
                                 threshold_pct)
+
+
+def restated_shortlists(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
+    """How late and corrected deliveries changed each day's shortlist after it was published."""
+    from shelfwatch.operators import reports
+    known = obs_ops.latest_observations(obs_ops.as_published(tables.observations(spark, data_dir)), DISCOUNT)
+    return reports.restated_shortlists(metrics.discount_depth(known), discount_depth(spark, data_dir), threshold)
+
+
+def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each product stands against other shops that sell the same book that day."""
+    from shelfwatch.operators import reports
+    from shelfwatch.operators.quality import PRICE_MAX, PRICE_MIN
+    return reports.cross_shop_prices(latest_observations(spark, data_dir, ["title", "source_url", "current_price"]), PRICE_MIN, PRICE_MAX)
+
+
+def trace_collection_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each calendar day's data stopped on its way from the page archive to the run log."""
+    from shelfwatch.operators import reports
+    return reports.trace_collection_days(_latest_pages(spark, data_dir), tables.observations(spark, data_dir),
+                                         latest_observations(spark, data_dir, ["collection_date"]), tables.run_log(spark, data_dir))

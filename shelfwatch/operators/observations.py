@@ -8,7 +8,7 @@ warehouse requires are present.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import OBSERVATION_COLUMNS
@@ -67,12 +67,13 @@ def quarantine(observations: DataFrame) -> DataFrame:
     return observations.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def observation_validation(observations: DataFrame) -> DataFrame:
-    """The quarantined rows as (sku, collection_date, ingest_seq, reason).
+def as_published(observations: DataFrame) -> DataFrame:
+    """The observations that were known when their day was reported.
 
-    Rows whose title, category or a price is NULL; implausible but present
-    prices are left to the quality checks.
+    A day was reported before any later day's data came in: it knew the
+    deliveries numbered below the first one of all later days.
     """
-    return (observations.withColumn("reason", rejection_reason())
-            .filter(F.col("reason").isNotNull())
-            .select("sku", "collection_date", "ingest_seq", "reason"))
+    days = observations.groupBy("collection_date").agg(F.min("ingest_seq").alias("first"))
+    later = Window.orderBy("collection_date").rowsBetween(1, Window.unboundedFollowing)
+    cuts = days.select("collection_date", F.min("first").over(later).alias("cut"))
+    return observations.join(cuts, "collection_date").where("cut is null or ingest_seq < cut").select(*observations.columns)

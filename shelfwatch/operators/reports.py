@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.functions.names import folded
 from shelfwatch.functions.rounding import round_half_away
 from shelfwatch.operators.metrics import SHORTLIST_COLUMNS
+from shelfwatch.session import ship_package
 
 SHORTLIST_THRESHOLD = 0.15
 
@@ -152,3 +154,62 @@ def price_alerts(f: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
                          "prior_day_price", "current_price", "day_over_day_change_pct",
                          F.when(pct > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
             .orderBy(F.desc(F.abs(pct)), "sku", "collection_date"))
+
+
+def restated_shortlists(published: DataFrame, final: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Compare each day's shortlist from the rows known then with the one from all rows.
+
+    Both inputs hold the columns of ``discount_depth``; products on neither list are left out.
+    """
+    key = ["sku", "collection_date"]
+    both = published.select(*key, F.col("premium_to_category_median").alias("published_premium")).join(
+        final.select(*key, F.col("premium_to_category_median").alias("final_premium")), key, "full")
+    was, now = (F.coalesce(F.col(name) > F.lit(threshold), F.lit(False)) for name in ("published_premium", "final_premium"))
+    change = F.when(was & now, "kept").when(now, "added").otherwise("dropped")
+    return both.where(was | now).select(*key, change.alias("change"), "published_premium", "final_premium")
+
+
+def cross_shop_prices(f: DataFrame, lowest: float, highest: float) -> DataFrame:
+    """Each plausible price against the lowest one that another shop asks for the same book that day.
+
+    A book is a title, however it is spelled; a shop is a product page's address
+    before its catalogue.  Each shop's lowest price is found first, so a book
+    listed very often never meets itself row by row: besides the lowest price,
+    only the lowest of all other shops is needed, for the cheapest shop itself.
+    """
+    ship_package(f.sparkSession)
+    rows = f.where(F.col("current_price").between(lowest, highest)).select(
+        "sku", "collection_date", "title", F.substring_index("source_url", "/catalogue/", 1).alias("shop"), "current_price",
+        F.nullif(folded("title"), F.lit("")).alias("book"))
+    key = ["book", "collection_date"]
+    shops = rows.where("book is not null").groupBy(*key, "shop").agg(F.min("current_price").alias("price"))
+    offer = F.struct("price", "shop")
+    first = shops.groupBy(*key).agg(F.count(F.lit(1)).alias("shops"), F.min(offer).alias("first"))
+    second = shops.join(first, key).where("shop != first.shop").groupBy(*key).agg(F.min(offer).alias("second"))
+    other = F.when(F.col("shop") == F.col("first.shop"), F.col("second")).otherwise(F.col("first"))
+    compared = rows.join(first, key, "left").join(second, key, "left").withColumn("other", other)
+    return compared.select(
+        "sku", "collection_date", "title", "shop", "current_price", F.coalesce(F.col("shops") - 1, F.lit(0)).alias("other_shops"),
+        F.col("other.price").alias("lowest_other_price"), F.col("other.shop").alias("cheapest_other_shop"),
+        ((F.col("current_price") - F.col("other.price")) / F.col("other.price")).alias("price_gap"))
+
+
+def trace_collection_days(pages: DataFrame, observations: DataFrame, f: DataFrame, log: DataFrame) -> DataFrame:
+    """For every calendar day: what its archive, observations, facts and latest run hold, and where it stopped."""
+    def per_day(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col("collection_date").alias("day")).agg(F.count(F.lit(1)).alias(name))
+
+    runs = log.groupBy(F.col("run_date").alias("day")).agg(
+        F.max_by("status", "run_id").alias("run_status"), F.max_by("rows_loaded", "run_id").alias("rows_logged"))
+    # Days whose fetches all failed count as found, too.
+    archived = pages.groupBy(F.col("collection_date").alias("day")).agg(F.count_if(F.col("status_code") == 200).alias("archived_pages"))
+    observed = per_day(observations, "observations")
+    found = archived.select("day").union(observed.select("day")).union(runs.select("day"))
+    days = found.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    traced = days
+    for part in (archived, observed, per_day(f, "fact_rows"), runs):
+        traced = traced.join(part, "day", "left")
+    stopped = (F.when((F.col("archived_pages") == 0) & (F.col("observations") == 0), "collection").when(F.col("observations") == 0, "extraction")
+               .when(F.col("fact_rows") == 0, "loading").when(~F.col("run_status").eqNullSafe("success"), "run"))
+    return traced.fillna(0, ["archived_pages", "observations", "fact_rows"]).select(
+        "day", "archived_pages", "observations", "fact_rows", "run_status", "rows_logged", stopped.alias("stopped_at"))

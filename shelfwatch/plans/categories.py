@@ -7,33 +7,15 @@ that compares products with a part of their rivals only.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from shelfwatch.functions.names import folded
 from shelfwatch.operators import dimensions
 from shelfwatch.plans.warehouse import FACT_COLUMNS, refuse_violations
 from shelfwatch.session import ship_package
 from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse
 
-# The characters that Unicode calls white space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-
-
-def folded_name(name: str) -> str:
-    """What all spellings of a category share: composed, in lower case, single spaces, none at the ends."""
-    return WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", name).lower()).strip(" ")
-
-
-@F.pandas_udf(StringType())
-def _folded(names: pd.Series) -> pd.Series:
-    return names.map(folded_name)
-
-
 def surviving_categories(categories: DataFrame, fact: DataFrame) -> DataFrame:
     """Each category with the one it becomes: (category_key, category_name, new_key, new_name, variants).
 
@@ -42,7 +24,7 @@ def surviving_categories(categories: DataFrame, fact: DataFrame) -> DataFrame:
     """
     ship_package(categories.sparkSession)
     rows = fact.groupBy("category_key").agg(F.count(F.lit(1)).alias("fact_rows"))
-    named = (categories.join(rows, "category_key", "left").withColumn("form", _folded("category_name")))
+    named = (categories.join(rows, "category_key", "left").withColumn("form", folded("category_name")))
     kept = named.groupBy("form").agg(
         F.min(F.struct((-F.coalesce("fact_rows", F.lit(0))).alias("order"), "category_name", "category_key")).alias("kept"),
         F.array_sort(F.collect_set("category_name")).alias("variants"))

@@ -27,6 +27,8 @@ def statement(name: str) -> str:
     """The standalone SQL for ``name`` with referenced statements expanded."""
     text = _find(name).read_text()
     text = text.replace("@F@", "@latest_observations@")
+    # The discount statement over the rows that a statement names ``known``.
+    text = text.replace("@published_depth@", statement("discount_depth").replace("price_observations", "known")) if "@published_depth@" in text else text
     return re.sub(r"@(\w+)@", lambda m: statement(m.group(1)), text)
 
 

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.plans.categories import folded_name, merge_category_variants
+from shelfwatch.functions.names import folded_name
+from shelfwatch.plans.categories import merge_category_variants
 from shelfwatch.plans.load import load_day, retract_dates
 from shelfwatch.plans.warehouse import build_warehouse
 from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse

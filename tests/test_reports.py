@@ -14,6 +14,9 @@ CASES = [
     ("shortlist_summary", jobs.shortlist_summary, ["collection_date"]),
     ("persistent_overpricing", jobs.persistent_overpricing, ["sku", "first_date"]),
     ("like_for_like_price_index", jobs.like_for_like_price_index, ["category_name", "collection_date"]),
+    ("restated_shortlists", jobs.restated_shortlists, ["sku", "collection_date"]),
+    ("cross_shop_prices", jobs.cross_shop_prices, ["sku", "collection_date"]),
+    ("trace_collection_days", jobs.trace_collection_days, ["day"]),
     ("sku_price_history", jobs.sku_price_history, ["sku", "collection_date"]),
     ("run_log_status", jobs.run_log_status, ["total_runs"]),
     ("run_failure_breakdown", jobs.run_failure_breakdown, ["name"]),

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from shelfwatch.operators import metrics
+from shelfwatch.operators import metrics, reports
 
 DAYS = [dt.date(2026, 3, 1) + dt.timedelta(days=2 * k) for k in range(6)]
 
@@ -29,3 +29,18 @@ def test_index_follows_the_same_products_only(spark, factor):
     second = math.sqrt(12 / 10)
     expected = {("F", DAYS[0]): (0, 1, 100), ("F", DAYS[1]): (2, second, 100 * second), ("F", DAYS[3]): (1, 0.5, 50 * second), ("G", DAYS[4]): (0, 1, 100)}
     assert found == {key: pytest.approx(value) for key, value in expected.items()}
+
+
+def test_prices_against_other_shops(spark):
+    # (sku, title, shop, price): one book in three shops, spelled in several ways, and twice in the cheapest.
+    rows = [("a1", "The Sea", "https://a.test", 10.0), ("a2", "the  sea ", "https://a.test", 12.0), ("b1", "THE SEA", "https://b.test", 11.0),
+            ("c1", "The\xa0Sea", "https://c.test", 11.0), ("c2", " ", "https://c.test", 5.0), ("b2", " ", "https://b.test", 5.0), ("d1", "The Sea", "https://d.test", 900.0)]
+    table = spark.createDataFrame([(sku, DAYS[0], title, f"{shop}/catalogue/{sku}/index.html", price) for sku, title, shop, price in rows]
+                                  + [("e1", DAYS[1], "The Sea", "https://e.test", 1.0)],
+                                  "sku string, collection_date date, title string, source_url string, current_price double")
+    found = {r["sku"]: tuple(r)[3:] for r in reports.cross_shop_prices(table, 0.01, 500.0).collect()}
+    assert found == {
+        "a1": ("https://a.test", 10.0, 2, 11.0, "https://b.test", -1 / 11), "a2": ("https://a.test", 12.0, 2, 11.0, "https://b.test", 1 / 11),
+        "b1": ("https://b.test", 11.0, 2, 10.0, "https://a.test", 0.1), "c1": ("https://c.test", 11.0, 2, 10.0, "https://a.test", 0.1),
+        "c2": ("https://c.test", 5.0, 0, None, None, None), "b2": ("https://b.test", 5.0, 0, None, None, None),
+        "e1": ("https://e.test", 1.0, 0, None, None, None)}
