@@ -533,3 +533,9 @@ def trace_collection_days(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwatch.operators import reports
     return reports.trace_collection_days(_latest_pages(spark, data_dir), tables.observations(spark, data_dir),
                                          latest_observations(spark, data_dir, ["collection_date"]), tables.run_log(spark, data_dir))
+
+
+def overpricing_sales_effect(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
+    """Whether products priced far above their category's median sell slower than the rest of it."""
+    columns = [*DISCOUNT, "available_count", "availability_text"]
+    return metrics.overpricing_sales_effect(latest_observations(spark, data_dir, columns), threshold)

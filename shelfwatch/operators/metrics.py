@@ -187,6 +187,25 @@ def overpriced_spells(depth: DataFrame, newest, threshold: float = 0.15) -> Data
         "is_current", F.col("last_date") == F.lit(newest).cast("date"))
 
 
+def overpricing_sales_effect(f: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Units sold a day of overpriced products and of the others, by category, estimated from falling stock.
+
+    ``f`` has ``available_count`` and ``availability_text`` beside category and
+    prices.  Each product's successive known stocks make a pair, which belongs to
+    the earlier day's category and premium.  A rise counts as no sale, so
+    restocking hides sales and the figures are low estimates.
+    """
+    stock = F.coalesce("available_count", F.when(F.col("availability_text") == "Out of stock", 0))
+    over = F.coalesce(F.col("premium_to_category_median") > F.lit(threshold), F.lit(False))
+    known = discount_columns(with_category_stats(f)).select("sku", "collection_date", "category", over.alias("overpriced"), stock.alias("stock"))
+    pairs = known.where("stock is not null").withColumns({
+        "sold": F.greatest(F.col("stock") - F.lead("stock").over(_by_sku()), F.lit(0)),
+        "next_date": F.lead("collection_date").over(_by_sku())}).where("stock > 0 and next_date is not null")
+    return pairs.groupBy(F.col("category").alias("category_name"), "overpriced").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(F.date_diff("next_date", "collection_date")).alias("days"),
+        F.sum("sold").alias("units_sold")).withColumn("units_per_day", F.col("units_sold") / F.col("days"))
+
+
 def like_for_like_index(f: DataFrame, lowest: float, highest: float) -> DataFrame:
     """Chain each category's price level from its products' own price moves, 100 on its first day.
 

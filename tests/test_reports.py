@@ -14,6 +14,7 @@ CASES = [
     ("shortlist_summary", jobs.shortlist_summary, ["collection_date"]),
     ("persistent_overpricing", jobs.persistent_overpricing, ["sku", "first_date"]),
     ("like_for_like_price_index", jobs.like_for_like_price_index, ["category_name", "collection_date"]),
+    ("overpricing_sales_effect", jobs.overpricing_sales_effect, ["category_name", "overpriced"]),
     ("restated_shortlists", jobs.restated_shortlists, ["sku", "collection_date"]),
     ("cross_shop_prices", jobs.cross_shop_prices, ["sku", "collection_date"]),
     ("trace_collection_days", jobs.trace_collection_days, ["day"]),
