@@ -492,6 +492,21 @@ def daily_run_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         return failed.summary
 
 
+def repair_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived prices of a thousand and more, read in full and reloaded: each page's prices before and after.
+
+    Runs on a warehouse of all observations; selling prices are the last known
+    ones.
+    """
+    from shelfwatch.operators.pricing import last_known_prices
+    from shelfwatch.plans import collect
+    from shelfwatch.session import scratch_dir
+    wh = built_warehouse(spark, data_dir, root=scratch_dir(spark, "warehouse"))
+    known = latest_observations(spark, data_dir, PRICE_ONLY)
+    return collect.repair_misread_prices(wh, tables.raw_pages(spark, data_dir), tables.crawl_targets(spark, data_dir),
+                                         lambda found: last_known_prices(known, found), tables.dim_category(spark, data_dir))
+
+
 def run_log_record(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The run log's final row for a daily run of a date (default: the newest)."""
     from shelfwatch.operators.runs import current_runs

@@ -267,9 +267,14 @@ def _attr(name: str) -> Column:
     return F.try_element_at(F.col("attributes"), F.lit(name))
 
 
-def _money(name: str) -> Column:
-    found = F.regexp_extract(F.coalesce(_attr(name), F.lit("")), MONEY_PATTERN, 1)
-    return F.nullif(found, F.lit("")).try_cast("double")
+def _money(name: str, pattern: str = MONEY_PATTERN) -> Column:
+    found = F.regexp_extract(F.coalesce(_attr(name), F.lit("")), pattern, 1)
+    return F.nullif(F.replace(found, F.lit(","), F.lit("")), F.lit("")).try_cast("double")
+
+
+# A comma between a digit and exactly three more separates thousands.
+GROUPED_MONEY_PATTERN = r"([0-9]+(?:,[0-9]{3}(?![0-9]))*\.?[0-9]*)"
+MONEY_FIELDS = {"price_excl_tax": "Price (excl. tax)", "price_incl_tax": "Price (incl. tax)", "tax": "Tax"}
 
 
 PRODUCT_COLUMNS = ["collection_date", "source_url", "sku", "title", "category", "price_excl_tax",
@@ -312,12 +317,27 @@ def typed_products(raw: DataFrame) -> DataFrame:
                         *[F.when(ok, F.col(c)).alias(c) for c in PRODUCT_COLUMNS[2:-1]], "error")
 
 
-def extract_products(latest: DataFrame) -> DataFrame:
-    """The product record of each status-200 latest product page."""
+def product_fields(latest: DataFrame) -> DataFrame:
+    """The untyped fields of each status-200 latest product page."""
     ship_package(latest.sparkSession)
     pages = product_pages(latest).filter(F.col("status_code") == 200).select(
         "collection_date", "url", "html")
-    return typed_products(pages.mapInArrow(_product_batches, PRODUCT_RAW_SCHEMA))
+    return pages.mapInArrow(_product_batches, PRODUCT_RAW_SCHEMA)
+
+
+def extract_products(latest: DataFrame) -> DataFrame:
+    """The product record of each status-200 latest product page."""
+    return typed_products(product_fields(latest))
+
+
+def grouped_prices(raw: DataFrame) -> DataFrame:
+    """The money fields of each page, read with thousands separators.
+
+    ``extract_products`` reads a price up to its first comma ('£1,234.50' as
+    1.0).  Whether a field holds a number at all is the same in both readings.
+    """
+    return raw.select("collection_date", "source_url", *(
+        _money(label, GROUPED_MONEY_PATTERN).alias(f"read_{name}") for name, label in MONEY_FIELDS.items()))
 
 
 def extraction_errors(latest: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from shelfwatch.operators import pricing
+from shelfwatch.operators import crawl, pricing
+from shelfwatch.plans.collect import repair_misread_prices
 from shelfwatch.plans.daily import RunFailed, run_archive
 from shelfwatch.plans.views import EXPORTED_VIEWS
 from shelfwatch.plans.warehouse import fact_with_natural_keys
@@ -63,3 +64,33 @@ def test_from_pages_to_exports(spark, tmp_path):
     first_delivery = warehouse.read(FACT).agg({"ingest_seq": "max"}).first()[0]
     assert run()[1] == facts
     assert warehouse.read(FACT).agg({"ingest_seq": "min"}).first()[0] > first_delivery
+
+
+def test_prices_with_thousands_separators(spark):
+    read = {"£1,234.50": 1234.5, "£12,50": 12.0, "£1,234,567.8": 1234567.8, "£1,2345": 1.0, "1,234": 1234.0, "0.5,123": 0.5,
+            "1,234,56": 1234.0, "£,123": 123.0, "£7.": 7.0, "free": None, None: None}
+    rows = [(D1, str(k), {"Tax": price} if price else {}) for k, price in enumerate(read)]
+    fields = spark.createDataFrame(rows, "collection_date date, source_url string, attributes map<string,string>")
+    found = {int(r["source_url"]): r["read_tax"] for r in crawl.grouped_prices(fields).collect()}
+    assert [found[k] for k in range(len(read))] == list(read.values())
+
+
+def test_misread_prices_are_repaired_once(spark, tmp_path):
+    prices = {"a": "£1,234.50", "b": "£2,000.00", "c": "£30.00"}
+    links = [f"../../../p-{sku}/index.html" for sku in [*prices, "a"]]
+    pages = spark.createDataFrame([(D1, cat("travel_2"), 200, T0, listing(links))] + [
+        (D1, prod(f"p-{sku}"), 200, T0, product(upc=sku, title=sku, price=price)) for sku, price in prices.items()],
+        "collection_date date, url string, status_code int, fetched_at timestamp, html string")
+    # The second target repeats the first's pages.
+    targets = spark.createDataFrame([(SHOP, "travel_2")] * 2, "base_url string, category_slug string")
+    feed = lambda found: spark.createDataFrame([("b", D1, 1500.0), ("c", D1, None)], FEED)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    facts = lambda: [(f[0], f[4], f[5]) for f in sorted(map(tuple, fact_with_natural_keys(warehouse).collect()))]
+
+    with pytest.raises(RunFailed):  # a misread price lies far below the feed's implausible one
+        run_archive(warehouse, pages, targets, str(tmp_path / "exports"), feed)
+    assert facts() == [("a", 1.0, 1.0), ("b", 2.0, 1500.0), ("c", 30.0, 30.0)]
+    for _ in range(2):
+        repaired = repair_misread_prices(warehouse, pages, targets, feed).orderBy("sku").collect()
+        assert [tuple(r)[2:] for r in repaired] == [("a", True, 1.0, 1234.5, 1234.5), ("b", True, 2.0, 2000.0, 1500.0), ("c", False, 30.0, 30.0, 30.0)]
+        assert facts() == [("a", 1234.5, 1234.5), ("b", 2000.0, 1500.0), ("c", 30.0, 30.0)]
