@@ -3,7 +3,7 @@
 Every paragraph is hashed to a wide vector and a document's fingerprint is
 the sum of its paragraphs' vectors, so their order does not matter and one
 paragraph can be added or taken out without the others.  The vector has two
-parts: 256 lanes of +1 or -1, summed modulo 2**16, whose scalar product
+parts: 256 lanes of +1 or -1, summed modulo 2**32, whose scalar product
 estimates how many paragraphs two documents share; and four lanes of random
 64-bit numbers, summed modulo 2**64, which tell different documents apart.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.workers import prepare_workers
 
 SIGNS = 256
-_SIGN_BYTES = 2 * SIGNS
+_SIGN_BYTES = 4 * SIGNS
 # A paragraph (line) is the sum of its parts: sentences, cut every 40 characters.
 # Short texts and texts of one long line then have enough parts to compare.
 _PART_ENDS = re.compile(r"\n|(?<=[.!?]) ")
@@ -44,13 +44,13 @@ def _vectors(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def change(fingerprint: bytes, paragraphs: str, sign: int = 1) -> bytes:
     """Add one or more paragraphs, a line each, to a fingerprint (``sign`` 1) or take them out (-1)."""
     parts = _parts(paragraphs)
-    signs = np.frombuffer(fingerprint[:_SIGN_BYTES], "<i2").astype(np.int64)
+    signs = np.frombuffer(fingerprint[:_SIGN_BYTES], "<i4").astype(np.int64)
     wide = np.frombuffer(fingerprint[_SIGN_BYTES:], "<u8")
     for at in range(0, len(parts), 20_000):
         more_signs, more_wide = _vectors(parts[at:at + 20_000])
         signs = signs + sign * more_signs
         wide = wide + more_wide if sign > 0 else wide - more_wide
-    return signs.astype("<i2").tobytes() + wide.tobytes()
+    return signs.astype("<i4").tobytes() + wide.tobytes()
 
 
 EMPTY = bytes(_SIGN_BYTES + 32)
@@ -66,7 +66,7 @@ def likeness(a: bytes, b: bytes) -> float:
     """Estimated share of common paragraphs (cosine), from 0 to 1; exactly 1 for equal fingerprints."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(one[:_SIGN_BYTES], "<i2").astype(np.float64) for one in (a, b))
+    x, y = (np.frombuffer(one[:_SIGN_BYTES], "<i4").astype(np.float64) for one in (a, b))
     return float(np.clip(x @ y / max(np.sqrt((x @ x) * (y @ y)), 1), 0, 1))
 
 

@@ -22,6 +22,11 @@ def test_likeness_follows_the_common_share():
     assert abs(likeness(a, b) - 0.75) < 0.15 and likeness(a, c) < 0.25
 
 
+def test_many_equal_lines():
+    line, other = "the same line\n", "another line\n"
+    assert likeness(fingerprint(line * 40_000), fingerprint(line * 20_000 + other * 20_000)) > 0.6
+
+
 def test_next_text(spark):
     ids = [None, 5, 5, 1, 9, 7, 1000, -3, 12, 13, None]
     rows = [(doc_id, None if i == 3 else f"text {i}", "x") for i, doc_id in enumerate(ids)]
