@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ PATTERNS = {
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_BLOCK = 256
 _TERM = r"\p{L}{3,}"
 
 
@@ -39,18 +41,38 @@ def _holds(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into short ones.
+
+    Spark copies an array to append to it, so long lists are put together from
+    short ones, in time that grows with their length and not its square.
+    """
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK)), lambda at: F.slice(items, at, F.lit(_BLOCK)))
+
+
 def spans_of(text: Column, kind: str, pattern: Column) -> Column:
     """All matches of a pattern as structs ``kind, start, end, value``, in code points, end exclusive."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
+    # The text after the last match is a gap without a match.
+    paired = F.filter(F.arrays_zip(matches.alias("value"), gaps.alias("gap")), lambda match: match["value"].isNotNull())
 
     def place(so_far: Column, match: Column) -> Column:
         start = so_far["at"] + match["gap"]
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match["value"])).alias("end"), match["value"].alias("value"))
         return F.struct((start + F.length(match["value"])).alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
 
-    paired = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    return F.aggregate(paired, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found")), place, lambda end: end["found"])
+    def place_block(so_far: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(so_far["at"].alias("at"), F.array().cast(_SPANS).alias("found")), place)
+        return _bound(placed, lambda done: F.struct(done["at"].alias("at"), F.concat(so_far["found"], F.array(done["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    return _bound(paired, lambda found: F.aggregate(_blocks(found), start, place_block, lambda end: F.flatten(end["found"])))
 
 
 def personal_spans(text: Column) -> Column:
@@ -81,7 +103,7 @@ def revealing_terms(found: DataFrame, disclosure: float, least_contexts: int) ->
     every rare word of a single text would else seem to reveal it.
     """
     found = distinct_texts(found)
-    outside = F.lower(redacted(F.col("text"), F.col("base"), dict.fromkeys(MASKS, "|")))
+    outside = F.lower(blanked(F.col("text"), F.col("base")))
     words = F.array_distinct(F.regexp_extract_all(outside, F.lit(f"({_TERM})")))
     mentions = stored(found.where(F.size("base") > 0).select("row", F.explode(F.array_distinct("base.value")).alias("entity")), "entity-mentions")
     entities = small_side(stored(mentions.groupBy("entity").agg(F.count("*").alias("entity_seen")).where(
@@ -121,20 +143,40 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least_contexts:
     joined = found.select("document", "base", *key).alias("a").join(
         terms.alias("b"), F.expr("a.id <=> b.id and a.digest = b.digest"), "left").select("document", "base", "words")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
-    outside = F.filter(spans_of(F.col("document.text"), "term", pattern), lambda term: ~F.exists(
-        "base", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"])))
+    outside = spans_of(blanked(F.col("document.text"), F.col("base")), "term", pattern)
     return joined.select("document", "base", F.when(F.col("words").isNull(), F.array().cast(_SPANS)).otherwise(outside).alias("terms"))
 
 
-def redacted(text: Column, spans: Column, by_kind: dict[str, str] = MASKS) -> Column:
-    """The text with every span replaced by its kind's mask; overlapping spans become one gap."""
+def _covered(text: Column, spans: Column, mask: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mask(span, at)`` in place of every span, ``at`` being where earlier spans end."""
+
+    def cover_block(so_far: Column, block: Column) -> Column:
+        # Offsets count from the block's own part of the text, as finding a place in a long text takes long.
+        first = so_far["at"]
+        last = F.greatest(first, F.array_max(F.transform(block, lambda span: span["end"])))
+
+        def cover(section: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                gap = F.substring(section, done["at"] - first + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, mask(span, done["at"])).alias("text"))
+
+            return F.aggregate(block, F.struct(first.alias("at"), F.lit("").alias("text")), step, lambda done: done["text"])
+
+        part = _bound(F.substring(text, first + 1, last - first), cover)
+        return F.struct(last.alias("at"), F.concat(so_far["parts"], F.array(part)).alias("parts"))
+
+    rest = lambda end: F.concat(F.array_join(end["parts"], ""), F.substring(text, end["at"] + 1, F.length(text)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     ordered = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
-    masks = F.create_map(*(F.lit(part) for pair in by_kind.items() for part in pair))
+    return F.when(F.size(spans) > 0, _bound(ordered, lambda found: F.aggregate(_blocks(found), start, cover_block, rest))).otherwise(text)
 
-    def cover(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        mask = F.when(span["start"] >= so_far["at"], masks[span["kind"]]).otherwise("")
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["text"], gap, mask).alias("text"))
 
-    rest = lambda end: F.concat(end["text"], F.substring(text, end["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover, rest)).otherwise(text)
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with a bar for every character of a span, so that all else keeps its place."""
+    return _covered(text, spans, lambda span, at: F.repeat(F.lit("|"), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0))))
+
+
+def redacted(text: Column, spans: Column, by_kind: dict[str, str] = MASKS) -> Column:
+    """The text with every span replaced by its kind's mask; overlapping spans become one gap."""
+    masks = F.create_map(*(F.lit(part) for pair in by_kind.items() for part in pair))
+    return _covered(text, spans, lambda span, at: F.when(span["start"] >= at, masks[span["kind"]]).otherwise(""))

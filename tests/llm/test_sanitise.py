@@ -1,12 +1,13 @@
 """Personal data against plain regular expressions; terms that reveal an entity; redaction."""
 
 import re
+import time
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.sanitise import find_personal_data, personal_spans, redacted
+from shelfwatch.llm.sanitise import MASKS, blanked, find_personal_data, personal_spans, redacted
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -59,6 +60,23 @@ def test_revealing_terms_and_redaction(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_texts_with_many_addresses_take_time_by_length(spark):
+    # Made-up addresses; the last text has overlapping spans of two kinds throughout.
+    texts = ["".join(f"é {i}@mail.example, " for i in range(n)) for n in (255, 256, 257, 30_000)] + ["+1.2.3.4 5678 🙂 " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("base", personal_spans(F.col("text")))
+    began = time.monotonic()
+    found = docs.select("text", "base", redacted(F.col("text"), F.col("base")).alias("clean"), blanked(F.col("text"), F.col("base")).alias("bars")).collect()
+    assert time.monotonic() - began < 60
+    for row in found:
+        assert [tuple(span) for span in row.base] == plain_spans(row.text)
+        clean, bars, at = [], list(row.text), 0
+        for kind, start, end, _ in sorted(map(tuple, row.base), key=lambda span: span[1]):
+            clean += [row.text[at:start], MASKS[kind] if start >= at else ""]
+            bars[start:end] = "|" * (end - start)
+            at = max(at, end)
+        assert row.clean == "".join(clean) + row.text[at:] and row.bars == "".join(bars)
+
+
 def masked_words(spark, texts):
     """The terms found in each text, lower-cased."""
     found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
