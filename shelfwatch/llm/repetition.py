@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from shelfwatch.llm.workers import prepare_workers
 
 # Highest share of word characters inside repeated n-grams of each length, and
-# inside repeated lines, that a kept text may have.
-NGRAM_LIMITS = {5: 0.40, 7: 0.35, 10: 0.30}
-LINE_LIMIT = 0.30
+# inside repeated lines, that a kept text may have.  Each lies just above the
+# highest share among texts labelled as good.
+NGRAM_LIMITS = {5: 0.30, 7: 0.30, 10: 0.20}
+LINE_LIMIT = 0.15
 SYMBOLS = "#*$%&|<>"
 REPORT_SCHEMA = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
                  "n_repeat_words bigint, base_failed boolean, kept boolean, repeated_line_share double, "
