@@ -76,6 +76,17 @@ def archive_fetch_summary(pages: DataFrame) -> DataFrame:
         F.sum("late").alias("late_fetches"))
 
 
+# Pages that a task turns into Python objects at a time.
+PAGES_AT_ONCE = 64
+
+
+def _few_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that memory follows a few pages and not the size of a batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
 # --- listing pages ----------------------------------------------------------
 
 _LINKS_SCHEMA = pa.schema([("collection_date", pa.date32()), ("page_url", pa.string()),
@@ -87,7 +98,7 @@ LINKS_SPARK_SCHEMA = T.StructType([
 
 
 def _links_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         hrefs, nexts = [], []
         for page in cols["html"]:
@@ -244,7 +255,7 @@ PRODUCT_RAW_SCHEMA = T.StructType([
 
 
 def _product_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         fields = [html_reader.product_fields(page) for page in cols["html"]]
         yield pa.RecordBatch.from_arrays(

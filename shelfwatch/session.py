@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution for
 # runtime re-planning (partition coalescing, skew-join splitting and
-# broadcast conversion from measured sizes) and Arrow for Python batches.
+# broadcast conversion from measured sizes) and Arrow for Python batches, whose
+# bytes are bounded, as 10,000 rows of long pages would fill a Python worker.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
