@@ -64,6 +64,13 @@ def product_history(f: DataFrame) -> DataFrame:
             .select(*PRODUCT_HISTORY_COLUMNS))
 
 
+def numbered_versions(f: DataFrame) -> DataFrame:
+    """Daily rows with ``version``: which of its product's type-2 versions is in force, counted from 1."""
+    so_far = Window.partitionBy("sku").orderBy("collection_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (f.withColumn("_start", _version_starts(f))
+            .withColumn("version", F.count_if("_start").over(so_far)).drop("_start"))
+
+
 def assign_product_keys(history: DataFrame, start_after: int = 0) -> DataFrame:
     return with_sequential_keys(history, "product_key", start_after, ["sku", "valid_from"])
 

@@ -48,6 +48,21 @@ def latest_observations(observations: DataFrame, columns: list[str] | None = Non
     return latest.select("sku", "collection_date", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def gathered_by_product(observations: DataFrame, columns: list[str]) -> DataFrame:
+    """The same rows as ``latest_observations``, with all days of a product in one partition.
+
+    Later steps that go through each product's days need no further shuffle.
+    Rows are sorted before they are sent, so that a product's repeated texts
+    lie together and compress.  Copies of a row are sent as well, and sorted on
+    disk where they are too many for memory.
+    """
+    partitions = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = list(dict.fromkeys([*REQUIRED_COLUMNS, "collection_date", *columns, "ingest_seq"]))
+    sent = (observations.filter(is_valid() & F.col("collection_date").isNotNull()).select(*needed)
+            .sortWithinPartitions("sku", "collection_date").repartition(partitions, "sku"))
+    return latest_observations(sent, columns)
+
+
 def rejection_reason() -> Column:
     """The first missing value among title, category and the two prices."""
     reason = F.lit(None).cast("string")

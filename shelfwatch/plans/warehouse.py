@@ -15,11 +15,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch import schemas
 from shelfwatch.operators import dimensions, observations
 from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse
 
 FACT_COLUMNS = ["sku", "collection_date", "product_key", "category_key", "list_price",
                 "current_price", "currency", "available_count", "loaded_at", "ingest_seq"]
+# What the warehouse keeps of a product's day.
+DAY_COLUMNS = ["sku", "collection_date", "title", "category", "rating", "source_url",
+               "list_price", "current_price", "currency", "available_count", "ingest_seq"]
 
 
 class ConstraintViolation(RuntimeError):
@@ -28,15 +32,16 @@ class ConstraintViolation(RuntimeError):
 
 def fact_rows(f: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
               loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Key each F row: category key by name, product key of the version in force."""
-    keyed = dimensions.version_in_force(
-        f, dim_product.select("sku", "valid_from", "valid_to", "product_key"),
-        carry=("product_key",))
+    """Key each F row: category key by name, product key of the version in force.
+
+    ``f`` has numbered versions.  The keys of a product's versions are
+    consecutive, so its first key and the version's number give the row's key.
+    """
+    first_keys = dim_product.groupBy("sku").agg(F.min("product_key").alias("_first"))
+    keyed = f.join(first_keys, "sku", "left").withColumn("product_key", F.col("_first") + F.col("version") - 1)
     keyed = keyed.join(dim_category.select(F.col("category_name").alias("category"), "category_key"), "category", "left")
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return keyed.select("sku", "collection_date", F.col("version_product_key").alias("product_key"),
-                        "category_key", "list_price", "current_price", "currency",
-                        "available_count", stamp.alias("loaded_at"), "ingest_seq")
+    return keyed.withColumn("loaded_at", stamp).select(*FACT_COLUMNS)
 
 
 def keyed_history(history: DataFrame, dim_category: DataFrame, start_after: int = 0) -> DataFrame:
@@ -95,11 +100,13 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
     """Build all tables from all observations; returns the constraint counts.
 
     F is persisted (memory and disk) because the three dimensions and the
-    fact all derive from it; a lost executor recomputes its blocks.
+    fact all derive from it; a lost executor recomputes its blocks.  It holds
+    each product's days together, so history, keys and the search for duplicate
+    facts do not shuffle it again.
     """
     warehouse.stage("quarantine", observations.quarantine(raw), ["collection_date"])
-    f = observations.latest_observations(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    fact = None
+    f = (dimensions.numbered_versions(observations.gathered_by_product(raw, DAY_COLUMNS))
+         .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         dim_category = warehouse.stage(
             "dim_category", dimensions.dim_category_upsert(existing_categories, f))
@@ -107,11 +114,7 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
             "dim_date", dimensions.merge_dim_date(warehouse.read("dim_date"), f))
         dim_product = warehouse.stage(
             PRODUCTS, keyed_history(dimensions.product_history(f), dim_category))
-        # The fact does not read its own table here, so it is checked from a
-        # persisted copy and written once, range-partitioned by (date, sku).
-        fact = (fact_rows(f, dim_product, dim_category, loaded_at)
-                .repartitionByRange("collection_date", "sku")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        fact = fact_rows(f, dim_product, dim_category, loaded_at)
         counts = refuse_violations("to write", raw, fact, dim_product, dim_category, dim_date)
         warehouse.stage(FACT, fact, ["collection_date"])
         warehouse.stage("product_days", f, ["collection_date"])
@@ -121,8 +124,6 @@ def build_warehouse(raw: DataFrame, existing_categories: DataFrame, warehouse: W
         return counts
     finally:
         f.unpersist()
-        if fact is not None:
-            fact.unpersist()
 
 
 def fact_with_natural_keys(warehouse: Warehouse) -> DataFrame:

@@ -12,11 +12,15 @@ from pyspark.sql import SparkSession
 # runtime re-planning (partition coalescing, skew-join splitting and
 # broadcast conversion from measured sizes) and Arrow for Python batches, whose
 # bytes are bounded, as 10,000 rows of long pages would fill a Python worker.
+# Scans and coalesced partitions are kept small: repetitive rows take ten times
+# their stored size when sorted, and a task that sorts too many writes to disk.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

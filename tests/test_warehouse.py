@@ -59,3 +59,15 @@ def test_empty_warehouse_scans_as_typed_empty_tables(spark, scratch):
         df = wh.read(name)
         assert df.count() == 0
         assert [f.name for f in df.schema.fields] == [f.name for f in schema.fields]
+
+
+def test_a_product_s_days_are_shuffled_once(spark, odd_dir):
+    from shelfwatch.operators import dimensions, observations
+    from shelfwatch.plans.warehouse import DAY_COLUMNS
+    from shelfwatch.sources import tables
+    f = dimensions.numbered_versions(observations.gathered_by_product(tables.observations(spark, odd_dir), DAY_COLUMNS))
+    for step in (f, dimensions.product_history(f), f.groupBy("sku", "collection_date").count()):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    latest = jobs.latest_observations(spark, odd_dir, DAY_COLUMNS).toPandas()
+    assert_same_rows(f.toPandas(), latest, ["sku", "collection_date"])
