@@ -31,12 +31,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import with_sequential_keys
 from shelfwatch.operators import dimensions, observations
-from shelfwatch.plans.warehouse import FACT_COLUMNS, refuse_violations
+from shelfwatch.plans.warehouse import DAY_COLUMNS, FACT_COLUMNS, refuse_violations
 from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse, dated, product_bucket
 
-DAY_COLUMNS = ["sku", "collection_date", "title", "category", "rating", "source_url",
-               "list_price", "current_price", "currency", "available_count", "ingest_seq"]
-
 
 def stored_days(fact: DataFrame, product_days: DataFrame) -> DataFrame:
     """Stored fact rows with the title, category, rating and URL each day's own row had."""
@@ -80,7 +77,8 @@ def rebuild_products(warehouse: Warehouse, changed: DataFrame, first_date: dt.da
     seeds = seed_versions.select(
         "sku", F.col("valid_from").alias("collection_date"), "title",
         F.col("category_name").alias("category"), "rating", "source_url")
-    rebuilt = dimensions.product_history(days.select(*seeds.columns).unionByName(seeds))
+    # Written once, as its few rows are used several times and come from many days.
+    rebuilt = warehouse.stage_rows(dimensions.product_history(days.select(*seeds.columns).unionByName(seeds)))
     cutoff = changed.join(seed_versions.select("sku", F.col("valid_from").alias("_cut")), "sku", "left")
     scoped = dim_product.join(cutoff.withColumn("_in", F.lit(True)), "sku", "left")
     is_replaced = F.col("_in").isNotNull() & (F.col("_cut").isNull() | (F.col("valid_from") >= F.col("_cut")))
@@ -148,9 +146,9 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
 
     # 1. The batch dates' rows: stored rows merged with the batch by ingest_seq.
     old_days = stored_days(fact.filter(in_batch), product_days.filter(in_batch))
-    incoming = observations.latest_observations(batch).select(*DAY_COLUMNS)
+    incoming = observations.gathered_by_product(batch, DAY_COLUMNS).select(*DAY_COLUMNS)
     days = warehouse.stage_rows(_latest_by_seq(old_days.unionByName(incoming)))
-    old_seq = old_days.select("sku", "collection_date", F.col("ingest_seq").alias("_old_seq"))
+    old_seq = fact.filter(in_batch).select("sku", "collection_date", F.col("ingest_seq").alias("_old_seq"))
     changed = warehouse.stage_rows(
         days.join(old_seq, ["sku", "collection_date"], "left")
         .filter(~F.col("_old_seq").eqNullSafe(F.col("ingest_seq")))
@@ -164,8 +162,8 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     # History of the changed SKUs from the batch's first date on: the stored
     # days of other dates (partitions pruned) and the batch's.
     recent = fact.filter((F.col("collection_date") >= F.lit(dates[0])) & ~in_batch).join(changed, "sku", "left_semi")
-    history_days = (stored_days(recent, product_days.filter(F.col("collection_date") >= F.lit(dates[0])))
-                    .unionByName(days.join(changed, "sku", "left_semi")))
+    other_days = product_days.filter((F.col("collection_date") >= F.lit(dates[0])) & ~in_batch)
+    history_days = other_days.unionByName(days.select(*product_days.columns)).join(changed, "sku", "left_semi")
     new_products, buckets = rebuild_products(warehouse, changed, dates[0], history_days, new_categories)
 
     # 3. Fact rows: all batch dates, plus other dates of changed SKUs whose key moved.
@@ -173,7 +171,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     current = new_products.select("sku", "valid_from", "valid_to", "product_key")
     # Stored days before the first date keep their versions' keys, so only later rows can move.
     moved = moved_facts(warehouse, recent, new_products)
-    day_keyed = dimensions.version_in_force(days, current, carry=("product_key",))
+    day_keyed = dimensions.version_in_force(days.drop("title", "rating", "source_url"), current, carry=("product_key",))
     day_keyed = day_keyed.join(new_categories.withColumnRenamed("category_name", "category"), "category", "left")
     day_fact = day_keyed.select("sku", "collection_date",
                                 F.col("version_product_key").alias("product_key"), "category_key",
@@ -226,7 +224,7 @@ def retract_dates(warehouse: Warehouse, dates: list[dt.date]) -> None:
     changed = warehouse.stage_rows(fact.filter(gone).select("sku").distinct())
     since = F.col("collection_date") >= F.lit(going[0])
     recent = fact.filter(since & ~gone).join(changed, "sku", "left_semi")
-    days = stored_days(recent, warehouse.read("product_days").filter(since & ~gone))
+    days = warehouse.read("product_days").filter(since & ~gone).join(changed, "sku", "left_semi")
     products, buckets = rebuild_products(warehouse, changed, going[0], days, categories)
     moved = moved_facts(warehouse, recent, products)
     new_fact = warehouse.stage(FACT, moved.unionByName(rest_of_dates(fact.filter(~gone), moved)), ["collection_date"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.names import folded_name
+from shelfwatch.operators import dimensions
 from shelfwatch.plans.categories import merge_category_variants
 from shelfwatch.plans.load import load_day, retract_dates
 from shelfwatch.plans.warehouse import build_warehouse
@@ -39,6 +40,25 @@ def test_retracted_dates_were_never_loaded(spark, tmp_path, categories, rows, go
     assert snapshot(warehouse) == before
 
 
+def test_a_change_builds_history_once(spark, tmp_path, categories, monkeypatch):
+    warehouse = built(spark, tmp_path / "once", ROWS, categories)
+    history, built_rows, expected = dimensions.product_history, spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def counted(_):
+        built_rows.add(1)
+        return True
+
+    def watched(days):
+        versions = history(days)
+        expected.append(versions.count())
+        return versions.filter(counted.asNondeterministic()("sku"))
+
+    monkeypatch.setattr(dimensions, "product_history", watched)
+    retract_dates(warehouse, [D[1]])
+    assert [built_rows.value] == expected and expected[0] > 0
+
+
 def test_folded_names():
     assert folded_name(" Café \t NOIR　") == folded_name("café noir") == "café noir"
     assert folded_name("Science-Fiction") != folded_name("Science Fiction")
