@@ -134,14 +134,19 @@ SKU_DAILY_METRICS_COLUMNS = [
 ]
 
 
-def sku_daily_metrics(f: DataFrame) -> DataFrame:
-    """One wide row per product and day: every metric above from one scan of F.
+def with_daily_metrics(f: DataFrame) -> DataFrame:
+    """Every metric above beside F's own columns, from one scan of F.
 
-    The product windows share one shuffle by sku; the category statistics
-    come from the small price histogram, so F is never self-joined.
+    The category statistics come from the price histogram, so F is never
+    self-joined.  The product windows come last: their many figures are not
+    shuffled, and the result lies in partitions by sku.
     """
-    wide = discount_columns(with_category_stats(sku_window_columns(f)))
-    return wide.withColumnRenamed("category", "category_name").select(*SKU_DAILY_METRICS_COLUMNS)
+    return discount_columns(sku_window_columns(with_category_stats(f))).withColumnRenamed("category", "category_name")
+
+
+def sku_daily_metrics(f: DataFrame) -> DataFrame:
+    """One wide row per product and day."""
+    return with_daily_metrics(f).select(*SKU_DAILY_METRICS_COLUMNS)
 
 
 def latest_date(f: DataFrame):

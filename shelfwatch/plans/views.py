@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import metrics, reports, runs
-from shelfwatch.sources.warehouse import FACT, Warehouse
+from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse
 
 VIEW_NAMES = [
     "v_price_moving_avg", "v_price_change", "v_category_rank", "v_discount_depth",
@@ -39,19 +39,31 @@ CSV_OPTIONS = {
 }
 
 
-def daily_rows(warehouse: Warehouse) -> DataFrame:
-    """The stored fact shaped like F: prices plus the version's title and the category name."""
-    fact = warehouse.read(FACT)
-    products = warehouse.read("dim_product").select("product_key", "title")
+def priced_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored fact shaped like F, but with the product version's key in place of its title."""
     categories = warehouse.read("dim_category").select(
         "category_key", F.col("category_name").alias("category"))
-    rows = fact.join(products, "product_key", "left").join(categories, "category_key", "left")
-    return rows.select("sku", "collection_date", "title", "category", "list_price",
-                       "current_price", "currency", "available_count")
+    return warehouse.read(FACT).join(categories, "category_key", "left").select(
+        "sku", "collection_date", "product_key", "category", "list_price", "current_price", "currency", "available_count")
+
+
+def with_titles(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows with the title of their product version in place of its key.
+
+    A product's few versions are looked up together by its SKU, so rows that lie
+    in partitions by SKU stay there, however large the product dimension is.
+    """
+    versions = F.map_from_entries(F.collect_list(F.struct("product_key", "title")))
+    titles = products.groupBy("sku").agg(versions.alias("_titles"))
+    return (rows.join(titles, "sku", "left").withColumn("title", F.try_element_at("_titles", F.col("product_key")))
+            .drop("_titles", "product_key"))
 
 
 def view_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
-    f = daily_rows(warehouse)
+    priced, products = priced_rows(warehouse), warehouse.read(PRODUCTS)
+    f = with_titles(priced, products)
+    # Category statistics leave out rows without these; said here, it lets the plan share the histogram's shuffle.
+    rated = priced.dropna(subset=["category", "collection_date", "current_price"])
     day = metrics.latest_date(f)
     latest_rows = f.filter(F.col("collection_date") == F.lit(day)) if day else f.filter(F.lit(False))
     return {
@@ -60,7 +72,7 @@ def view_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
         "v_category_rank": metrics.category_rank(f),
         "v_discount_depth": metrics.discount_depth(f),
         "v_price_volatility": metrics.price_volatility(f),
-        "v_sku_daily_metrics": metrics.sku_daily_metrics(f),
+        "v_sku_daily_metrics": with_titles(metrics.with_daily_metrics(rated), products).select(*metrics.SKU_DAILY_METRICS_COLUMNS),
         "v_category_overview": metrics.category_overview(f, warehouse.read("dim_category")),
         "v_repricing_shortlist": metrics.repricing_shortlist_for(latest_rows),
         "v_run_log_status": reports.run_log_status(runs.current_runs(warehouse.read("run_log"))),

@@ -36,3 +36,14 @@ def test_category_overview_matches_sql(spark, odd_dir):
                      columns=list(expected.columns))
     assert actual["category_key"].notna().all()
     assert actual.groupby("category_name")["category_key"].nunique().max() == 1
+
+
+def test_daily_metrics_are_not_shuffled(spark, odd_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.sku_daily_metrics(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The plan is printed from its result down: the last shuffle deals rows to their product's windows.
+    assert plan.split("Exchange ")[1].startswith("hashpartitioning(sku")
