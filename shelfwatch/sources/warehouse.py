@@ -31,6 +31,8 @@ from shelfwatch.sources import files
 FACT = "fact_price_daily"
 PRODUCTS = "dim_product"
 PRODUCT_BUCKETS = 16
+# Loads write the same texts for every day, which this packs more tightly than the default.
+COMPRESSION = "zstd"
 
 
 def product_bucket(sku: Column) -> Column:
@@ -103,9 +105,9 @@ class Warehouse:
             # Each task covers a contiguous slice of dates and keys, so files are
             # few per folder and a large date is still split across many tasks.
             typed = typed.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
-            typed.write.partitionBy(*partition_by).parquet(path)
+            typed.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
         else:
-            typed.write.parquet(path)
+            typed.write.parquet(path, compression=COMPRESSION)
         parts = [name for name in files.names(self.spark, path) if "=" in name] if partition_by else [""]
         self._pending[table] = (load, parts)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -174,7 +176,7 @@ class Warehouse:
         finished rows instead of recomputing them from changing tables.
         """
         staged_path = self._new_staging("rows")
-        df.write.mode("overwrite").parquet(staged_path)
+        df.write.mode("overwrite").parquet(staged_path, compression=COMPRESSION)
         return self.spark.read.parquet(staged_path)
 
     def _new_staging(self, name: str) -> str:

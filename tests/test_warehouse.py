@@ -71,3 +71,18 @@ def test_a_product_s_days_are_shuffled_once(spark, odd_dir):
         assert plan.count("Exchange hashpartitioning") == 1
     latest = jobs.latest_observations(spark, odd_dir, DAY_COLUMNS).toPandas()
     assert_same_rows(f.toPandas(), latest, ["sku", "collection_date"])
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch):
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    from shelfwatch.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, "Fiction")], "category_key bigint, category_name string")
+    wh.replace("dim_category", rows)
+    wh.stage_rows(rows)
+    files = list(Path(scratch).rglob("*.parquet"))
+    assert len(files) >= 2
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
