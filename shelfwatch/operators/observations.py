@@ -52,15 +52,21 @@ def gathered_by_product(observations: DataFrame, columns: list[str]) -> DataFram
     """The same rows as ``latest_observations``, with all days of a product in one partition.
 
     Later steps that go through each product's days need no further shuffle.
-    Rows are sorted before they are sent, so that a product's repeated texts
-    lie together and compress.  Copies of a row are sent as well, and sorted on
-    disk where they are too many for memory.
     """
-    partitions = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = list(dict.fromkeys([*REQUIRED_COLUMNS, "collection_date", *columns, "ingest_seq"]))
-    sent = (observations.filter(is_valid() & F.col("collection_date").isNotNull()).select(*needed)
-            .sortWithinPartitions("sku", "collection_date").repartition(partitions, "sku"))
-    return latest_observations(sent, columns)
+    valid = observations.filter(is_valid() & F.col("collection_date").isNotNull()).select(*needed)
+    return latest_observations(sent_to_products(valid), columns)
+
+
+def sent_to_products(rows: DataFrame) -> DataFrame:
+    """Rows dealt to partitions by product.
+
+    They are sorted before they are sent, so that a product's repeated texts lie
+    together and compress.  Copies of a row are sent as well, and sorted on disk
+    where they are too many for memory.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sortWithinPartitions("sku", "collection_date").repartition(partitions, "sku")
 
 
 def rejection_reason() -> Column:

@@ -35,9 +35,28 @@ from shelfwatch.plans.warehouse import DAY_COLUMNS, FACT_COLUMNS, refuse_violati
 from shelfwatch.sources.warehouse import FACT, PRODUCTS, Warehouse, dated, product_bucket
 
 
-def stored_days(fact: DataFrame, product_days: DataFrame) -> DataFrame:
-    """Stored fact rows with the title, category, rating and URL each day's own row had."""
-    return fact.join(product_days, ["sku", "collection_date"], "left").select(*DAY_COLUMNS)
+def merged_days(fact: DataFrame, product_days: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored days merged with a batch's valid rows: of each product's day the row delivered last.
+
+    A stored row's prices come from the fact, and its title, category, rating and
+    URL from ``product_days``.  Adds ``stored_seq``, the ``ingest_seq`` of the
+    stored row.  All three inputs are shuffled once, together.
+    """
+    key, texts = ["sku", "collection_date"], ["title", "category", "rating", "source_url"]
+    valid = batch.filter(observations.is_valid() & F.col("collection_date").isNotNull())
+    prices = [c for c in DAY_COLUMNS if c not in texts]
+    parts = [valid.select(*DAY_COLUMNS, F.lit("batch").alias("_from")), fact.select(*prices, F.lit("fact").alias("_from")),
+             product_days.select(*key, *texts, F.lit("texts").alias("_from"))]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    is_fact, is_text = F.col("_from") == "fact", F.col("_from") == "texts"
+    merged = observations.sent_to_products(rows).groupBy(*key).agg(
+        F.max_by(F.struct("_from", *[c for c in DAY_COLUMNS if c not in key]), "ingest_seq").alias("_last"),
+        F.max_by(F.struct(*texts), F.when(is_text, 1)).alias("_stored"),
+        F.max(F.when(is_fact, F.col("ingest_seq"))).alias("stored_seq"),
+        F.count_if(~is_text).alias("_rows"))
+    text = {c: F.when(F.col("_last._from") == "fact", F.col(f"_stored.{c}")).otherwise(F.col(f"_last.{c}")) for c in texts}
+    return merged.where("_rows > 0").select(
+        *key, *[text.get(c, F.col(f"_last.{c}")).alias(c) for c in DAY_COLUMNS if c not in key], "stored_seq")
 
 
 def merged_quarantine(stored: DataFrame, refused: DataFrame) -> DataFrame:
@@ -52,13 +71,6 @@ def merged_quarantine(stored: DataFrame, refused: DataFrame) -> DataFrame:
     return numbered[0].unionByName(numbered[1]).dropDuplicates().drop("_copy")
 
 
-def _latest_by_seq(rows: DataFrame) -> DataFrame:
-    cols = [c for c in DAY_COLUMNS if c not in ("sku", "collection_date")]
-    best = F.max_by(F.struct(*cols), F.col("ingest_seq"))
-    return (rows.groupBy("sku", "collection_date").agg(best.alias("_r"))
-            .select("sku", "collection_date", *[F.col(f"_r.{c}").alias(c) for c in cols]))
-
-
 def rebuild_products(warehouse: Warehouse, changed: DataFrame, first_date: dt.date, days: DataFrame,
                      categories: DataFrame) -> tuple[DataFrame, list[str]]:
     """Stage the product dimension after the rows of ``changed`` SKUs from ``first_date`` on became ``days``.
@@ -145,14 +157,9 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     product_days = warehouse.read("product_days")
 
     # 1. The batch dates' rows: stored rows merged with the batch by ingest_seq.
-    old_days = stored_days(fact.filter(in_batch), product_days.filter(in_batch))
-    incoming = observations.gathered_by_product(batch, DAY_COLUMNS).select(*DAY_COLUMNS)
-    days = warehouse.stage_rows(_latest_by_seq(old_days.unionByName(incoming)))
-    old_seq = fact.filter(in_batch).select("sku", "collection_date", F.col("ingest_seq").alias("_old_seq"))
+    days = warehouse.stage_rows(merged_days(fact.filter(in_batch), product_days.filter(in_batch), batch))
     changed = warehouse.stage_rows(
-        days.join(old_seq, ["sku", "collection_date"], "left")
-        .filter(~F.col("_old_seq").eqNullSafe(F.col("ingest_seq")))
-        .select("sku").distinct())
+        days.filter(~F.col("stored_seq").eqNullSafe(F.col("ingest_seq"))).select("sku").distinct())
 
     # 2. Dimensions.
     new_categories = warehouse.stage("dim_category", dimensions.dim_category_upsert(dim_category, days))
@@ -171,7 +178,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, run_dates: list[dt.date]
     current = new_products.select("sku", "valid_from", "valid_to", "product_key")
     # Stored days before the first date keep their versions' keys, so only later rows can move.
     moved = moved_facts(warehouse, recent, new_products)
-    day_keyed = dimensions.version_in_force(days.drop("title", "rating", "source_url"), current, carry=("product_key",))
+    day_keyed = dimensions.version_in_force(days.drop("title", "rating", "source_url", "stored_seq"), current, carry=("product_key",))
     day_keyed = day_keyed.join(new_categories.withColumnRenamed("category_name", "category"), "category", "left")
     day_fact = day_keyed.select("sku", "collection_date",
                                 F.col("version_product_key").alias("product_key"), "category_key",

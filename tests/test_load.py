@@ -182,3 +182,18 @@ def test_views_follow_loads_through_another_object(spark, raw, categories, tmp_p
     load_day(Warehouse(spark, str(tmp_path / "wh")), table, D[1], base_categories=categories)
     assert spark.sql("select count(*) from v_sku_daily_metrics").first()[0] == 6
     assert [r.collection_date for r in spark.sql("select * from v_repricing_shortlist").collect()] == [D[1]]
+
+
+def test_stored_days_and_a_batch_are_shuffled_once(spark, raw, categories, tmp_path):
+    from shelfwatch.plans.load import merged_days
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load_batch(wh, raw.where("ingest_seq < 30"), base_categories=categories)
+    batch = spark.createDataFrame([obs("A", 2, "Alpha", "Fiction", 8.5, 30), obs("B", 0, "Old", "Fiction", 1.0, 0), obs("D", 1, "New", "Art", 2.0, 40)], COLS)
+    merged = merged_days(wh.read("fact_price_daily"), wh.read("product_days"), batch)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = {(r["sku"], r["collection_date"]): (r["title"], r["current_price"], r["ingest_seq"], r["stored_seq"]) for r in merged.collect()}
+    assert len(rows) == 11
+    assert rows["A", D[2]] == ("Alpha", 8.5, 30, 3)
+    assert rows["B", D[0]] == ("Bee", 20.0, 5, 5)
+    assert rows["B", D[2]] == ("Bee (2nd ed.)", 19.0, 11, 11)
+    assert rows["D", D[1]] == ("New", 2.0, 40, None)
