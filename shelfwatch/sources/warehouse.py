@@ -102,9 +102,11 @@ class Warehouse:
             typed, partition_by = typed.withColumn("bucket", product_bucket(F.col("sku"))), ["bucket"]
         _MADE.add(path)
         if partition_by:
-            # Each task covers a contiguous slice of dates and keys, so files are
-            # few per folder and a large date is still split across many tasks.
-            typed = typed.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
+            # Each task covers some keys of a week (or bucket), so files are few per folder
+            # and a large date is still split across many tasks.  A product's texts, which
+            # seldom change within a week, are sent together and compress.
+            spans = [F.trunc(name, "week") if name == "collection_date" else F.col(name) for name in partition_by]
+            typed = typed.repartitionByRange(*spans, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
             typed.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
         else:
             typed.write.parquet(path, compression=COMPRESSION)

@@ -86,3 +86,23 @@ def test_stored_tables_are_packed_tightly(spark, scratch):
     files = list(Path(scratch).rglob("*.parquet"))
     assert len(files) >= 2
     assert {pq.ParquetFile(f).metadata.row_group(0).column(1).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
+
+
+def test_a_product_s_week_is_stored_by_one_task(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shelfwatch.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(2000).selectExpr(
+        "concat('sku-', id % 100) sku", "date_add(date'2026-03-02', int(id / 100)) collection_date",
+        "'Title' title", "'Fiction' category", "1 rating", "'https://shop.example.test/' source_url")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = wh.stage("product_days", rows, ["collection_date"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = stored.withColumn("task", task).groupBy("sku", F.trunc("collection_date", "week").alias("week")).agg(
+        F.count_distinct("task").alias("tasks"), F.count("*").alias("days"))
+    assert {row["tasks"] for row in tasks.collect()} == {1}
+    assert stored.select(task).distinct().count() > 3 and tasks.agg(F.sum("days")).first()[0] == 2000
